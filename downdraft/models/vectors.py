@@ -1,0 +1,29 @@
+"""Hand training rows to MLlib in a layout that depends only on the data."""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from downdraft.conventions import BAR_KEY
+from downdraft.operators.datasets import TARGET, Dataset
+
+LARGEST_PARTITION_ROWS = 1_000_000
+SMALLEST_PARTITION_ROWS = 4_000
+PREFERRED_PARTITIONS = 8
+
+
+def training_vectors(dataset: Dataset, inputs: Column) -> DataFrame:
+    """The training rows as ``features`` and ``label``.
+
+    MLlib seeds its bootstrap by partition and position. Hashing and sorting the rows fixes both, so
+    reruns and retried tasks draw the same samples, and a hot symbol is spread over all partitions.
+    """
+    dataset.require_train_rows()
+    partitions = max(
+        -(-dataset.n_train // LARGEST_PARTITION_ROWS),
+        min(PREFERRED_PARTITIONS, -(-dataset.n_train // SMALLEST_PARTITION_ROWS)),
+    )
+    rows = dataset.train.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    return rows.select(array_to_vector(inputs).alias("features"), F.col(TARGET).cast("double").alias("label"))
