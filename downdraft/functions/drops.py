@@ -1,4 +1,4 @@
-"""What counts as a fall in price, and the ratios that reports are made of."""
+"""What counts as a fall in price."""
 
 from __future__ import annotations
 
@@ -16,12 +16,3 @@ def has_dropped(later_close: Column, drop_pct: float = DROP_PCT) -> Column:
 def fall_pct(later_close: Column) -> Column:
     """The fall from the row's close to a later one in percent: negative for a rise, null from zero."""
     return F.try_divide(F.col("close") - later_close, F.col("close")) * 100
-
-
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def imbalance_weight(negatives: Column | str, positives: Column | str) -> Column:
-    """Negatives per positive; 1 when there are no positives."""
-    return F.coalesce(F.try_divide(negatives, positives), F.lit(1.0))

@@ -52,6 +52,11 @@ class PriceLoad:
     def preview(self) -> DataFrame:
         return sorted_preview(drop_incomplete(self.rows), ordering=BY_VALUES).drop("line_id")
 
+    def numbered_bars(self) -> DataFrame:
+        """The complete rows as the modelling stages take them, with their place in the series as ``bar_id``."""
+        numbered = add_indicators(drop_incomplete(self.rows), [bar_number()], BY_VALUES)
+        return stage(numbered.select(F.col("bar_no").alias("bar_id"), *self.bars.columns))
+
     def log_problems(self) -> None:
         refused = self.refused_files.orderBy("file_name").take(LOGGED_REFUSALS + 1)
         for file in refused[:LOGGED_REFUSALS]:

@@ -71,7 +71,7 @@ def compare_classifiers(
         name: {"prediction": _exceeds(f"_{name}_output", cutoffs[model.name].evaluation)} for name, model in models.items()
     }
     report = _test_report(rows.select(TARGET, row_per("model", predictions)), "model", dataset)
-    return settle(mark_best_classifier(report.select(F.lit(horizon).alias("horizon"), "*")))
+    return mark_best_classifier(settle(report.select(F.lit(horizon).alias("horizon"), "*")))
 
 
 def tune_drop_network(
@@ -91,7 +91,7 @@ def tune_drop_network(
     scored = outputs_by_number(judged_on, [run.model for run in runs], "config_no", "probability")
     predicted = scored.withColumn("prediction", _exceeds("probability", cutoffs["network"].evaluation))
     report = with_settings(_test_report(predicted, "config_no", dataset), settings)
-    report = settle(mark_best(report.select(F.lit(horizon).alias("horizon"), "*"), F.desc("precision"), "config_no"))
+    report = mark_best(settle(report.select(F.lit(horizon).alias("horizon"), "*")), F.desc("precision"), "config_no")
     return Search.won_by_best(report, runs)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from downdraft.conventions import CLASSIFICATION, require_columns
 from downdraft.models.base import Model
 from downdraft.models.layers import Network
+from downdraft.operators.reshape import double_array
 from downdraft.operators.scaling import Scaler, sql_double
 from downdraft.plans.blocks import to_matrix
 
@@ -89,10 +90,6 @@ def input_columns(models: Sequence[Model]) -> list[str]:
     return list(dict.fromkeys(name for model in models for name in model.scaler.features))
 
 
-def double_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
-
-
 def all_outputs(models: Sequence[DenseModel]) -> Column:
     """An array with every model's output for the row. The features cross to Python once for all."""
     columns = input_columns(models)

@@ -50,7 +50,11 @@ def fit_forest_classifier(dataset: Dataset, options: ModelOptions = ModelOptions
         featureSubsetStrategy="sqrt", probabilityCol="_forest", rawPredictionCol="", predictionCol="", **_size(options)
     )
     rows = training_vectors(dataset, scaler.scaled_array()).withMetadata("label", TWO_CLASSES)
-    return ForestModel(CLASSIFICATION, "forest", scaler, estimator.fit(rows))
+    forest = estimator.fit(rows)
+    # The training summary holds the session, which Spark 4.1 cannot send to executors along with the
+    # model once any query has used an Observation. PySpark has no public way to discard it.
+    forest._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return ForestModel(CLASSIFICATION, "forest", scaler, forest)
 
 
 def fit_forest_regressor(dataset: Dataset, options: ModelOptions = ModelOptions()) -> ForestModel:

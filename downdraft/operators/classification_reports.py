@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downdraft.functions.drops import imbalance_weight, ratio_or_zero
+from downdraft.functions.numbers import imbalance_weight, ratio_or_zero
 
 CLASSIFICATION_METRICS = ("accuracy", "precision", "recall", "f1")
 MAX_ROW_LOSS = 100.0

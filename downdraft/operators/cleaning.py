@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from downdraft.functions.missing import all_present, is_missing
 from downdraft.plans.ranges import GroupSizes, Ordering
-from downdraft.plans.series import BY_SYMBOL, RunningMax, Shifted, add_series_columns
+from downdraft.plans.series import BY_SYMBOL, add_series_columns
+from downdraft.plans.steps import RunningMax, Shifted
 
 BY_ARRIVAL = Ordering("symbol", ("bar_id",))
 
@@ -37,7 +38,8 @@ def series_coverage(bars: DataFrame, warmup_rows: int) -> DataFrame:
     complete = drop_incomplete(bars).select("symbol", "ts", "bar_id")
     sizes = GroupSizes.measure(complete, ["symbol"])
     in_time = add_series_columns(complete, {"previous_ts": Shifted("ts", -1)}, sizes=sizes)
-    as_loaded = add_series_columns(complete, {"newest_ts": RunningMax("ts")}, ordering=BY_ARRIVAL, sizes=sizes)
+    newest = {"newest_micros": RunningMax("unix_micros(ts)")}
+    as_loaded = add_series_columns(complete, newest, ordering=BY_ARRIVAL, sizes=sizes)
 
     spacing = in_time.groupBy("symbol").agg(
         F.count("*").alias("n_complete"),
@@ -46,7 +48,7 @@ def series_coverage(bars: DataFrame, warmup_rows: int) -> DataFrame:
         F.expr("count_if(ts = previous_ts) AS n_repeated"),
         F.expr("nullif(max(unix_micros(ts) - unix_micros(previous_ts)), 0) div 1000000 AS longest_gap_seconds"),
     )
-    lateness = as_loaded.groupBy("symbol").agg(F.expr("count_if(ts < newest_ts) AS n_late"))
+    lateness = as_loaded.groupBy("symbol").agg(F.expr("count_if(unix_micros(ts) < newest_micros) AS n_late"))
     return (
         bars.where("symbol IS NOT NULL")
         .groupBy("symbol")

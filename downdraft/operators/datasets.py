@@ -16,7 +16,7 @@ from downdraft.functions.drops import fall_pct
 from downdraft.functions.missing import all_present
 from downdraft.operators.labels import LATER_PREFIX, drop_label, later, with_later_bars
 from downdraft.operators.reshape import row_per
-from downdraft.operators.scaling import Scaler, column_statistics
+from downdraft.operators.scaling import Scaler, Spread, column_statistics
 from downdraft.operators.splits import TRAIN_FRACTION, Split, cut_times, position_splits
 from downdraft.plans.staging import stage
 
@@ -90,9 +90,7 @@ class Dataset:
     target: Column
     split: Split
     scaler: Scaler
-    n_train: int
-    train_mean: float | None
-    train_variance: float | None
+    train_target: Spread
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -114,10 +112,14 @@ class Dataset:
         own = [name for name in self.table.columns if not name.startswith(LATER_PREFIX)]
         return self.table.where(self.split.test).select(*own)
 
+    @property
+    def n_train(self) -> int:
+        return self.train_target.n
+
     @property
     def n_positive(self) -> int:
         """The training rows labelled 1, for a target of zeros and ones."""
-        return round(self.n_train * (self.train_mean or 0))
+        return round(self.n_train * (self.train_target.mean or 0))
 
     @property
     def has_both_labels(self) -> bool:
@@ -190,18 +192,22 @@ def _describe(
     splits: Mapping[Hashable, Split],
     scale_on: str,
 ) -> dict[Hashable, Dataset]:
-    """Fit every dataset's scaler and count its training rows, all in one aggregation."""
-    variants = {}
+    """Fit every dataset's scaler and describe its training targets, all in one aggregation.
+
+    Rows are grouped by which datasets use them, so a row that several share is aggregated once.
+    """
+    flags, train_targets = [], {}
     for number, (name, target) in enumerate(targets.items()):
         split = splits[name]
-        fitted_on = split.train | split.test if scale_on == "all" else split.train
-        variants[number] = {"_used": target.isNotNull() & fitted_on, TARGET: F.when(split.train, target)}
-    rows = table.select(*features, row_per("_dataset", variants)).where("_used")
-    statistics = column_statistics(rows, [*features, TARGET], by=["_dataset"]).collect()
+        used = target.isNotNull() & (split.train | split.test if scale_on == "all" else split.train)
+        flags.append(F.when(used, "1").otherwise("0"))
+        train_targets[f"_target_{number}"] = F.when(split.train, target)
+    rows = table.withColumns({"_used_by": F.concat(*flags), **train_targets}).where(F.col("_used_by").contains("1"))
+    statistics = column_statistics(rows, [*features, *train_targets], by=["_used_by"]).collect()
 
     datasets = {}
     for number, (name, target) in enumerate(targets.items()):
-        own = [row for row in statistics if row["_dataset"] == number]
-        train = next(((row.n, row.mean, row.sd**2) for row in own if row.feature == TARGET and row.n), (0, None, None))
-        datasets[name] = Dataset(table, target, splits[name], Scaler.from_statistics(own, features), *train)
+        own = [row for row in statistics if row["_used_by"][number] == "1"]
+        scaler, train_target = Scaler.from_statistics(own, features), Spread.pooled(own, f"_target_{number}")
+        datasets[name] = Dataset(table, target, splits[name], scaler, train_target)
     return datasets

@@ -20,16 +20,8 @@ from pyspark.sql import functions as F
 
 from downdraft.conventions import require_columns, require_positive
 from downdraft.plans.ranges import Ordering
-from downdraft.plans.series import (
-    BY_SYMBOL,
-    Rolling,
-    RunningMax,
-    RunningSum,
-    Shifted,
-    Stage,
-    add_series_columns,
-    reach,
-)
+from downdraft.plans.series import BY_SYMBOL, add_series_columns
+from downdraft.plans.steps import RollingDeviation, RollingMean, RunningMax, RunningSum, Shifted, Stage, reach
 
 SETTLED = "_settled"
 
@@ -53,7 +45,7 @@ class Indicator:
 
 def sma(window: int = 20) -> Indicator:
     """The simple moving average of the close."""
-    mean, windows = _rolling("avg", "close", "close", window)
+    mean, windows = _mean("close", "close", window)
     return Indicator({f"sma_{window}": mean}, windows)
 
 
@@ -65,15 +57,15 @@ def ema(span: int = 20) -> Indicator:
 
 def rsi(window: int = 14) -> Indicator:
     """The relative strength index: gains as a percentage of all movement, from simple means."""
-    gain, gains = _rolling("avg", "gain", f"greatest({_CHANGE}, 0)", window)
-    move, moves = _rolling("avg", "move", f"abs({_CHANGE})", window)
+    gain, gains = _mean("gain", f"greatest({_CHANGE}, 0)", window)
+    move, moves = _mean("move", f"abs({_CHANGE})", window)
     return Indicator({f"rsi_{window}": f"100 * try_divide({gain}, {move})"}, {**gains, **moves})
 
 
 def bollinger_bands(window: int = 20, deviations: float = 2) -> Indicator:
     """Bands some sample standard deviations above and below the mean close."""
-    mean, means = _rolling("avg", "close", "close", window)
-    spread, spreads = _rolling("stddev_samp", "close", "close", window)
+    mean, means = _mean("close", "close", window)
+    spread, spreads = _deviation("close", "close", window)
     formulas = {
         f"bollinger_upper_{window}": f"{mean} + {deviations} * {spread}",
         f"bollinger_lower_{window}": f"{mean} - {deviations} * {spread}",
@@ -86,14 +78,25 @@ def macd(short_span: int = 12, long_span: int = 26, signal_span: int = 9) -> Ind
     short_gap, short = _gap_to_ema(short_span)
     long_gap, long = _gap_to_ema(long_span)
     line = f"({long_gap} - {short_gap})"
-    signal, decay = f"_signal_{short_span}_{long_span}_{signal_span}", _decay(signal_span)
-    totals = [{**short, **long}, {signal: RunningSum(f"{1 - decay!r}D * {line}", decay)}]
-    return Indicator({"macd": line, "macd_signal": signal}, totals=totals)
+    decay = _decay(signal_span)
+    if signal_span in (short_span, long_span):
+        second_pass = {"_macd_signal": RunningSum(f"{1 - decay!r}D * {line}", decay)}
+        return Indicator({"macd": line, "macd_signal": "_macd_signal"}, totals=[{**short, **long}, second_pass])
+
+    # Averaging a gap of decay p with another decay q gives (1 - q) p / (p - q) times its difference
+    # from the gap of decay q. So the signal needs no second pass over the line.
+    signal_gap, own = _gap_to_ema(signal_span)
+    short_average, long_average = (
+        f"{(1 - decay) * _decay(span) / (_decay(span) - decay)!r}D * ({gap} - {signal_gap})"
+        for span, gap in ((short_span, short_gap), (long_span, long_gap))
+    )
+    formulas = {"macd": line, "macd_signal": f"{long_average} - ({short_average})"}
+    return Indicator(formulas, totals=[{**short, **long, **own}])
 
 
 def volatility(window: int = 10) -> Indicator:
     """The sample standard deviation of one-bar returns, as a fraction and not annualised."""
-    spread, windows = _rolling("stddev_samp", "return", _RETURN, window)
+    spread, windows = _deviation("return", _RETURN, window)
     return Indicator({f"volatility_{window}": spread}, windows)
 
 
@@ -105,7 +108,7 @@ def rate_of_change(window: int = 10) -> Indicator:
 def atr(window: int = 14) -> Indicator:
     """The average true range: a bar's span, stretched to reach the previous close."""
     true_range = "greatest(high - low, abs(high - _previous_close), abs(low - _previous_close))"
-    mean, windows = _rolling("avg", "true_range", true_range, window)
+    mean, windows = _mean("true_range", true_range, window)
     return Indicator({f"atr_{window}": mean}, windows, inputs=["high", "low"])
 
 
@@ -128,20 +131,20 @@ def drawdown() -> Indicator:
 
 def volume_spike(window: int = 10) -> Indicator:
     """Volume relative to its mean over a window that includes the bar itself."""
-    mean, windows = _rolling("avg", "volume", "volume", window)
+    mean, windows = _mean("volume", "volume", window)
     return Indicator({f"volume_spike_{window}": f"try_divide(volume, {mean})"}, windows, inputs=["volume"])
 
 
 def price_to_sma(window: int = 50) -> Indicator:
     """The close relative to its simple moving average."""
-    mean, windows = _rolling("avg", "close", "close", window)
+    mean, windows = _mean("close", "close", window)
     return Indicator({f"price_to_sma_{window}": f"try_divide(close, {mean})"}, windows)
 
 
 def volatility_ratio(short_window: int = 5, long_window: int = 20) -> Indicator:
     """Recent volatility relative to that of a longer window."""
-    short, shorts = _rolling("stddev_samp", "return", _RETURN, short_window)
-    long, longs = _rolling("stddev_samp", "return", _RETURN, long_window)
+    short, shorts = _deviation("return", _RETURN, short_window)
+    long, longs = _deviation("return", _RETURN, long_window)
     return Indicator({"volatility_ratio": f"try_divide({short}, {long})"}, {**shorts, **longs})
 
 
@@ -150,10 +153,16 @@ def bar_number() -> Indicator:
     return Indicator({"bar_no": "_bars_so_far"}, totals=[{"_bars_so_far": RunningSum("1")}])
 
 
-def _rolling(function: str, label: str, term: str, window: int) -> tuple[str, Stage]:
+def _mean(label: str, term: str, window: int) -> tuple[str, Stage]:
+    require_positive(window=window)
+    name = f"_mean_{label}_{window}"
+    return name, {name: RollingMean(term, window)}
+
+
+def _deviation(label: str, term: str, window: int) -> tuple[str, Stage]:
     require_positive(window=window)
-    name = f"_{function}_{label}_{window}"
-    return name, {name: Rolling(function, term, window)}
+    name = f"_deviation_{label}_{window}"
+    return name, {name: RollingDeviation(term, window)}
 
 
 def _percent_changes(lags: Mapping[str, int]) -> Indicator:

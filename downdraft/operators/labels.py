@@ -16,7 +16,8 @@ from downdraft.functions.drops import fall_pct, has_dropped
 from downdraft.operators.indicators import Indicator
 from downdraft.operators.reshape import row_per
 from downdraft.plans.ranges import Ordering
-from downdraft.plans.series import BY_SYMBOL, Shifted, add_series_columns
+from downdraft.plans.series import BY_SYMBOL, add_series_columns
+from downdraft.plans.steps import Shifted
 
 LATER_PREFIX = "later_"
 

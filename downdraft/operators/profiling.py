@@ -9,6 +9,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from downdraft.functions.numbers import rounded
+from downdraft.operators.reshape import double_array
 from downdraft.operators.scaling import Scaler, column_statistics, mean_products
 from downdraft.plans.order_statistics import keys_at_ranks
 from downdraft.plans.ranges import Ordering
@@ -39,8 +41,8 @@ def decile_lift(labelled: DataFrame, features: Sequence[str], decimals: int = 6)
     Equal values share a decile. Only the nine edges of each feature are looked up, so no feature is
     sorted as a whole.
     """
-    rounded = stage(labelled.select("label", *(F.round(name, decimals).cast("double").alias(name) for name in features)))
-    values = rounded.select("label", F.posexplode(F.array(*features)).alias("number", "value"))
+    listed = stage(labelled.select("label", *features)).select("label", F.posexplode(double_array(features)))
+    values = listed.select("label", F.col("pos").alias("number"), rounded(F.col("col"), decimals).alias("value"))
     edges = keys_at_ranks(
         values, Ordering("number", ("value",)), lambda n: [-(-n * tenth // DECILES) for tenth in range(1, DECILES)]
     )

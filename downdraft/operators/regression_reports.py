@@ -1,7 +1,7 @@
 """Reports on regressors' outputs.
 
 Each takes rows with a ``prediction`` and the ``actual`` fall, both in percent, and the columns to
-report ``by``.
+report ``by``. A row without an actual fall counts for nothing, but has its group listed.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def huber_loss(scored: DataFrame, by: Sequence[str], delta: float = HUBER_DELTA)
     """The mean of a loss that is quadratic for errors up to ``delta`` and linear beyond."""
     error = F.expr("abs(prediction - actual)")
     loss = F.when(error <= delta, error * error / 2).otherwise(delta * (error - delta / 2))
-    return scored.groupBy(*by).agg(F.count("*").alias("n"), F.avg(loss).alias("mean_loss"))
+    return scored.groupBy(*by).agg(F.count("actual").alias("n"), F.avg(loss).alias("mean_loss"))
 
 
 def bin_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,7 +53,7 @@ def bin_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     moves = F.expr(
         """struct(count_if(actual < 0) AS n_rises, -avg(IF(actual < 0, actual, NULL)) AS avg_rise,
                   count_if(actual > 0) AS n_drops, avg(IF(actual > 0, actual, NULL)) AS avg_drop,
-                  count(*) AS n, avg(actual) AS avg_actual)"""
+                  count(actual) AS n, avg(actual) AS avg_actual)"""
     )
     filled = scored.groupBy(*by, F.coalesce(bin_number, F.lit(0)).alias("bin")).agg(moves.alias("moves"))
     by_bin = filled.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(bin, moves))) AS moves"))

@@ -1,14 +1,18 @@
-"""Turn side-by-side columns into rows, without a shuffle or a second scan."""
+"""Move values between columns, arrays and rows. Nothing here shuffles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def double_array(columns: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+
+
 def row_per(label: str, variants: Mapping[object, Mapping[str, Column]]) -> Column:
     """For ``select``: one row per key of ``variants``, with the key as ``label`` beside its columns."""
     structs = [

@@ -9,42 +9,59 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from downdraft.conventions import require_columns
+from downdraft.operators.reshape import double_array
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``feature``: the count ``n``, the ``mean`` and the population deviation ``sd``.
 
-    A constant column has exactly its value as the mean and exactly 0 as the deviation.
+    A constant column has exactly its value as the mean and exactly 0 as the deviation. Columns are
+    turned into rows first: the code that Spark generates for a hundred aggregates side by side is
+    too long for the JVM to compile, and runs several times slower.
     """
     require_columns(df, columns)
+    values = df.select(*by, F.posexplode(double_array(columns)).alias("_column", "_x"))
+    statistics = values.groupBy(*by, "_column").agg(
+        F.expr("count(_x) AS n"),
+        F.expr("IF(min(_x) = max(_x), min(_x), avg(_x)) AS mean"),
+        F.expr("IF(min(_x) = max(_x), 0, stddev_pop(_x)) AS sd"),
+    )
+    return statistics.select(*by, F.get(F.lit(list(columns)), "_column").alias("feature"), "n", "mean", "sd")
 
-    def describe(name: str) -> Column:
-        value = f"double(`{name}`)"
-        constant = f"min({value}) = max({value})"
-        return F.expr(
-            f"""struct({name!r} AS feature, count({value}) AS n,
-                       IF({constant}, min({value}), avg({value})) AS mean,
-                       IF({constant}, 0, stddev_pop({value})) AS sd)"""
-        )
 
-    return df.groupBy(*by).agg(F.array(*map(describe, columns)).alias("_all")).select(*by, F.inline("_all"))
+def mean_products(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The matrix of the mean product of each two columns, aggregated one matrix row per group; NaN without rows."""
+    values = df.select(*columns, F.posexplode(double_array(columns)).alias("_column", "_x"))
+    means = F.expr(f"array({', '.join(f'sum(_x * `{name}`) / count(*)' for name in columns)})")
+    products = np.full((len(columns), len(columns)), np.nan)
+    for column, row in values.groupBy("_column").agg(means).collect():
+        products[column] = row
+    return products
 
 
-def mean_products(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The matrix of the mean product of each two columns, from one aggregation; NaN without rows."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    sums = ", ".join(f"sum(`{a}` * `{b}`)" for a, b in pairs)
-    count, totals = df.selectExpr("count(*)", f"array({sums})").first()
-    upper = np.zeros((len(columns), len(columns)))
-    upper[np.triu_indices_from(upper)] = np.array(totals, dtype=float) / (count or np.nan)
-    return upper + np.triu(upper, 1).T
+class Spread(NamedTuple):
+    """A column's count, mean and population standard deviation."""
+
+    n: int = 0
+    mean: float | None = None
+    sd: float | None = None
+
+    @classmethod
+    def pooled(cls, statistics: Iterable[Row], feature: str) -> Spread:
+        """Over all the groups that some rows of ``column_statistics`` describe."""
+        parts = [row for row in statistics if row.feature == feature and row.n]
+        if not parts:
+            return cls()
+        n, origin = sum(part.n for part in parts), parts[0].mean
+        mean = origin + math.fsum(part.n * (part.mean - origin) for part in parts) / n
+        return cls(n, mean, math.sqrt(math.fsum(p.n * (p.sd**2 + (p.mean - mean) ** 2) for p in parts) / n))
 
 
 @dataclass(frozen=True)
@@ -60,10 +77,9 @@ class Scaler:
         return cls.from_statistics(column_statistics(df, features).collect(), features)
 
     @classmethod
-    def from_statistics(cls, statistics: Iterable[Row], features: Sequence[str]) -> Scaler:
-        known = {row.feature: (row.mean, row.sd or 1.0) for row in statistics}
-        means, scales = zip(*(known.get(name, (None, 1.0)) for name in features), strict=True)
-        return cls(tuple(features), means, scales)
+    def from_statistics(cls, statistics: Sequence[Row], features: Sequence[str]) -> Scaler:
+        spreads = [Spread.pooled(statistics, name) for name in features]
+        return cls(tuple(features), tuple(each.mean for each in spreads), tuple(each.sd or 1.0 for each in spreads))
 
     def scaled_sql(self) -> list[str]:
         """Each feature's z-score as a SQL expression."""

@@ -17,8 +17,9 @@ from downdraft.conventions import HORIZONS
 from downdraft.operators.labels import later, per_horizon, with_later_bars
 from downdraft.plans.order_statistics import keys_at_ranks
 from downdraft.plans.ranges import GroupSizes, Ordering, SortKey
-from downdraft.plans.series import BY_SYMBOL, RunningSum, add_series_columns
+from downdraft.plans.series import BY_SYMBOL, add_series_columns
 from downdraft.plans.staging import stage
+from downdraft.plans.steps import RunningSum
 
 TRAIN_FRACTION = 0.5
 

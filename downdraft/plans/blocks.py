@@ -30,8 +30,9 @@ Summary = Sequence[np.ndarray]
 _PARTIALS = "part int, summary binary"
 
 
-def block_count(n_rows: int) -> int:
-    return max(-(-n_rows // LARGEST_BLOCK_ROWS), min(PREFERRED_BLOCKS, n_rows // SMALLEST_BLOCK_ROWS), 1)
+def block_count(n_rows: int, preferred: int = PREFERRED_BLOCKS) -> int:
+    """The preferred number of blocks, unless they would then be too large or too small."""
+    return max(-(-n_rows // LARGEST_BLOCK_ROWS), min(preferred, n_rows // SMALLEST_BLOCK_ROWS), 1)
 
 
 def to_matrix(arrays: pa.Array) -> np.ndarray:
@@ -42,17 +43,17 @@ def to_matrix(arrays: pa.Array) -> np.ndarray:
 class RowBlocks:
     """A context that caches the array column ``values`` of about ``n_rows`` bars as matrices."""
 
-    def __init__(self, bars: DataFrame, values: Column, n_rows: int):
+    def __init__(self, bars: DataFrame, values: Column, n_rows: int, preferred_blocks: int = PREFERRED_BLOCKS):
         def pack(rows: pa.Table) -> pa.Table:
             matrix = to_matrix(rows.sort_by("hash")["values"].combine_chunks())
             return pa.table({"block": rows["block"][:1], "matrix": [pickle.dumps(matrix)]})
 
-        blocks = block_count(n_rows)
-        self.rows_per_block = n_rows / blocks
-        self._partitions = min(blocks, MAX_PARTITIONS)
+        self.n_rows = n_rows
+        self.count = block_count(n_rows, preferred_blocks)
+        self._partitions = min(self.count, MAX_PARTITIONS)
         self._blocks = (
             bars.select(F.xxhash64(*BAR_KEY).alias("hash"), values.alias("values"))
-            .withColumn("block", F.pmod("hash", F.lit(blocks)).cast("int"))
+            .withColumn("block", F.pmod("hash", F.lit(self.count)).cast("int"))
             .repartitionById(self._partitions, "block")
             .groupBy("block")
             .applyInArrow(pack, "block int, matrix binary")

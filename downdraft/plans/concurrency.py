@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
-MAX_THREADS = 8
+MAX_THREADS = 16
 
 
 def run_together(spark: SparkSession, work: Mapping[K, Callable[[], V]]) -> dict[K, V]:

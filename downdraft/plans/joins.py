@@ -1,10 +1,10 @@
-"""Attach per-key facts, such as a file's header, to rows whose keys may be badly skewed."""
+"""Join per-key facts, such as a file's header, to a large table whose keys may be badly skewed."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downdraft.plans.ranges import range_rows
@@ -12,35 +12,46 @@ from downdraft.plans.staging import stage
 
 BROADCAST_BYTES_SETTING = "spark.downdraft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+FIELD_BYTES = 24
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A staged table with one row per key, measured while it was written."""
+    """A staged table with one row per key, and its measured size."""
 
     table: DataFrame
-    key: str
+    keys: list[str]
     n_rows: int
-    n_bytes: int
+    text_bytes: int
 
     @classmethod
-    def build(cls, table: DataFrame, key: str) -> Lookup:
-        size = Observation()
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
-        staged = stage(table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-        return cls(staged, key, size.get["rows"], size.get["bytes"] or 0)
+    def build(cls, table: DataFrame, *keys: str) -> Lookup:
+        """Stage and measure a table of texts and fixed-width values."""
+        staged = stage(table)
+        texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+        n_rows, *text_bytes = staged.agg(F.count("*"), *texts).first()
+        return cls(staged, list(keys), n_rows, sum(filter(None, text_bytes)))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.n_rows * len(self.table.columns) * FIELD_BYTES + self.text_bytes <= limit
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Inner join on the key.
+        """Inner join on the keys.
 
         A lookup that is small enough is broadcast. Otherwise only its rows for the hot keys are,
         of which there can be no more than ``MAX_RANGES``, and the other keys join by shuffle.
         """
-        spark = rows.sparkSession
-        if self.n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-            return rows.join(F.broadcast(self.table), self.key)
-        counts = stage(rows.groupBy(self.key).count())
-        limit = range_rows(spark, counts.agg(F.sum("count")).first()[0] or 0)
-        hot_keys = F.broadcast(counts.where(F.col("count") > limit).select(self.key))
-        hot = rows.join(F.broadcast(self.table.join(hot_keys, self.key, "left_semi")), self.key)
-        return hot.unionByName(rows.join(hot_keys, self.key, "left_anti").join(self.table, self.key))
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys)
+        counts = rows.groupBy(*self.keys).count()
+        is_hot = F.col("count") > range_rows(rows.sparkSession, rows.count())
+        hot_keys = F.broadcast(stage(counts.where(is_hot).drop("count")))
+        hot = rows.join(F.broadcast(self.table.join(hot_keys, self.keys, "left_semi")), self.keys)
+        return hot.unionByName(rows.join(hot_keys, self.keys, "left_anti").join(self.table, self.keys))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the lookup, out of a table in which no key is hot."""
+        keys = replace(self, table=self.table.select(*self.keys))
+        return rows.join(F.broadcast(keys.table) if keys.fits_broadcast else keys.table, self.keys, "left_semi")

@@ -1,23 +1,28 @@
-"""Find the exact k-th smallest key of a few large groups without sorting them."""
+"""Find the exact k-th smallest key of a few large groups without sorting them.
+
+As in Floyd and Rivest's selection (1975), a sample brackets each wanted rank. One pass then keeps
+the keys inside the brackets and merely counts the rows between them, so only a sliver of the table
+is shuffled and sorted. The sample affects the cost alone: should a bracket miss, all keys are kept.
+"""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Hashable, Sequence
-from itertools import accumulate
+import math
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from downdraft.plans.ranges import RANGE, GroupSizes, KeyRanges, Ordering, SortKey, range_rows
-from downdraft.plans.series import RunningSum, add_series_columns
+from downdraft.plans.ranges import GroupSizes, Ordering, SortKey, range_rows
+from downdraft.plans.series import add_series_columns
 from downdraft.plans.staging import small_table, stage
+from downdraft.plans.steps import RunningSum
 
 MAX_GROUPS = 1_000
-
-# Only the ranges that hold a wanted rank are sorted, so ranges finer than usual save work.
-REFINEMENT = 32
+MAX_SAMPLED_KEYS = 1_000_000
+# How far a bracket reaches to either side, in standard deviations of the sample's estimate.
+MARGIN = 4
 
 
 def keys_at_ranks(
@@ -26,65 +31,64 @@ def keys_at_ranks(
     """Per group, the order keys at the ranks ``ranks_of(group size)``, counted from 1 with repeats.
 
     Keys come in the form that ``SortKey`` compares; a rank outside its group gives None. The groups
-    are things like horizons or features, of which there are few. Rows are counted per key range,
-    which needs no shuffle of the table, and only the ranges that hold a wanted rank are opened.
+    are things like horizons or features, of which there are at most ``MAX_GROUPS``.
     """
     counts = dict(df.groupBy(ordering.group).count().take(MAX_GROUPS + 1))
     if len(counts) > MAX_GROUPS:
         raise ValueError(f"{ordering.group} has more than {MAX_GROUPS} values")
     if not counts:
         return {}
-    sizes = GroupSizes(sum(counts.values()), max(counts.values()))
-    rows = range_rows(df.sparkSession, sizes.total)
-    ranges = KeyRanges.plan(df, ordering, sizes, rows if sizes.longest <= rows else rows // REFINEMENT + 1)
-    ranged = ranges.assign(df)
-    if ranges.cuts:
-        range_counts = ranged.groupBy(ordering.group, RANGE).count().collect()
-    else:
-        range_counts = [(group, 0, count) for group, count in counts.items()]
-
-    found = {group: [None] * len(ranks_of(count)) for group, count in counts.items()}
-    opened, wanted = {}, {}
-    for group, count in counts.items():
-        numbers, lengths = zip(*sorted((number, n) for owner, number, n in range_counts if owner == group))
-        ends = list(accumulate(lengths))
-        for index, rank in enumerate(ranks_of(count)):
-            if 1 <= rank <= count:
-                at = bisect_left(ends, rank)
-                slot, _ = opened.setdefault((group, numbers[at]), (len(opened), lengths[at]))
-                wanted[group, index] = (slot, rank - ends[at] + lengths[at])
-    if wanted:
-        keys = _keys_within_ranges(ranged, ordering, opened, set(wanted.values()))
-        for (group, index), place in wanted.items():
-            found[group][index] = keys[place]
-    return found
-
-
-def _keys_within_ranges(
-    ranged: DataFrame, ordering: Ordering, opened: dict[tuple, tuple[int, int]], places: set[tuple[int, int]]
-) -> dict[tuple[int, int], tuple]:
-    """The key at each (slot, rank). ``opened`` gives the slot and row count of each (group, range)."""
-    spark = ranged.sparkSession
-    slots = small_table(
-        spark,
-        [(*where, slot, [rank for at, rank in places if at == slot]) for where, (slot, _) in opened.items()],
-        StructType([ranged.schema[ordering.group], *StructType.fromDDL(f"{RANGE} int, _slot int, _ranks array<long>")]),
+    ranks = {group: list(ranks_of(count)) for group, count in counts.items()}
+    wanted = small_table(
+        df.sparkSession,
+        [(group, count, ranks[group]) for group, count in counts.items()],
+        StructType([df.schema[ordering.group], *StructType.fromDDL("_count bigint, _ranks array<bigint>")]),
     )
-    tied = (
-        ranged.join(F.broadcast(slots.drop("_ranks")), [ordering.group, RANGE])
-        .groupBy("_slot", *ordering.order)
-        .agg(F.count("*").alias("_ties"))
+    keyed = df.select(ordering.group, SortKey(df, ordering.order).column.alias("_key"))
+    sizes = GroupSizes(sum(counts.values()), max(counts.values()))
+
+    found = None
+    if sizes.longest > range_rows(df.sparkSession, sizes.total):
+        zoned, share = _bracket(keyed, wanted, ordering.group, sizes.longest, max(map(len, ranks.values())))
+        found = _pick(zoned, wanted, ordering, GroupSizes(*(math.ceil(size * share) for size in sizes)))
+    if found is None or any(None in key for key in found.values()):
+        found = _pick(keyed.withColumn("_zone", F.lit(0)), wanted, ordering, sizes)
+    return {group: [found.get((group, rank)) for rank in ranks[group]] for group in counts}
+
+
+def _bracket(keyed: DataFrame, wanted: DataFrame, group: str, longest: int, n_ranks: int) -> tuple[DataFrame, float]:
+    """Number the ``_zone`` between bracket edges and blank the keys outside; also give the share kept."""
+    # At this size, sorting the sample costs about as much as sorting what lies in the brackets.
+    sample_size = min((longest * n_ranks * MARGIN) ** (2 / 3), longest, MAX_SAMPLED_KEYS)
+    samples = keyed.sample(sample_size / longest, seed=0).groupBy(group)
+
+    def edges(side: str) -> str:
+        at = f"size(_sample) * (rank / _count) {side} ({MARGIN} * sqrt(size(_sample)) / 2 + 1)"
+        return f"transform(_ranks, rank -> get(_sample, int({at})))"
+
+    brackets = wanted.join(samples.agg(F.expr("sort_array(collect_list(_key)) AS _sample")), group, "left").selectExpr(
+        group, f"{edges('-')} AS _lows", f"{edges('+')} AS _highs"
     )
-    lengths = [length for _, length in opened.values()]
-    sizes = GroupSizes(sum(lengths), max(lengths))
-    if sizes.longest > range_rows(spark, sizes.total):
-        tied, sizes = stage(tied), None
-    counted = add_series_columns(
-        tied, {"_last_rank": RunningSum("_ties")}, ordering=Ordering("_slot", ordering.order), sizes=sizes
+    entered = " + ".join(f"IF(_key < get(_lows, {at}), 0, 1)" for at in range(n_ranks))
+    passed = " + ".join(f"IF(_key > get(_highs, {at}), 1, 0)" for at in range(n_ranks))
+    zoned = (
+        keyed.join(F.broadcast(brackets), group)
+        .selectExpr(group, "_key", f"{entered} AS _entered", f"{passed} AS _passed")
+        .selectExpr(group, "IF(_entered > _passed, _key, NULL) AS _key", "_entered + _passed AS _zone")
     )
+    return zoned, min(1.0, n_ranks * MARGIN / math.sqrt(sample_size))
+
+
+def _pick(zoned: DataFrame, wanted: DataFrame, ordering: Ordering, sizes: GroupSizes) -> Mapping[tuple, tuple]:
+    """The key at each (group, rank), from a running count over the distinct keys of about these ``sizes``."""
+    order = Ordering(ordering.group, ("_zone", *ordering.order))
+    distinct = zoned.select(ordering.group, "_zone", "_key.*").groupBy(*order.columns).agg(F.count("*").alias("_ties"))
+    if sizes.longest > range_rows(zoned.sparkSession, sizes.total):
+        distinct = stage(distinct)
+    counted = add_series_columns(distinct, {"_last_rank": RunningSum("_ties")}, ordering=order, sizes=sizes)
     hits = (
-        counted.join(F.broadcast(slots.select("_slot", F.explode("_ranks").alias("_rank"))), "_slot")
+        counted.join(F.broadcast(wanted.select(ordering.group, F.explode("_ranks").alias("_rank"))), ordering.group)
         .where("_rank > _last_rank - _ties AND _rank <= _last_rank")
-        .select("_slot", "_rank", SortKey(counted, ordering.order).column)
+        .select(ordering.group, "_rank", *ordering.order)
     )
-    return {(slot, rank): tuple(key) for slot, rank, key in hits.collect()}
+    return {(group, rank): tuple(key) for group, rank, *key in hits.collect()}

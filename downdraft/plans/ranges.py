@@ -21,7 +21,7 @@ OWNED = "_owned"
 
 RANGE_ROWS_SETTING = "spark.downdraft.rangeRows"
 MIN_RANGE_ROWS = 50_000
-RANGES_PER_PARTITION = 4
+RANGES_PER_PARTITION = 16
 MAX_RANGES = 32_768
 MAX_SAMPLED_KEYS = 2_000_000
 

@@ -4,16 +4,12 @@ A plain ``Window.partitionBy("symbol")`` gives a whole symbol to one task. Here
 for that is cut into ranges (see ``ranges``). Each range also receives enough neighbouring rows for
 shifts and rolling windows, and running totals are completed with what the earlier ranges add up
 to. The table is shuffled once, everything stays in the JVM, and where no series is long the plan
-is exactly the plain window.
-
-Terms are Spark SQL expressions over the table's columns and those of earlier stages.
+is that of plain windows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,72 +17,16 @@ from pyspark.sql import functions as F
 from downdraft.conventions import require_columns
 from downdraft.plans.ranges import OWNED, RANGE, GroupSizes, KeyRanges, Ordering, range_rows
 from downdraft.plans.staging import small_table
+from downdraft.plans.steps import Running, RunningMax, Stage, reach
+from downdraft.plans.windows import POSITION, DecayBlocks, Over, add_stage, decays, with_sql
 
 BY_SYMBOL = Ordering("symbol", ("ts", "bar_id"))
 
-# Weights in a decaying sum are kept above this, just clear of where doubles underflow.
-LOG_SMALLEST_WEIGHT = math.log(1e-290)
-
-
-@dataclass(frozen=True)
-class Shifted:
-    """The term ``offset`` rows later, or earlier when the offset is negative."""
-
-    term: str
-    offset: int
-
-
-@dataclass(frozen=True)
-class Rolling:
-    """A SQL aggregate of the term over the last ``rows`` rows; null unless all of them have a value."""
-
-    function: str
-    term: str
-    rows: int
-
-
-@dataclass(frozen=True)
-class RunningSum:
-    """``decay`` times the previous value, plus the term. It starts from 0 and null terms add nothing."""
-
-    term: str
-    decay: float = 1.0
-
-    def extend(self, earlier: float | None, local: float, rows: int) -> float:
-        """The total after a range of ``rows`` rows that by itself adds up to ``local``."""
-        return local + (earlier or 0) * (1 if self.decay == 1 else self.decay**rows)
-
-
-@dataclass(frozen=True)
-class RunningMax:
-    """The largest term so far."""
-
-    term: str
-
-    def extend(self, earlier: float | None, local: float | None, rows: int) -> float | None:
-        return max((value for value in (earlier, local) if value is not None), default=None)
-
-
-Running = RunningSum | RunningMax
-Step = Shifted | Rolling | Running
-Stage = Mapping[str, Step]
-
-
-def reach(stages: Sequence[Stage]) -> tuple[int, int]:
-    """How many earlier and later rows the shifts and rolling windows of these stages depend on."""
-    before = after = 0
-    for stage in stages:
-        offsets = [step.offset for step in stage.values() if isinstance(step, Shifted)]
-        offsets += [1 - step.rows for step in stage.values() if isinstance(step, Rolling)]
-        before -= min([0, *offsets])
-        after += max([0, *offsets])
-    return before, after
-
 
 def add_series_columns(
     df: DataFrame, *stages: Stage, ordering: Ordering = BY_SYMBOL, sizes: GroupSizes | None = None
 ) -> DataFrame:
-    """Add one column per step, stage by stage.
+    """Add one column per step (see ``steps``), stage by stage.
 
     A term may use the columns of earlier stages, except that only running totals may build on a
     running total. The ordering must be free of ties and nulls. Planning reads the table's keys
@@ -95,93 +35,18 @@ def add_series_columns(
     require_columns(df, ordering.columns)
     sizes = sizes or GroupSizes.measure(df, ordering.groups)
     ranges = KeyRanges.plan(df, ordering, sizes, range_rows(df.sparkSession, sizes.total), *reach(stages))
-    windows = _Windows((*ordering.groups, RANGE), ordering.order, _block_rows(stages))
+    over = Over((*ordering.groups, RANGE), ordering.order)
+    blocks = DecayBlocks(step for stage in stages for step in stage.values())
 
-    rows = ranges.assign_with_overlap(df)
-    rows = _with_sql(rows, {"_position": f"count_if({OWNED}) {windows.so_far()}"})
+    rows = with_sql(ranges.assign_with_overlap(df), {POSITION: f"count_if({OWNED}) {over.so_far()}"})
     for stage in stages:
-        if any(map(_decays, stage.values())) and "_block" not in windows.order:
-            rows = _with_sql(rows, {"_block": f"_position div {windows.block_rows}"})
-            windows = replace(windows, order=("_block", *ordering.order))
-        rows = _add_decaying_sums(rows, {name: step for name, step in stage.items() if _decays(step)}, windows)
-        rows = _with_sql(rows, {name: windows.sql(step) for name, step in stage.items() if not _decays(step)})
+        if any(map(decays, stage.values())) and over.order == ordering.order:
+            rows, over = with_sql(rows, blocks.columns), Over(over.partition, (*blocks.columns, *over.order))
+        rows = add_stage(rows, stage, over, blocks)
         running = {name: step for name, step in stage.items() if isinstance(step, Running)}
         if running and ranges.cuts:
             rows = _carry_across_ranges(rows, running, ranges)
-    return rows.where(OWNED).drop(RANGE, OWNED, "_position", "_block")
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The OVER clauses within one range of one series."""
-
-    partition: tuple[str, ...]
-    order: tuple[str, ...]
-    block_rows: int
-
-    def over(self, frame: str = "") -> str:
-        partition, order = (", ".join(f"`{name}`" for name in names) for names in (self.partition, self.order))
-        return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
-
-    def so_far(self, skip: int = 0) -> str:
-        return self.over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {f'{skip} PRECEDING' if skip else 'CURRENT ROW'}")
-
-    def per_block(self) -> _Windows:
-        """Windows that restart with each block. They need the same sort as the range's own."""
-        return replace(self, partition=(*self.partition, self.order[0]), order=self.order[1:])
-
-    def sql(self, step: Step) -> str:
-        match step:
-            case Shifted(term, offset):
-                return f"{'lead' if offset > 0 else 'lag'}({term}, {abs(offset)}) {self.over()}"
-            case Rolling(function, term, rows):
-                frame = self.over(f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW")
-                return f"IF(count({term}) {frame} = {rows}, {function}({term}) {frame}, NULL)"
-            case RunningMax(term):
-                return f"max(IF({OWNED}, {term}, NULL)) {self.so_far()}"
-            case RunningSum(term, 0):
-                return f"coalesce({term}, 0)"
-            case RunningSum(term, 1):
-                return f"coalesce(sum(IF({OWNED}, {term}, NULL)) {self.so_far()}, 0)"
-        raise ValueError(f"cannot evaluate {step}")
-
-
-def _with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else df
-
-
-def _decays(step: Step) -> bool:
-    return isinstance(step, RunningSum) and 0 < step.decay < 1
-
-
-def _block_rows(stages: Sequence[Stage]) -> int:
-    """The most rows over which the fastest decay among the steps stays representable."""
-    decays = [step.decay for stage in stages for step in stage.values() if _decays(step)]
-    return max(1, math.ceil(LOG_SMALLEST_WEIGHT / math.log(min(decays)))) if decays else 1
-
-
-def _add_decaying_sums(rows: DataFrame, sums: Mapping[str, RunningSum], windows: _Windows) -> DataFrame:
-    """Evaluate y[t] = d * y[t-1] + x[t] with ordinary window sums.
-
-    With the weights w[t] = d ** -t, y[t] is the running sum of w * x, divided by w[t]. Such weights
-    soon leave the range of a double, so they restart in blocks and reach 1 on each block's last
-    row. Earlier blocks then contribute their closing sums, as far back as their weight is
-    representable.
-    """
-    size = windows.block_rows
-    weights, partial, totals = {}, {}, {}
-    for name, step in sums.items():
-        weight, block_sum = f"_weight{name}", f"_block_sum{name}"
-        weights[weight] = f"pow({step.decay!r}D, {size - 1} - _position % {size})"
-        partial[block_sum] = windows.per_block().sql(RunningSum(f"({step.term}) * {weight}"))
-        block_decay = step.decay**size
-        closing = f"last(IF(_position % {size} = {size - 1}, {block_sum}, NULL), true)"
-        earlier = " + ".join(
-            f"{block_decay**back!r}D * coalesce({closing} {windows.so_far(skip=1 + back * size)}, 0)"
-            for back in range(math.ceil(LOG_SMALLEST_WEIGHT / (size * math.log(step.decay))))
-        )
-        totals[name] = f"{block_sum} / {weight} + {block_decay!r}D / {weight} * ({earlier})"
-    return _with_sql(_with_sql(_with_sql(rows, weights), partial), totals).drop(*weights, *partial)
+    return rows.where(OWNED).drop(RANGE, OWNED, POSITION, *blocks.columns)
 
 
 def _carry_across_ranges(rows: DataFrame, running: Mapping[str, Running], ranges: KeyRanges) -> DataFrame:
@@ -199,8 +64,8 @@ def _carry_across_ranges(rows: DataFrame, running: Mapping[str, Running], ranges
         elif step.decay == 1:
             closing[carry], completed[name] = f"coalesce(sum({step.term}), 0)", f"{name} + coalesce({carry}, 0)"
         else:
-            closing[carry] = f"max_by({name}, _position)"
-            completed[name] = f"{name} + coalesce({carry} * pow({step.decay!r}D, _position), 0)"
+            closing[carry] = f"max_by({name}, {POSITION})"
+            completed[name] = f"{name} + coalesce({carry} * pow({step.decay!r}D, {POSITION}), 0)"
     summaries = (
         rows.where(F.col(OWNED) & ranges.in_cut_group())
         .groupBy(*keys)
@@ -217,8 +82,5 @@ def _carry_across_ranges(rows: DataFrame, running: Mapping[str, Running], ranges
             for step, carry, value in zip(running.values(), closing, earlier, strict=True)
         ]
     table = small_table(rows.sparkSession, carries, summaries.drop("_rows").schema)
-    return _with_sql(rows.join(F.broadcast(table), keys, "left"), completed).select(*_quoted(rows.columns))
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in names]
+    columns = (f"{completed.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns)
+    return rows.join(F.broadcast(table), keys, "left").selectExpr(*columns)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from downdraft.sources.filesystem import Folder
+from downdraft.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_REPORT_ROWS = 100_000
@@ -41,7 +42,7 @@ def scratch_folder(spark: SparkSession) -> str:
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, write it to a scratch folder and return the written table."""
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,6 +27,7 @@ HEADERS = {
     "Close": "close",
     "Volume": "volume",
 }
+TEXTS = ("date_text", "symbol")
 
 
 def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,11 +59,10 @@ class PriceFiles:
     def from_lines(cls, lines: DataFrame, extra_numbers: Mapping[str, str] | None = None) -> PriceFiles:
         """``extra_numbers`` maps further numeric headers to column names, as ``{"Dividends": "dividends"}``."""
         headers = {**HEADERS, **(extra_numbers or {})}
-        names = F.transform(text_fields.split_fields(F.col("_header")), text_fields.unquote)
         layouts = (
             lines.groupBy("file_name")
             .agg(F.min_by("line_text", "line_id").alias("_header"), F.min("line_id").alias("_header_id"))
-            .select("file_name", "_header_id", names.alias("_names"))
+            .select("file_name", "_header_id", text_fields.split_fields(F.col("_header")).alias("_names"))
             .withColumns({_place(name): F.array_position("_names", header) for header, name in headers.items()})
             .drop("_names")
         )
@@ -70,7 +70,7 @@ class PriceFiles:
 
     @property
     def numbers(self) -> list[str]:
-        return [name for name in self.headers.values() if name not in ("date_text", "symbol")]
+        return [name for name in self.headers.values() if name not in TEXTS]
 
     def files(self) -> DataFrame:
         """One row per file: whether it has a date column, and the headers it lacks."""
@@ -92,8 +92,7 @@ class PriceFiles:
             .where("line_id != _header_id")
             .withColumn("_fields", text_fields.split_fields(F.col("line_text")))
             .withColumns({name: F.expr(f"get(_fields, int({_place(name)}) - 1)") for name in names})
-            .withColumns({name: text_fields.unquote(F.col(name)) for name in names})
-            .withColumns({name: text_fields.null_if_missing(F.col(name)) for name in names})
+            .withColumns({name: text_fields.null_if_missing(F.col(name)) for name in TEXTS})
         )
         typed = {name: text_fields.to_finite_number(F.col(name)) for name in self.numbers}
         typed["volume"] = text_fields.to_whole_number(F.col("volume"))

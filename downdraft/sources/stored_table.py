@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downdraft.sources.tables import write_parquet
 from downdraft.sources.versions import Versions
 
 MAX_CHANGE_SETS = 16
@@ -60,7 +61,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._versions.new_folder()
-        rows.write.parquet(self._versions.path_of(folder))
+        write_parquet(rows, self._versions.path_of(folder))
         return folder
 
     def _compact(self, note: dict[str, Any]) -> dict[str, Any]:

@@ -30,3 +30,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write to a new folder. Computed doubles hardly repeat, and not trying a dictionary on them halves the time."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in df.dtypes if kind == "double"}
+    df.write.options(**plain).parquet(path)

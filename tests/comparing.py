@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from downdraft.sources.tables import SCHEMAS, table_path
@@ -21,11 +23,14 @@ def to_pandas(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
+    return run_sql_on(sql, **{name: pq.read_table(table_path(data_dir, name)) for name in SCHEMAS})
+
+
+def run_sql_on(sql: str, **tables: DataFrame | pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for name, table in tables.items():
+            connection.from_arrow(table.toArrow() if isinstance(table, DataFrame) else table).create(name)
         return pa.table(connection.sql(sql))
 
 
@@ -42,3 +47,9 @@ def assert_same_rows(actual, expected, atol: float = 1e-9, rtol: float = 1e-9) -
         return frame.sort_values(order, key=lambda c: c.round(6) if c.name in floats else c, ignore_index=True)
 
     pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, atol=atol, rtol=rtol)
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
