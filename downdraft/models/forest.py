@@ -11,15 +11,18 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downdraft.conventions import CLASSIFICATION, REGRESSION, require_columns
+from downdraft.conventions import BAR_KEY, CLASSIFICATION, REGRESSION, require_columns
 from downdraft.models.base import Model, ModelOptions
-from downdraft.models.vectors import training_vectors
-from downdraft.operators.datasets import Dataset
+from downdraft.operators.datasets import TARGET, Dataset
 from downdraft.operators.scaling import Scaler
 
 # Declaring both classes spares MLlib a pass, and keeps class 1 even if no training row has it.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+LARGEST_PARTITION_ROWS = 1_000_000
+SMALLEST_PARTITION_ROWS = 4_000
+PREFERRED_PARTITIONS = 8
+
 
 @dataclass(frozen=True, eq=False)
 class ForestModel(Model):
@@ -45,11 +48,12 @@ class ForestModel(Model):
 
 def fit_forest_classifier(dataset: Dataset, options: ModelOptions = ModelOptions()) -> ForestModel:
     """Bootstrapped Gini trees that try the square root of the feature count per split."""
+    dataset.require_train_rows()
     scaler = dataset.scaler.rounded()
     estimator = RandomForestClassifier(
         featureSubsetStrategy="sqrt", probabilityCol="_forest", rawPredictionCol="", predictionCol="", **_size(options)
     )
-    rows = training_vectors(dataset, scaler.scaled_array()).withMetadata("label", TWO_CLASSES)
+    rows = _training_vectors(dataset, scaler).withMetadata("label", TWO_CLASSES)
     forest = estimator.fit(rows)
     # The training summary holds the session, which Spark 4.1 cannot send to executors along with the
     # model once any query has used an Observation. PySpark has no public way to discard it.
@@ -59,9 +63,25 @@ def fit_forest_classifier(dataset: Dataset, options: ModelOptions = ModelOptions
 
 def fit_forest_regressor(dataset: Dataset, options: ModelOptions = ModelOptions()) -> ForestModel:
     """Bootstrapped squared-error trees that try every feature per split."""
+    dataset.require_train_rows()
     scaler = dataset.scaler.rounded()
     estimator = RandomForestRegressor(featureSubsetStrategy="all", predictionCol="_forest", **_size(options))
-    return ForestModel(REGRESSION, "forest", scaler, estimator.fit(training_vectors(dataset, scaler.scaled_array())))
+    return ForestModel(REGRESSION, "forest", scaler, estimator.fit(_training_vectors(dataset, scaler)))
+
+
+def _training_vectors(dataset: Dataset, scaler: Scaler) -> DataFrame:
+    """The training rows as ``features`` and ``label``.
+
+    MLlib seeds its bootstrap by partition and position. Hashing and sorting the rows fixes both, so
+    reruns and retried tasks draw the same samples, and a hot symbol is spread over all partitions.
+    """
+    partitions = max(
+        -(-dataset.n_train // LARGEST_PARTITION_ROWS),
+        min(PREFERRED_PARTITIONS, -(-dataset.n_train // SMALLEST_PARTITION_ROWS)),
+    )
+    rows = dataset.train.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    features = array_to_vector(scaler.scaled_array())
+    return rows.select(features.alias("features"), F.col(TARGET).cast("double").alias("label"))
 
 
 def _size(options: ModelOptions) -> dict[str, Any]:

@@ -13,7 +13,6 @@ from pyspark.sql.types import NumericType
 from downdraft.conventions import BAR_KEY, DROP_PCT, HORIZONS, require_choice, require_columns
 from downdraft.functions.calendar import utc_year
 from downdraft.functions.drops import fall_pct
-from downdraft.functions.missing import all_present
 from downdraft.operators.labels import LATER_PREFIX, drop_label, later, with_later_bars
 from downdraft.operators.reshape import row_per
 from downdraft.operators.scaling import Scaler, Spread, column_statistics
@@ -45,7 +44,7 @@ def select_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def scorable(features: DataFrame) -> DataFrame:
     """The bars that have every feature, whether or not their label is known."""
-    return features.where(all_present(features, classification_features(features)))
+    return features.dropna(subset=classification_features(features))
 
 
 def join_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:

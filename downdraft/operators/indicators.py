@@ -191,8 +191,9 @@ def _total_stages(indicators: Sequence[Indicator]) -> list[Stage]:
 
 
 def _stages(indicators: Sequence[Indicator], totals: Sequence[Stage]) -> list[Stage]:
-    """The wide rolling windows come last, so that the stages before them pass narrow rows along."""
-    return [{"_previous_close": Shifted("close", -1)}, *totals, _merged(each.windows for each in indicators)]
+    """The bounded windows share a stage, and so one pass over the rows, with the first running totals."""
+    windows = _merged([*(each.windows for each in indicators), *totals[:1]])
+    return [{"_previous_close": Shifted("close", -1)}, windows, *totals[1:]]
 
 
 def output_columns(indicators: Sequence[Indicator]) -> list[str]:

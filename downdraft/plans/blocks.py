@@ -24,6 +24,7 @@ SMALLEST_BLOCK_ROWS = 512
 PREFERRED_BLOCKS = 8
 MAX_PARTITIONS = 32_768
 FAN_IN = 16
+SLICE_ROWS = 1_024
 
 Summary = Sequence[np.ndarray]
 
@@ -40,6 +41,11 @@ def to_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
+def sum_slices(summarise: Callable[[np.ndarray], Summary], matrix: np.ndarray) -> Summary:
+    """Add up the summaries of a block's slices, which are short enough to stay in the processor's cache."""
+    return _add(map(summarise, np.split(matrix, range(SLICE_ROWS, len(matrix), SLICE_ROWS))))
+
+
 class RowBlocks:
     """A context that caches the array column ``values`` of about ``n_rows`` bars as matrices."""
 

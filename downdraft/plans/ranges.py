@@ -20,7 +20,9 @@ RANGE = "_range"
 OWNED = "_owned"
 
 RANGE_ROWS_SETTING = "spark.downdraft.rangeRows"
-MIN_RANGE_ROWS = 50_000
+MIN_RANGE_ROWS = 2_000
+PREFERRED_RANGE_ROWS = 50_000
+MIN_RANGES = 8
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 32_768
 MAX_SAMPLED_KEYS = 2_000_000
@@ -56,11 +58,12 @@ class GroupSizes(NamedTuple):
 
 
 def range_rows(spark: SparkSession, total: int) -> int:
-    """How many of ``total`` rows a range should hold: a fraction of an even shuffle partition."""
-    configured = spark.conf.get(RANGE_ROWS_SETTING, None)
+    """How many of ``total`` rows a range should hold: a fraction of the table, or of a large shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = int(configured) if configured else max(MIN_RANGE_ROWS, total // (RANGES_PER_PARTITION * partitions))
-    return max(wanted, total // MAX_RANGES + 1)
+    suitable = max(
+        MIN_RANGE_ROWS, min(PREFERRED_RANGE_ROWS, total // MIN_RANGES), total // (RANGES_PER_PARTITION * partitions)
+    )
+    return max(int(spark.conf.get(RANGE_ROWS_SETTING, str(suitable))), total // MAX_RANGES + 1)
 
 
 class SortKey:

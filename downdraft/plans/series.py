@@ -18,10 +18,13 @@ from downdraft.conventions import require_columns
 from downdraft.plans.ranges import OWNED, RANGE, GroupSizes, KeyRanges, Ordering, range_rows
 from downdraft.plans.staging import small_table
 from downdraft.plans.steps import Running, RunningMax, Stage, reach
-from downdraft.plans.windows import POSITION, DecayBlocks, Over, add_stage, decays, with_sql
+from downdraft.plans.windows import ROW, Over, add_stage, with_sql
 
 BY_SYMBOL = Ordering("symbol", ("ts", "bar_id"))
 
+# How many of its own rows a range has had so far.
+POSITION = "_position"
+
 
 def add_series_columns(
     df: DataFrame, *stages: Stage, ordering: Ordering = BY_SYMBOL, sizes: GroupSizes | None = None
@@ -36,17 +39,15 @@ def add_series_columns(
     sizes = sizes or GroupSizes.measure(df, ordering.groups)
     ranges = KeyRanges.plan(df, ordering, sizes, range_rows(df.sparkSession, sizes.total), *reach(stages))
     over = Over((*ordering.groups, RANGE), ordering.order)
-    blocks = DecayBlocks(step for stage in stages for step in stage.values())
+    numbers = {ROW: f"row_number() {over.clause()}", POSITION: f"count_if({OWNED}) {over.so_far()}"}
 
-    rows = with_sql(ranges.assign_with_overlap(df), {POSITION: f"count_if({OWNED}) {over.so_far()}"})
+    rows = with_sql(ranges.assign_with_overlap(df), numbers)
     for stage in stages:
-        if any(map(decays, stage.values())) and over.order == ordering.order:
-            rows, over = with_sql(rows, blocks.columns), Over(over.partition, (*blocks.columns, *over.order))
-        rows = add_stage(rows, stage, over, blocks)
+        rows = add_stage(rows, stage, over)
         running = {name: step for name, step in stage.items() if isinstance(step, Running)}
         if running and ranges.cuts:
             rows = _carry_across_ranges(rows, running, ranges)
-    return rows.where(OWNED).drop(RANGE, OWNED, POSITION, *blocks.columns)
+    return rows.where(OWNED).drop(RANGE, OWNED, *numbers)
 
 
 def _carry_across_ranges(rows: DataFrame, running: Mapping[str, Running], ranges: KeyRanges) -> DataFrame:

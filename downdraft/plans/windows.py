@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from downdraft.plans.ranges import OWNED
-from downdraft.plans.steps import Rolling, RollingMean, RunningMax, RunningSum, Shifted, Stage, Step
+from downdraft.plans.steps import RollingDeviation, RollingMean, RunningMax, RunningSum, Shifted, Stage
 
-POSITION = "_position"
+# A row's number within its range, from 1, counting the rows borrowed from the range before.
+ROW = "_row"
+NAN = "double('NaN')"
 
 # Weights in a decaying sum are kept above this, just clear of where doubles underflow.
-LOG_SMALLEST_WEIGHT = math.log(1e-290)
+SMALLEST_WEIGHT = 1e-290
 
 
 @dataclass(frozen=True)
@@ -28,27 +30,20 @@ class Over:
         partition, order = (", ".join(f"`{name}`" for name in names) for names in (self.partition, self.order))
         return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
-    def so_far(self, skip: int = 0) -> str:
-        return self.clause(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {f'{skip} PRECEDING' if skip else 'CURRENT ROW'}")
+    def last(self, rows: int) -> str:
+        return self.clause(f"ROWS {rows - 1} PRECEDING")
+
+    def so_far(self) -> str:
+        return self.clause("ROWS UNBOUNDED PRECEDING")
+
+    def before(self) -> str:
+        return self.clause("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
     def restarting_with(self, column: str) -> Over:
         """Windows that restart when a leading order column changes. They need no other sort."""
         end = self.order.index(column) + 1
         return Over((*self.partition, *self.order[:end]), self.order[end:])
 
-    def sql(self, step: Step) -> str:
-        """A step that is a single window function. Running totals cover the range's own rows only."""
-        match step:
-            case Shifted(term, offset):
-                return f"{'lead' if offset > 0 else 'lag'}({term}, {abs(offset)}) {self.clause()}"
-            case RunningMax(term):
-                return f"max(IF({OWNED}, {term}, NULL)) {self.so_far()}"
-            case RunningSum(term, 0):
-                return f"coalesce({term}, 0)"
-            case RunningSum(term, 1):
-                return f"coalesce(sum(IF({OWNED}, {term}, NULL)) {self.so_far()}, 0)"
-        raise ValueError(f"cannot evaluate {step}")
-
 
 def with_sql(df: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
     """Add the last layer's columns. Each layer's SQL may use the layers before it, which are then dropped."""
@@ -58,90 +53,81 @@ def with_sql(df: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
     return df.drop(*helpers) if helpers else df
 
 
-def add_stage(rows: DataFrame, stage: Stage, over: Over, blocks: DecayBlocks) -> DataFrame:
-    decaying = {name: step for name, step in stage.items() if decays(step)}
-    rolling = {name: step for name, step in stage.items() if isinstance(step, Rolling)}
-    plain = {name: over.sql(step) for name, step in stage.items() if name not in decaying and name not in rolling}
-    return _add_rolling(blocks.add_sums(with_sql(rows, plain), decaying, over), rolling, over)
-
+def add_stage(rows: DataFrame, stage: Stage, over: Over) -> DataFrame:
+    """Add a column per step. Running totals cover the range's own rows only."""
+    deviations = {name: step for name, step in stage.items() if isinstance(step, RollingDeviation)}
+    others = {name: step for name, step in stage.items() if name not in deviations}
+    # The deviations' long formulas come first. With windows after them, Spark does not copy them into
+    # later filters, whose generated code would then be too long for the JVM to compile.
+    return _add_windows(_add_deviations(rows, deviations, over), others, over)
 
-def decays(step: Step) -> bool:
-    return isinstance(step, RunningSum) and 0 < step.decay < 1
 
+def _add_windows(rows: DataFrame, steps: Stage, over: Over) -> DataFrame:
+    block_sizes = _block_sizes(steps)
+    blocks = {_block(size): f"{ROW} div {size}" for size in sorted(block_sizes.values(), reverse=True)}
+    over = Over(over.partition, (*blocks, *over.order))
 
-class DecayBlocks:
-    """Evaluates y[t] = d * y[t-1] + x[t] with ordinary window sums.
-
-    With the weights w[t] = d ** -t, y[t] is the running sum of w * x, divided by w[t]. Such weights
-    soon leave the range of a double, so they restart in blocks and reach 1 on each block's last
-    row. Earlier blocks then contribute their closing sums, as far back as their weight is
-    representable. A block spans at least a quarter of that memory, and the block sizes of different
-    decays nest, so that one sort by ``columns`` serves them all.
+    block_sums, results = {}, {}
+    for name, step in steps.items():
+        own_term = f"IF({OWNED}, {step.term}, NULL)"
+        match step:
+            case Shifted(term, offset):
+                results[name] = f"{'lead' if offset > 0 else 'lag'}({term}, {abs(offset)}) {over.clause()}"
+            case RollingMean(term, n):
+                results[name] = f"IF({ROW} >= {n}, nanvl(sum({_or_nan(term)}) {over.last(n)}, NULL) / {n}, NULL)"
+            case RunningMax():
+                results[name] = f"max({own_term}) {over.so_far()}"
+            case RunningSum(term, 0):
+                results[name] = f"coalesce({term}, 0)"
+            case RunningSum(_, 1):
+                results[name] = f"sum(coalesce({own_term}, 0)) {over.so_far()}"
+            case RunningSum(_, decay):
+                size, block_sum = block_sizes[decay], f"_block_sum{name}"
+                weight = f"pow({decay!r}D, {size - 1} - {ROW} % {size})"
+                in_block = over.restarting_with(_block(size))
+                block_sums[block_sum] = f"sum(coalesce({own_term}, 0) * {weight}) {in_block.so_far()}"
+                previous_block = f"last(IF({ROW} % {size} = {size - 1}, {block_sum}, NULL), true) {over.before()}"
+                results[name] = f"({block_sum} + {decay**size!r}D * coalesce({previous_block}, 0)) / {weight}"
+    return with_sql(rows, blocks, block_sums, results)
+
+
+def _add_deviations(rows: DataFrame, steps: Mapping[str, RollingDeviation], over: Over) -> DataFrame:
+    """Compute each deviation from the distances between the window's earlier values and the current one.
+
+    Unlike ``stddev_samp`` over a sliding frame, this stays precise for values far from zero, and
+    windows of different lengths share their lookups.
     """
-
-    def __init__(self, steps: Iterable[Step]):
-        self._memory = {s.decay: math.ceil(LOG_SMALLEST_WEIGHT / math.log(s.decay)) for s in steps if decays(s)}
-        shortest = min(self._memory.values(), default=1)
-        self._size = {decay: shortest * 4 ** int(math.log(rows / shortest, 4)) for decay, rows in self._memory.items()}
-        sizes = sorted(self._size.values(), reverse=True)
-        self.columns = {f"_block_of_{size}": f"{POSITION} div {size}" for size in sizes}
-
-    def add_sums(self, rows: DataFrame, sums: Mapping[str, RunningSum], over: Over) -> DataFrame:
-        weights, block_sums, totals = {}, {}, {}
-        for name, step in sums.items():
-            size, weight, block_sum = self._size[step.decay], f"_weight{name}", f"_block_sum{name}"
-            weights[weight] = f"pow({step.decay!r}D, {size - 1} - {POSITION} % {size})"
-            in_block = over.restarting_with(f"_block_of_{size}")
-            block_sums[block_sum] = in_block.sql(RunningSum(f"({step.term}) * {weight}"))
-            block_decay = step.decay**size
-            closing = f"last(IF({POSITION} % {size} = {size - 1}, {block_sum}, NULL), true)"
-            earlier = " + ".join(
-                f"{block_decay**back!r}D * coalesce({closing} {over.so_far(skip=1 + back * size)}, 0)"
-                for back in range(math.ceil(self._memory[step.decay] / size))
-            )
-            totals[name] = f"{block_sum} / {weight} + {block_decay!r}D / {weight} * ({earlier})"
-        return with_sql(rows, weights, block_sums, totals)
-
-
-def _add_rolling(rows: DataFrame, steps: Mapping[str, Rolling], over: Over) -> DataFrame:
-    """Put rolling statistics together from the sums of short tiles of rows.
-
-    Spark aggregates a sliding frame anew for every row, so a window of n rows costs n updates per
-    row. Summing each tile once and fetching whole tiles with ``lag`` takes about 2 * sqrt(n) cheaper
-    lookups, and unlike differences of running sums it loses no precision.
+    term_columns = {step.term: f"_term{name}" for name, step in steps.items()}
+    lags, results = {}, {}
+    for name, step in steps.items():
+        x, n = term_columns[step.term], step.rows
+        earlier = {f"{x}_back_{k}": f"lag({x}, {k}, {NAN}) {over.clause()}" for k in range(1, n)}
+        lags |= earlier
+        total = " + ".join(f"({value} - {x})" for value in earlier)
+        squares = " + ".join(f"pow({value} - {x}, 2)" for value in earlier)
+        results[name] = f"nanvl(sqrt(({squares} - pow({total}, 2) / {n}) / {n - 1}), NULL)" if n > 1 else "double(NULL)"
+    return with_sql(rows, {x: _or_nan(term) for term, x in term_columns.items()}, lags, results)
+
+
+def _or_nan(term: str) -> str:
+    """A NaN spoils a sum just as a missing value should, which spares counting or testing the values."""
+    return f"coalesce(double({term}), {NAN})"
+
+
+def _block_sizes(stage: Stage) -> dict[float, int]:
+    """Per decay d, the rows after which the weights of y[t] = d * y[t-1] + x[t] restart.
+
+    With the weights w[t] = d ** -t, y[t] is an ordinary running sum of w * x, divided by w[t]. Such
+    weights soon leave the range of a double, so they restart in blocks, reaching 1 on each block's
+    last row, and the block before adds its closing sum. A block spans at least a quarter of the way
+    down to ``SMALLEST_WEIGHT``, so older blocks weigh under 1e-72 and are lost in rounding. The
+    sizes for different decays nest, so that one sort serves them all.
     """
-    terms, near, tiles, far, results = {}, {}, {}, {}, {}
-
-    def back(layer: dict[str, str], column: str, offset: int) -> str:
-        if offset:
-            layer[f"{column}_back_{offset}"] = over.sql(Shifted(column, -offset))
-        return f"{column}_back_{offset}" if offset else column
-
-    for number, term in enumerate(dict.fromkeys(step.term for step in steps.values())):
-        own = {name: step for name, step in steps.items() if step.term == term}
-        x, tile = f"_term_{number}", _cheapest_tile({step.rows for step in own.values()})
-        terms[x] = f"double({term})"
-        members = [back(near, x, offset) for offset in range(tile)]
-        for name, step in own.items():
-            n = step.rows
-            starts = range(0, n - tile + 1, tile)
-            singles = [back(near if at < tile else far, x, at) for at in range(len(starts) * tile, n)]
-            if isinstance(step, RollingMean):
-                tiles[f"{x}_sum"] = " + ".join(members)
-                results[name] = f"({' + '.join([*(back(far, f'{x}_sum', at) for at in starts), *singles])}) / {n}"
-                continue
-            # Deviations are measured from a tile's last value, then moved to the current row's.
-            tiles[f"{x}_off"] = " + ".join(f"({member} - {x})" for member in members)
-            tiles[f"{x}_squares"] = " + ".join(f"({member} - {x}) * ({member} - {x})" for member in members)
-            offs = [f"({single} - {x})" for single in singles]
-            squares = [f"{off} * {off}" for off in offs]
-            for at in starts:
-                shift, off = f"({back(far, x, at)} - {x})", back(far, f"{x}_off", at)
-                offs.append(f"{off} + {tile} * {shift}")
-                squares.append(f"{back(far, f'{x}_squares', at)} + {shift} * (2 * {off} + {tile} * {shift})")
-            results[name] = f"sqrt(try_divide({' + '.join(squares)} - pow({' + '.join(offs)}, 2) / {n}, {n - 1}))"
-    return with_sql(rows, terms, near, tiles, far, results)
-
-
-def _cheapest_tile(windows: set[int]) -> int:
-    return min(range(1, max(windows) + 1), key=lambda tile: tile + sum(sum(divmod(n, tile)) for n in windows))
+    decays = [step.decay for step in stage.values() if isinstance(step, RunningSum) and 0 < step.decay < 1]
+    longest = {decay: math.ceil(math.log(SMALLEST_WEIGHT, decay)) for decay in decays}
+    unit = min(longest.values(), default=1)
+    return {decay: unit * 4 ** int(math.log(rows / unit, 4)) for decay, rows in longest.items()}
+
+
+def _block(size: int) -> str:
+    return f"_block_of_{size}"
