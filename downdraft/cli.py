@@ -23,6 +23,7 @@ from downdraft.operators.indicators import add_indicators
 from downdraft.session import build_session
 from downdraft.sources.stored_table import StoredTable
 from downdraft.sources.tables import SCHEMAS
+from downdraft.sources.versions import unused_folders
 from downdraft.streaming.base import read_arrivals
 from downdraft.streaming.classifier_monitor import ClassifierMonitor
 from downdraft.streaming.clean_bars import CleanBars
@@ -45,7 +46,10 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate CSV price files and show the first clean bars."""
-    return ingest.load_prices(spark, args.input, _extra_numbers(args)).preview
+    prices = ingest.load_prices(spark, args.input, _extra_numbers(args))
+    if args.output:
+        prices.publish(args.output)
+    return prices.preview
 
 
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,6 +102,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.kind](spark, args.output, **options).run(read_arrivals(spark, args.input, schema), args.interval)
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders under a path that newer versions have superseded. They are safe to remove."""
+    for folder in unused_folders(spark, args.path):
+        print(folder)
+
+
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="downdraft", description="Find and size short-term price falls.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
@@ -110,8 +120,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
             job.add_argument(path)
         return job
 
-    for job in add(load, "input"), add(features, "input", "output"):
-        _add_extra_numbers(job)
+    job = add(load, "input")
+    job.add_argument("--output", help="where to store the audit of every file, the missing values and the clean bars")
+    _add_extra_numbers(job)
+    _add_extra_numbers(add(features, "input", "output"))
+
     for job in add(classify, "input", "output"), add(run, "input", "output"):
         _add_bar_format(job)
         _add_settings(job)
@@ -131,6 +144,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     job.add_argument("--interval", help='such as "1 minute"; without it the job stops once it has caught up')
     job.add_argument("--saved-models", help="the Parquet table of models for --kind alerts")
 
+    add(unused, "path")
+
     args = parser.parse_args(arguments)
     if args.command is stream and args.kind == "alerts" and not args.saved_models:
         parser.error("--kind alerts needs --saved-models")

@@ -18,3 +18,7 @@ def utc_month_start(ts: Column | str) -> Column:
 
 def utc_year(ts: Column | str) -> Column:
     return F.year(utc_date(ts))
+
+
+def utc_year_start(year: int) -> Column:
+    return F.expr(f"make_timestamp({year}, 1, 1, 0, 0, 0, 'UTC')")

@@ -14,9 +14,10 @@ from downdraft.operators.file_audit import ACCEPTED, audit_files
 from downdraft.operators.indicators import MODEL_INDICATORS, add_indicators, bar_number
 from downdraft.plans.joins import Lookup
 from downdraft.plans.ranges import Ordering
-from downdraft.plans.staging import stage
+from downdraft.plans.staging import scratch_scope, stage
 from downdraft.sources.feature_files import read_feature_files, write_feature_files
 from downdraft.sources.price_files import PriceFiles, read_price_lines
+from downdraft.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +58,11 @@ class PriceLoad:
         numbered = add_indicators(drop_incomplete(self.rows), [bar_number()], BY_VALUES)
         return stage(numbered.select(F.col("bar_no").alias("bar_id"), *self.bars.columns))
 
+    def publish(self, path: str) -> None:
+        """Store the tables ``audit``, ``missing_values`` and ``bars`` under ``path``."""
+        for name, table in {"audit": self.audit, "missing_values": self.missing_values, "bars": self.bars}.items():
+            StoredTable(table.sparkSession, f"{path}/{name}").replace(table)
+
     def log_problems(self) -> None:
         refused = self.refused_files.orderBy("file_name").take(LOGGED_REFUSALS + 1)
         for file in refused[:LOGGED_REFUSALS]:
@@ -86,12 +92,17 @@ def load_prices(spark: SparkSession, input_path: str, extra_numbers: Mapping[str
     return load
 
 
+@scratch_scope()
 def build_feature_files(
     spark: SparkSession, input_path: str, output_path: str, extra_numbers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Clean the price files, add ``bar_no`` and the indicators, publish them as CSV and read that back."""
-    bars = drop_incomplete(load_prices(spark, input_path, extra_numbers).rows)
-    features = add_indicators(bars, [*MODEL_INDICATORS, bar_number()], BY_VALUES)
+    """Clean the price files, add ``bar_no`` and the indicators, publish them as CSV and read that back.
+
+    The audit of the files is stored beside them, under ``audit``.
+    """
+    load = load_prices(spark, input_path, extra_numbers)
+    StoredTable(spark, f"{output_path}/audit").replace(load.audit)
+    features = add_indicators(drop_incomplete(load.rows), [*MODEL_INDICATORS, bar_number()], BY_VALUES)
     others = features.drop("symbol", "bar_no", "line_id").columns
     folder = write_feature_files(features.select("symbol", "bar_no", *others), output_path)
     logger.info("wrote the feature files to %s", folder)

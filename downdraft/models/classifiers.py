@@ -68,7 +68,8 @@ def compare_classifiers(
     for name, model in models.items():
         rows = model.transform(rows, f"_{name}_output")
     predictions = {
-        name: {"prediction": _exceeds(f"_{name}_output", cutoffs[model.name].evaluation)} for name, model in models.items()
+        name: {"prediction": _exceeds(f"_{name}_output", cutoffs[model.name].evaluation)}
+        for name, model in models.items()
     }
     report = _test_report(rows.select(TARGET, row_per("model", predictions)), "model", dataset)
     return mark_best_classifier(settle(report.select(F.lit(horizon).alias("horizon"), "*")))

@@ -10,7 +10,7 @@ import numpy as np
 
 NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
-PREDICTION_ROWS = 512
+PREDICTION_ROWS = 128
 
 
 class Layer(NamedTuple):
@@ -20,6 +20,14 @@ class Layer(NamedTuple):
     bias: np.ndarray
     norm: np.ndarray
 
+    def folded(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and bias of a plain layer that includes the stored normalisation."""
+        if not len(self.norm):
+            return self.weights, self.bias
+        mean, variance, gain, shift = self.norm
+        stretch = gain / np.sqrt(variance + NORM_EPSILON)
+        return self.weights * stretch, (self.bias - mean) * stretch + shift
+
 
 class Network:
     """Dense layers with optional batch normalisation, ReLU between them, and one output.
@@ -56,8 +64,15 @@ class Network:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each row, by the stored normalisation statistics, in slices that fit the cache."""
-        slices = np.split(x, range(PREDICTION_ROWS, len(x), PREDICTION_ROWS))
-        return np.concatenate([self._forward(rows, learning=False)[0] for rows in slices])
+        *hidden, (last_weights, last_bias) = (layer.folded() for layer in self.layers)
+        outputs = []
+        for rows in np.split(x, range(PREDICTION_ROWS, len(x), PREDICTION_ROWS)):
+            for weights, bias in hidden:
+                rows = rows @ weights
+                rows += bias
+                _rectify(rows)
+            outputs.append(rows @ last_weights[:, 0] + last_bias)
+        return np.concatenate(outputs)
 
     def backpropagate(
         self, x: np.ndarray, loss_slope: Callable[[np.ndarray], np.ndarray], gradient: Network, learning: bool = True
@@ -87,7 +102,7 @@ class Network:
     def _forward(self, x: np.ndarray, learning: bool) -> tuple[np.ndarray, list[tuple]]:
         trace = []
         for weights, bias, norm in self.layers:
-            inputs = np.maximum(x, np.zeros_like(x), out=x) if trace else x
+            inputs = _rectify(x) if trace else x
             x = inputs @ weights
             x += bias
             standard = stretch = None
@@ -105,3 +120,8 @@ class Network:
                 x += norm[3]
             trace.append((inputs, standard, stretch))
         return x[:, 0], trace
+
+
+def _rectify(x: np.ndarray) -> np.ndarray:
+    """Set negative values to 0 in place. NumPy compares with an array much faster than with a scalar."""
+    return np.maximum(x, np.zeros(x.shape, x.dtype), out=x)

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from downdraft.conventions import EVEN_CUTOFFS
+from downdraft.models.dense import chosen_output
 from downdraft.models.logistic import fit_logistic_models
 from downdraft.operators.classification_reports import classification_metrics
 from downdraft.operators.datasets import Dataset
@@ -34,18 +36,20 @@ def walk_forward(spark: SparkSession, datasets: Mapping[tuple[int, int], Dataset
     usable = {fold: dataset for fold, dataset in datasets.items() if dataset.has_both_labels}
     if not usable:
         return small_table(spark, [], YEARLY_RESULTS)
-    outcomes = []
-    for (horizon, year), (model, _) in fit_logistic_models(usable).items():
-        dataset = usable[horizon, year]
-        fold = F.expr(f"struct({horizon} AS horizon, {year} AS test_year, {dataset.n_train}L AS n_train)")
-        outcome = F.struct(fold.alias("fold"), dataset.target.alias("label"), model.output().alias("probability"))
-        outcomes.append(F.when(dataset.split.test, outcome))
-    scored = dataset.table.select(F.inline(F.array(*outcomes))).where("label IS NOT NULL")
-    prediction = (F.col("probability") > EVEN_CUTOFFS.evaluation).cast("int")
-    report = classification_metrics(
-        scored.select("fold.*", "label", "probability", prediction.alias("prediction")),
-        ["horizon", "test_year", "n_train"],
-        F.avg("probability").alias("mean_probability"),
+    models = [fit.model for fit in fit_logistic_models(usable).values()]
+    folds = small_table(
+        spark,
+        [(position, *fold, dataset.n_train) for position, (fold, dataset) in enumerate(usable.items())],
+        "_fold int, horizon int, test_year int, n_train bigint",
     )
+    shared_table = next(iter(usable.values())).table
+    test_labels = F.array(*(F.when(dataset.split.test, dataset.target) for dataset in usable.values()))
+    scored = (
+        shared_table.select("*", F.posexplode(test_labels).alias("_fold", "label"))
+        .where("label IS NOT NULL")
+        .withColumn("probability", chosen_output(models, F.col("_fold")))
+        .withColumn("prediction", (F.col("probability") > EVEN_CUTOFFS.evaluation).cast("int"))
+    )
+    report = classification_metrics(scored, ["_fold"], F.avg("probability").alias("mean_probability"))
     totals = {"n_test": F.expr("tp + fp + fn + tn"), "n_positive": F.expr("tp + fn")}
-    return report.withColumns(totals).select(small_table(spark, [], YEARLY_RESULTS).columns)
+    return report.join(folds, "_fold").withColumns(totals).select(StructType.fromDDL(YEARLY_RESULTS).names)

@@ -1,7 +1,7 @@
 """Reports on classifiers' outputs.
 
 Each takes rows with a ``label`` of 0 or 1 and a ``prediction`` of 0 or 1 or a ``probability``, and
-the columns to report ``by``. All are plain aggregations, combined before they are shuffled.
+the columns to report ``by``. Rows are aggregated before they are shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downdraft.functions.numbers import imbalance_weight, ratio_or_zero
+from downdraft.plans.ranges import Ordering
+from downdraft.plans.series import add_series_columns
+from downdraft.plans.staging import stage
+from downdraft.plans.steps import RunningSum
 
 CLASSIFICATION_METRICS = ("accuracy", "precision", "recall", "f1")
 MAX_ROW_LOSS = 100.0
@@ -52,9 +56,7 @@ def cutoff_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     nearest = F.expr("int(rint(least(greatest(probability, 0), 1) * 100))")
     highest_passed = F.when(F.col("probability") > nearest / 100, nearest).otherwise(nearest - 1)
-    histogram = scored.groupBy(*by, highest_passed.alias("passed")).agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
-    )
+    histogram = scored.groupBy(*by, highest_passed.alias("passed")).agg(*_label_counts())
     return (
         histogram.withColumn("cutoff_pct", F.expr("explode(sequence(1, 99))"))
         .groupBy(*by, "cutoff_pct")
@@ -67,6 +69,32 @@ def cutoff_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact chance that a drop has a higher probability than another row, ties counting half.
+
+    ``auc`` is null unless both labels occur. Unlike precision, it does not depend on a cut-off.
+    """
+    levels = scored.groupBy(*by, "probability").agg(*_label_counts()).withColumn("_group", F.to_json(F.struct(*by)))
+    ordering = Ordering("_group", ("probability",))
+    ranked = add_series_columns(stage(levels), {"negatives_so_far": RunningSum("negatives")}, ordering=ordering)
+    return ranked.groupBy(*by).agg(
+        F.expr("sum(positives) AS n_positive"),
+        F.expr("sum(negatives) AS n_negative"),
+        F.try_divide(
+            F.expr("sum(positives * (negatives_so_far - negatives / 2))"),
+            F.expr("double(sum(positives)) * sum(negatives)"),
+        ).alias("auc"),
+    )
+
+
+def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per equally wide ``bin`` of probabilities, from 1: their mean beside the share of drops that followed."""
+    bin_number = F.least(F.floor(F.col("probability") * bins) + 1, F.lit(bins)).cast("int")
+    return scored.groupBy(*by, bin_number.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("probability").alias("mean_probability"), F.avg("label").alias("drop_rate")
+    )
+
+
 def flag_reliability(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The precision and recall of the flags, and their ``lift`` over how often drops happen anyway."""
     n, n_positive = F.expr("tp + fp + fn + tn"), F.expr("tp + fn")
@@ -82,6 +110,10 @@ def flag_reliability(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _label_counts() -> list[Column]:
+    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
+
+
 def _rates() -> dict[str, Column]:
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return {

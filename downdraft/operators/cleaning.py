@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from downdraft.conventions import BAR_KEY
 from downdraft.functions.missing import all_present, is_missing
 from downdraft.plans.ranges import GroupSizes, Ordering
 from downdraft.plans.series import BY_SYMBOL, add_series_columns
@@ -12,6 +13,15 @@ from downdraft.plans.steps import RunningMax, Shifted
 
 BY_ARRIVAL = Ordering("symbol", ("bar_id",))
 
+# What can be wrong with a complete bar. A jump of the size given is most likely an unadjusted split.
+PROBLEMS = {
+    "price_not_positive": "least(open, high, low, close) <= 0",
+    "high_below_low": "high < low",
+    "no_volume": "volume <= 0",
+    "repeated_time": "ts = previous_ts",
+    "price_jump": "least(close, previous_close) > 0 AND try_divide(close, previous_close) NOT BETWEEN 0.6D AND 1.7D",
+}
+
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Keep the rows with no null or NaN in any column. Nothing is repaired or de-duplicated."""
@@ -58,3 +68,12 @@ def series_coverage(bars: DataFrame, warmup_rows: int) -> DataFrame:
         .select("symbol", "n_rows", "n_complete", "first_ts", "last_ts", "n_repeated", "n_late", "longest_gap_seconds")
         .withColumn("n_past_warmup", F.greatest(F.col("n_complete") - warmup_rows, F.lit(0)))
     )
+
+
+def suspect_bars(bars: DataFrame) -> DataFrame:
+    """One row per complete bar and ``problem``. Cleaning keeps these bars, yet they distort indicators and labels."""
+    previous = {"previous_close": Shifted("close", -1), "previous_ts": Shifted("ts", -1)}
+    problems = F.array(*(F.when(F.expr(condition), name) for name, condition in PROBLEMS.items()))
+    checked = add_series_columns(drop_incomplete(bars), previous)
+    listed = checked.select(*BAR_KEY, F.explode(problems).alias("problem"), "close", "previous_close")
+    return listed.where("problem IS NOT NULL")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from downdraft.conventions import BAR_KEY, DROP_PCT, HORIZONS, require_choice, require_columns
-from downdraft.functions.calendar import utc_year
+from downdraft.functions.calendar import utc_year, utc_year_start
 from downdraft.functions.drops import fall_pct
+from downdraft.functions.numbers import imbalance_weight
 from downdraft.operators.labels import LATER_PREFIX, drop_label, later, with_later_bars
 from downdraft.operators.reshape import row_per
 from downdraft.operators.scaling import Scaler, Spread, column_statistics
@@ -138,17 +139,34 @@ def classification_datasets(
     features: DataFrame, horizons: Sequence[int] = HORIZONS, options: DatasetOptions = DatasetOptions()
 ) -> dict[int, Dataset]:
     """Per horizon, the dataset whose target is the drop label. Labels are found before any bar is dropped."""
-    table = _staged_table(features, horizons, with_times=options.split_by == "time")
+    table = stage(_scorable_with_later_bars(features, horizons, options.split_by))
     targets = {horizon: drop_label(horizon, options.drop_pct) for horizon in horizons}
     splits = _splits(table, targets, options)
     return _describe(table, classification_features(table), targets, splits, options.scale_on or "all")
 
 
+def class_balance(
+    features: DataFrame, horizons: Sequence[int] = HORIZONS, options: DatasetOptions = DatasetOptions()
+) -> DataFrame:
+    """Per horizon, the labels of ``classification_datasets``' training rows, and the weight that offsets them."""
+    bars = _scorable_with_later_bars(features, horizons, options.split_by)
+    table = stage(bars.drop(*classification_features(bars)))
+    labels = {horizon: drop_label(horizon, options.drop_pct) for horizon in horizons}
+    counts = {
+        horizon: {
+            "n_negative": F.count_if(split.train & (labels[horizon] == 0)),
+            "n_positive": F.count_if(split.train & (labels[horizon] == 1)),
+        }
+        for horizon, split in _splits(table, labels, options).items()
+    }
+    return table.select(row_per("horizon", counts)).withColumn("weight", imbalance_weight("n_negative", "n_positive"))
+
+
 def regression_datasets(
     features: DataFrame, horizons: Sequence[int] = (1,), options: DatasetOptions = DatasetOptions()
 ) -> dict[int, Dataset]:
     """Per horizon, the dataset whose target is the percent fall to the close that many bars later."""
-    table = _staged_table(features, horizons, with_times=options.split_by == "time")
+    table = stage(_scorable_with_later_bars(features, horizons, options.split_by))
     targets = {horizon: fall_pct(later("close", horizon)) for horizon in horizons}
     splits = _splits(table, targets, options)
     if options.drops_only:
@@ -160,20 +178,22 @@ def yearly_datasets(
     features: DataFrame, horizons: Sequence[int] = HORIZONS, drop_pct: float = DROP_PCT
 ) -> dict[tuple[int, int], Dataset]:
     """Per horizon and UTC year: test on that year's labels, train on those known before it began."""
-    table = _staged_table(features, horizons, with_times=True)
+    table = stage(_scorable_with_later_bars(features, horizons, split_by="time"))
     labelled = table.groupBy(utc_year("ts")).agg(*(F.count(later("ts", horizon)) for horizon in horizons))
     targets, splits = {}, {}
     for year, *counts in sorted(labelled.collect())[1:]:
+        start = utc_year_start(year)
+        in_year = (F.col("ts") >= start) & (F.col("ts") < utc_year_start(year + 1))
         for horizon, count in zip(horizons, counts, strict=True):
             if count:
                 targets[horizon, year] = drop_label(horizon, drop_pct)
-                splits[horizon, year] = Split(utc_year(later("ts", horizon)) < year, utc_year("ts") == year)
+                splits[horizon, year] = Split(later("ts", horizon) < start, in_year)
     return _describe(table, classification_features(table), targets, splits, "train") if targets else {}
 
 
-def _staged_table(features: DataFrame, horizons: Sequence[int], with_times: bool) -> DataFrame:
+def _scorable_with_later_bars(features: DataFrame, horizons: Sequence[int], split_by: str) -> DataFrame:
     require_columns(features, [*BAR_KEY, "close"])
-    return stage(scorable(with_later_bars(features, horizons, ["close", "ts"] if with_times else ["close"])))
+    return scorable(with_later_bars(features, horizons, ["close", "ts"] if split_by == "time" else ["close"]))
 
 
 def _splits(table: DataFrame, targets: Mapping[int, Column], options: DatasetOptions) -> dict[int, Split]:

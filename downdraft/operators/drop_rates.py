@@ -40,7 +40,8 @@ def drop_rate_by_threshold(
     bars: DataFrame, horizons: Sequence[int] = HORIZONS, thresholds: Sequence[int] = range(1, 11)
 ) -> DataFrame:
     """Per horizon and UTC year, how common the drop label would be at each threshold in percent."""
-    outcomes = per_horizon(with_later_bars(bars, horizons), horizons, lambda horizon: {"outcome": later("close", horizon)})
+    ahead = with_later_bars(bars, horizons)
+    outcomes = per_horizon(ahead, horizons, lambda horizon: {"outcome": later("close", horizon)})
     drops = (F.count_if(has_dropped(F.col("outcome"), pct)) for pct in thresholds)
     counts = (
         outcomes.where("outcome IS NOT NULL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from downdraft.functions.numbers import rounded
 from downdraft.operators.reshape import double_array
 from downdraft.operators.scaling import Scaler, column_statistics, mean_products
-from downdraft.plans.order_statistics import keys_at_ranks
 from downdraft.plans.ranges import Ordering
+from downdraft.plans.series import add_series_columns
 from downdraft.plans.staging import small_table, stage
+from downdraft.plans.steps import RunningSum
 
 DECILES = 10
 
@@ -38,33 +39,53 @@ def feature_percentiles(df: DataFrame, features: Sequence[str], percents: Sequen
 def decile_lift(labelled: DataFrame, features: Sequence[str], decimals: int = 6) -> DataFrame:
     """Per feature and exact decile of its rounded values: the rate of ``label`` 1 and its lift over all rows.
 
-    Equal values share a decile. Only the nine edges of each feature are looked up, so no feature is
-    sorted as a whole.
+    Equal values share a decile. No feature or label may be missing.
     """
-    listed = stage(labelled.select("label", *features)).select("label", F.posexplode(double_array(features)))
-    values = listed.select("label", F.col("pos").alias("number"), rounded(F.col("col"), decimals).alias("value"))
-    edges = keys_at_ranks(
-        values, Ordering("number", ("value",)), lambda n: [-(-n * tenth // DECILES) for tenth in range(1, DECILES)]
+    rows = stage(labelled.select("label", *features))
+    n_rows, overall_rate = rows.agg(F.count("*"), F.avg("label")).first()
+    cells = stage(_decile_cells(rows, features, decimals))
+    ranked = add_series_columns(cells, {"last_rank": RunningSum("n")}, ordering=Ordering("feature", ("min_value",)))
+    return (
+        ranked.groupBy("feature", F.expr(f"int(1 + {DECILES} * (last_rank - n) div {n_rows}L) AS decile"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("n_drops").alias("n_drops"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
+        .withColumn("drop_rate", F.expr("n_drops / n"))
+        .withColumn("lift", F.try_divide("drop_rate", F.lit(overall_rate)))
     )
-    per_feature = small_table(
-        labelled.sparkSession,
-        [(number, features[number], [value for (value,) in keys]) for number, keys in edges.items()],
-        "number int, feature string, edges array<double>",
+
+
+def _decile_cells(rows: DataFrame, features: Sequence[str], decimals: int) -> DataFrame:
+    """Count each feature's rows in stretches of values, none of which spans two deciles.
+
+    A quantile sketch, whose error is bounded, brackets each of the nine edges. Values are counted
+    one by one only inside the brackets, so just a sliver of the table is shuffled and sorted.
+    """
+    error = 1 / PERCENTILE_ACCURACY
+    shares = [tenth / DECILES + margin for tenth in range(1, DECILES) for margin in (-2 * error, 2 * error)]
+    marks = rows.approxQuantile(list(features), shares, error)
+    brackets = small_table(
+        rows.sparkSession, zip(count(), features, marks), "number int, feature string, marks array<double>"
     )
-    decile = F.expr(" + ".join(["1", *(f"int(value > edges[{at}])" for at in range(DECILES - 1))]))
-    whole_feature = Window.partitionBy("feature")
-    overall_rate = F.sum("n_drops").over(whole_feature) / F.sum("n").over(whole_feature)
+    # The sketch saw the values before rounding, so each bracket is widened by one rounding step.
+    entered = " + ".join(f"int(value >= marks[{at}] - 1e-{decimals})" for at in range(0, len(shares), 2))
+    passed = " + ".join(f"int(value > marks[{at}] + 1e-{decimals})" for at in range(1, len(shares), 2))
     return (
-        values.join(F.broadcast(per_feature), "number")
-        .groupBy("feature", decile.alias("decile"))
+        rows.select("label", F.posexplode(double_array(features)).alias("number", "value"))
+        .withColumn("value", rounded(F.col("value"), decimals))
+        .join(F.broadcast(brackets), "number")
+        .withColumns({"entered": F.expr(entered), "passed": F.expr(passed)})
+        .groupBy("feature", "passed", F.expr("IF(entered > passed, value, NULL) AS bracketed_value"))
         .agg(
             F.count("*").alias("n"),
             F.sum("label").alias("n_drops"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .withColumn("drop_rate", F.expr("n_drops / n"))
-        .withColumn("lift", F.try_divide("drop_rate", overall_rate))
+        .drop("passed", "bracketed_value")
     )
 
 

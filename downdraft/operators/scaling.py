@@ -82,9 +82,9 @@ class Scaler:
         return cls(tuple(features), tuple(each.mean for each in spreads), tuple(each.sd or 1.0 for each in spreads))
 
     def scaled_sql(self) -> list[str]:
-        """Each feature's z-score as a SQL expression."""
+        """Each feature's z-score as a SQL expression. Multiplying needs less generated code than dividing."""
         return [
-            f"((`{name}` - {sql_double(mean)}) / {sql_double(scale)})"
+            f"((`{name}` - {sql_double(mean)}) * {sql_double(1 / scale)})"
             for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         ]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from downdraft.conventions import HORIZONS
 from downdraft.operators.labels import later, per_horizon, with_later_bars
-from downdraft.plans.order_statistics import keys_at_ranks
+from downdraft.plans.order_statistics import keys_at_rank
 from downdraft.plans.ranges import GroupSizes, Ordering, SortKey
 from downdraft.plans.series import BY_SYMBOL, add_series_columns
 from downdraft.plans.staging import stage
@@ -49,18 +49,10 @@ def position_splits(
     This separates companies, not periods: at most one symbol lies on both sides.
     """
     _require_fraction(train_fraction)
-    last_train_keys = keys_at_ranks(
-        _row_per_subset(bars, subsets),
-        Ordering("_subset", BY_SYMBOL.columns),
-        lambda n: [math.floor(n * train_fraction)],
-    )
+    last_train_keys = keys_at_rank(bars, BY_SYMBOL.columns, subsets, lambda n: math.floor(n * train_fraction))
     key = SortKey(bars, BY_SYMBOL.columns)
-    splits = {}
-    for name in subsets:
-        [last] = last_train_keys.get(name, [None])
-        train = key.at_most(last) if last else F.lit(False)
-        splits[name] = Split(train, ~train)
-    return splits
+    trains = {name: key.at_most(last) if last else F.lit(False) for name, last in last_train_keys.items()}
+    return {name: Split(train, ~train) for name, train in trains.items()}
 
 
 def position_split(bars: DataFrame, train_fraction: float = TRAIN_FRACTION) -> Split:
@@ -73,11 +65,9 @@ def cut_times(
 ) -> dict[Hashable, Column]:
     """Per subset of the bars, the time of the first row after the training share, as a constant."""
     _require_fraction(train_fraction)
-    first_test_keys = keys_at_ranks(
-        _row_per_subset(bars, subsets), Ordering("_subset", ("ts",)), lambda n: [math.floor(n * train_fraction) + 1]
-    )
-    micros = {name: key[0] for name, [key] in first_test_keys.items()}
-    return {name: F.timestamp_micros(F.lit(micros.get(name)).cast("bigint")) for name in subsets}
+    first_test_keys = keys_at_rank(bars, ["ts"], subsets, lambda n: math.floor(n * train_fraction) + 1)
+    micros = {name: F.lit(key[0] if key else None).cast("bigint") for name, key in first_test_keys.items()}
+    return {name: F.timestamp_micros(constant) for name, constant in micros.items()}
 
 
 def holdout_split(bars: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -102,11 +92,6 @@ def time_split(
     return rows.where("label_ts IS NOT NULL").withColumn("split", split.name)
 
 
-def _row_per_subset(bars: DataFrame, subsets: Mapping[Hashable, Column]) -> DataFrame:
-    memberships = F.array(*(F.when(condition, F.lit(name)) for name, condition in subsets.items()))
-    return bars.withColumn("_subset", F.explode(memberships)).where("_subset IS NOT NULL")
-
-
 def _require_fraction(train_fraction: float) -> None:
     if not 0 < train_fraction < 1:
         raise ValueError(f"train_fraction must lie between 0 and 1, got {train_fraction}")

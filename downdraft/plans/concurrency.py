@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,8 @@ MAX_THREADS = 16
 
 
 def run_together(spark: SparkSession, work: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Call each function in a thread that inherits the caller's job group; results keep their keys."""
+    """Call each function in a thread that inherits the caller's job group and scratch scope; keys stay."""
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(call)) for key, call in work.items()}
+        futures = {key: pool.submit(copy_context().run, in_job_group(call)) for key, call in work.items()}
         return {key: future.result() for key, future in futures.items()}

@@ -1,94 +1,79 @@
-"""Find the exact k-th smallest key of a few large groups without sorting them.
+"""Find the exact key of a table's k-th row without sorting or numbering the table.
 
-As in Floyd and Rivest's selection (1975), a sample brackets each wanted rank. One pass then keeps
-the keys inside the brackets and merely counts the rows between them, so only a sliver of the table
-is shuffled and sorted. The sample affects the cost alone: should a bracket miss, all keys are kept.
+Rows are counted by their leading key column, which tells in which of its values the k-th row lies.
+Only that value's rows are then searched by the other columns. Where there are too many values to
+list, they are first counted by key range, and the search goes on in the one range that matters.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from downdraft.plans.ranges import GroupSizes, Ordering, SortKey, range_rows
-from downdraft.plans.series import add_series_columns
-from downdraft.plans.staging import small_table, stage
-from downdraft.plans.steps import RunningSum
+from downdraft.plans.ranges import SortKey
 
-MAX_GROUPS = 1_000
-MAX_SAMPLED_KEYS = 1_000_000
-# How far a bracket reaches to either side, in standard deviations of the sample's estimate.
-MARGIN = 4
+MAX_LISTED_KEYS = 65_536
+MIN_COUNTED_RANGES = 32
 
+# Per subset's column of zeros and ones, the wanted rank as a function of the subset's size.
+_Ranks = Mapping[str, Callable[[int], int]]
 
-def keys_at_ranks(
-    df: DataFrame, ordering: Ordering, ranks_of: Callable[[int], Sequence[int]]
-) -> dict[Hashable, list[tuple | None]]:
-    """Per group, the order keys at the ranks ``ranks_of(group size)``, counted from 1 with repeats.
 
-    Keys come in the form that ``SortKey`` compares; a rank outside its group gives None. The groups
-    are things like horizons or features, of which there are at most ``MAX_GROUPS``.
+def keys_at_rank(
+    df: DataFrame, order: Sequence[str], subsets: Mapping[Hashable, Column], rank_of: Callable[[int], int]
+) -> dict[Hashable, tuple | None]:
+    """Per subset of the rows, the ``order`` key at the rank ``rank_of(subset size)``, counted from 1 with repeats.
+
+    Keys come in the form that ``SortKey`` compares; a rank outside its subset gives None. Subsets
+    share each pass for as long as their answers lie close together.
     """
-    counts = dict(df.groupBy(ordering.group).count().take(MAX_GROUPS + 1))
-    if len(counts) > MAX_GROUPS:
-        raise ValueError(f"{ordering.group} has more than {MAX_GROUPS} values")
-    if not counts:
-        return {}
-    ranks = {group: list(ranks_of(count)) for group, count in counts.items()}
-    wanted = small_table(
-        df.sparkSession,
-        [(group, count, ranks[group]) for group, count in counts.items()],
-        StructType([df.schema[ordering.group], *StructType.fromDDL("_count bigint, _ranks array<bigint>")]),
-    )
-    keyed = df.select(ordering.group, SortKey(df, ordering.order).column.alias("_key"))
-    sizes = GroupSizes(sum(counts.values()), max(counts.values()))
-
-    found = None
-    if sizes.longest > range_rows(df.sparkSession, sizes.total):
-        zoned, share = _bracket(keyed, wanted, ordering.group, sizes.longest, max(map(len, ranks.values())))
-        found = _pick(zoned, wanted, ordering, GroupSizes(*(math.ceil(size * share) for size in sizes)))
-    if found is None or any(None in key for key in found.values()):
-        found = _pick(keyed.withColumn("_zone", F.lit(0)), wanted, ordering, sizes)
-    return {group: [found.get((group, rank)) for rank in ranks[group]] for group in counts}
-
-
-def _bracket(keyed: DataFrame, wanted: DataFrame, group: str, longest: int, n_ranks: int) -> tuple[DataFrame, float]:
-    """Number the ``_zone`` between bracket edges and blank the keys outside; also give the share kept."""
-    # At this size, sorting the sample costs about as much as sorting what lies in the brackets.
-    sample_size = min((longest * n_ranks * MARGIN) ** (2 / 3), longest, MAX_SAMPLED_KEYS)
-    samples = keyed.sample(sample_size / longest, seed=0).groupBy(group)
-
-    def edges(side: str) -> str:
-        at = f"size(_sample) * (rank / _count) {side} ({MARGIN} * sqrt(size(_sample)) / 2 + 1)"
-        return f"transform(_ranks, rank -> get(_sample, int({at})))"
-
-    brackets = wanted.join(samples.agg(F.expr("sort_array(collect_list(_key)) AS _sample")), group, "left").selectExpr(
-        group, f"{edges('-')} AS _lows", f"{edges('+')} AS _highs"
-    )
-    entered = " + ".join(f"IF(_key < get(_lows, {at}), 0, 1)" for at in range(n_ranks))
-    passed = " + ".join(f"IF(_key > get(_highs, {at}), 1, 0)" for at in range(n_ranks))
-    zoned = (
-        keyed.join(F.broadcast(brackets), group)
-        .selectExpr(group, "_key", f"{entered} AS _entered", f"{passed} AS _passed")
-        .selectExpr(group, "IF(_entered > _passed, _key, NULL) AS _key", "_entered + _passed AS _zone")
-    )
-    return zoned, min(1.0, n_ranks * MARGIN / math.sqrt(sample_size))
-
-
-def _pick(zoned: DataFrame, wanted: DataFrame, ordering: Ordering, sizes: GroupSizes) -> Mapping[tuple, tuple]:
-    """The key at each (group, rank), from a running count over the distinct keys of about these ``sizes``."""
-    order = Ordering(ordering.group, ("_zone", *ordering.order))
-    distinct = zoned.select(ordering.group, "_zone", "_key.*").groupBy(*order.columns).agg(F.count("*").alias("_ties"))
-    if sizes.longest > range_rows(zoned.sparkSession, sizes.total):
-        distinct = stage(distinct)
-    counted = add_series_columns(distinct, {"_last_rank": RunningSum("_ties")}, ordering=order, sizes=sizes)
-    hits = (
-        counted.join(F.broadcast(wanted.select(ordering.group, F.explode("_ranks").alias("_rank"))), ordering.group)
-        .where("_rank > _last_rank - _ties AND _rank <= _last_rank")
-        .select(ordering.group, "_rank", *ordering.order)
-    )
-    return {(group, rank): tuple(key) for group, rank, *key in hits.collect()}
+    columns = {name: f"_subset_{number}" for number, name in enumerate(subsets)}
+    rows = df.select(*order, *(F.when(subsets[name], 1).otherwise(0).alias(each) for name, each in columns.items()))
+    levels = [level for level in (order[:1], order[1:]) if level]
+    found = _search(rows, levels, dict.fromkeys(columns.values(), rank_of))
+    return {name: found.get(column) for name, column in columns.items()}
+
+
+def _search(rows: DataFrame, levels: Sequence[Sequence[str]], ranks: _Ranks, n_rows: int = 0) -> dict[str, tuple]:
+    """Descend into the buckets that hold a wanted rank. ``n_rows`` is the table's size, if known."""
+    if not levels:
+        return dict.fromkeys(ranks, ())
+    key = SortKey(rows, levels[0])
+    buckets = _histogram(rows, key, list(ranks), n_rows)
+
+    inner_ranks = defaultdict(dict)
+    for subset, rank_of in ranks.items():
+        passed = np.append(0, np.cumsum(buckets[subset].to_numpy()))
+        rank = rank_of(int(passed[-1]))
+        if 1 <= rank <= passed[-1]:
+            at = int(np.searchsorted(passed, rank)) - 1
+            inner_ranks[at][subset] = lambda size, inner=rank - passed[at]: inner
+
+    found = {}
+    for at, wanted in inner_ranks.items():
+        [bucket] = buckets.slice(at, 1).to_pylist()
+        low, high = tuple(bucket["low"].values()), tuple(bucket["high"].values())
+        settled, remaining = (low, levels[1:]) if low == high else ((), levels)
+        inner = _search(rows.where(key.between(low, high)), remaining, wanted, max(map(bucket.get, wanted)))
+        found |= {subset: settled + rest for subset, rest in inner.items()}
+    return found
+
+
+def _histogram(rows: DataFrame, key: SortKey, subsets: Sequence[str], n_rows: int) -> pa.Table:
+    """At most ``MAX_LISTED_KEYS`` buckets in key order: their ``low`` and ``high`` key and each subset's rows."""
+    sums = [F.sum(subset).alias(subset) for subset in subsets]
+    counts = rows.groupBy(*key.names).agg(*sums).withColumn("low", key.column)
+    buckets = None
+    if n_rows <= MAX_LISTED_KEYS:
+        buckets = counts.selectExpr("low", "low AS high", *subsets).limit(MAX_LISTED_KEYS + 1).toArrow()
+    if buckets is None or len(buckets) > MAX_LISTED_KEYS:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = counts.repartitionByRange(min(max(partitions, MIN_COUNTED_RANGES), MAX_LISTED_KEYS), *key.names)
+        edges = F.min("low").alias("low"), F.max("low").alias("high")
+        buckets = ranges.groupBy(F.spark_partition_id()).agg(*edges, *sums).toArrow()
+    return buckets.sort_by("low")

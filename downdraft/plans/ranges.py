@@ -73,7 +73,9 @@ class SortKey:
         types = {name: df.schema[name].dataType for name in columns}
         times = {name for name, kind in types.items() if isinstance(kind, TimestampType | DateType)}
         parts = [f"unix_micros(timestamp(`{name}`)) AS `{name}`" if name in times else f"`{name}`" for name in columns]
+        self.names = list(columns)
         self.column = F.expr(f"struct({', '.join(parts)})")
+        self._leads_with_time = columns[0] in times
         self._type = StructType([StructField(name, LongType() if name in times else types[name]) for name in columns])
 
     def literals(self, keys: Sequence[Sequence]) -> Column:
@@ -84,6 +86,13 @@ class SortKey:
     def at_most(self, key: Sequence) -> Column:
         return self.column <= self.literals([key])[0]
 
+    def between(self, low: Sequence, high: Sequence) -> Column:
+        """Both ends count. A key of one plain column is tested in a form that reaches the scan."""
+        if len(self.names) == 1 and not self._leads_with_time:
+            return F.col(self.names[0]).between(low[0], high[0])
+        ends = self.literals([low, high])
+        return self.column.between(ends[0], ends[1])
+
     def count_passed(self, df: DataFrame, marks: Sequence[Sequence], name: str) -> DataFrame:
         """Add how many of the sorted ``marks`` lie at or before each row, by binary search."""
         df = df.withColumns({"_key": self.column, name: F.lit(0)})

@@ -7,20 +7,23 @@ lets later passes read only the columns they need.
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from downdraft.sources.filesystem import Folder
+from downdraft.sources.filesystem import TemporaryFolder
 from downdraft.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_REPORT_ROWS = 100_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -35,8 +38,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"downdraft-{uuid.uuid4().hex}")
+    """Make a new folder in shared storage that lasts until the ``scratch_scope`` or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within, for work whose results are all published by its end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stage(df: DataFrame) -> DataFrame:

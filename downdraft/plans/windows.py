@@ -67,7 +67,7 @@ def _add_windows(rows: DataFrame, steps: Stage, over: Over) -> DataFrame:
     blocks = {_block(size): f"{ROW} div {size}" for size in sorted(block_sizes.values(), reverse=True)}
     over = Over(over.partition, (*blocks, *over.order))
 
-    block_sums, results = {}, {}
+    weights, block_sums, results = {}, {}, {}
     for name, step in steps.items():
         own_term = f"IF({OWNED}, {step.term}, NULL)"
         match step:
@@ -82,13 +82,13 @@ def _add_windows(rows: DataFrame, steps: Stage, over: Over) -> DataFrame:
             case RunningSum(_, 1):
                 results[name] = f"sum(coalesce({own_term}, 0)) {over.so_far()}"
             case RunningSum(_, decay):
-                size, block_sum = block_sizes[decay], f"_block_sum{name}"
-                weight = f"pow({decay!r}D, {size - 1} - {ROW} % {size})"
+                size, weight, block_sum = block_sizes[decay], f"_weight{name}", f"_block_sum{name}"
+                weights[weight] = f"pow({decay!r}D, {size - 1} - {ROW} % {size})"
                 in_block = over.restarting_with(_block(size))
                 block_sums[block_sum] = f"sum(coalesce({own_term}, 0) * {weight}) {in_block.so_far()}"
                 previous_block = f"last(IF({ROW} % {size} = {size - 1}, {block_sum}, NULL), true) {over.before()}"
                 results[name] = f"({block_sum} + {decay**size!r}D * coalesce({previous_block}, 0)) / {weight}"
-    return with_sql(rows, blocks, block_sums, results)
+    return with_sql(rows, blocks | weights, block_sums, results)
 
 
 def _add_deviations(rows: DataFrame, steps: Mapping[str, RollingDeviation], over: Over) -> DataFrame:

@@ -29,7 +29,8 @@ DROP_WITHIN_HORIZON_SQL = statement(
     BARS_CTE,
     """
     ahead AS (
-        SELECT *, list(close) OVER (PARTITION BY symbol ORDER BY bar_no ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS closes
+        SELECT *,
+            list(close) OVER (PARTITION BY symbol ORDER BY bar_no ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS closes
         FROM bars),
     paths AS (
         SELECT *, if(len(closes) >= horizon AND close <> 0,

@@ -36,7 +36,8 @@ typed AS (
         if(regexp_full_match(volume, {_NUMBER}) AND try_cast(volume AS DECIMAL(38, 18)) % 1 = 0,
             try_cast(try_cast(volume AS DECIMAL(38, 18)) AS BIGINT), NULL) AS volume,
         if(regexp_full_match(date_text, {_INSTANT}), try_cast(date_text
-            || CASE length(date_text) WHEN 10 THEN ' 00:00:00Z' WHEN 19 THEN 'Z' ELSE '' END AS TIMESTAMPTZ), NULL) AS ts,
+            || CASE length(date_text) WHEN 10 THEN ' 00:00:00Z' WHEN 19 THEN 'Z' ELSE '' END AS TIMESTAMPTZ),
+            NULL) AS ts,
         CASE WHEN NOT has_date THEN 'no_date_column' WHEN date_text IS NULL THEN 'missing'
              WHEN ts IS NULL THEN 'unreadable' ELSE 'ok' END AS status
     FROM texts),

@@ -25,7 +25,8 @@ classifier_metrics AS (
     FROM judged GROUP BY horizon, model),
 best_classifiers AS (
     FROM classifier_metrics QUALIFY 1 = row_number() OVER (
-        PARTITION BY horizon ORDER BY "precision" DESC, list_position(['logistic', 'svm', 'forest', 'network'], model)))"""
+        PARTITION BY horizon
+        ORDER BY "precision" DESC, list_position(['logistic', 'svm', 'forest', 'network'], model)))"""
 
 REGRESSOR_LOG_CTE = """
 estimates AS (
@@ -134,6 +135,38 @@ CUTOFF_SWEEP_SQL = statement(
 )
 
 
+def classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each logged classifier ranks drops above other bars, whatever its cut-off."""
+    return classification_reports.area_under_roc(_classifications(spark, data_dir), BY_MODEL)
+
+
+CLASSIFIER_AUC_SQL = statement(
+    CLASSIFIER_LOG_CTE,
+    """
+    ranked AS (
+        SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS mid_rank
+        FROM judged WINDOW w AS (PARTITION BY horizon, model ORDER BY probability))""",
+    """
+    SELECT horizon, model, count(*) FILTER (fell) AS n_positive, count(*) - n_positive AS n_negative,
+        (avg(mid_rank) FILTER (fell) - (n_positive + 1) / 2) / nullif(n_negative, 0) AS auc
+    FROM ranked GROUP BY horizon, model""",
+)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged classifier's probabilities can be taken at face value, tenth by tenth."""
+    return classification_reports.calibration(_classifications(spark, data_dir), BY_MODEL)
+
+
+PROBABILITY_CALIBRATION_SQL = statement(
+    CLASSIFIER_LOG_CTE,
+    """
+    SELECT horizon, model, least(floor(probability * 10) + 1, 10)::INT AS bin, count(*) AS n,
+        avg(probability) AS mean_probability, avg(fell::INT) AS drop_rate
+    FROM judged GROUP BY ALL""",
+)
+
+
 def precision_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliable each classifier's published flags are per company, against how often it falls anyway."""
     flags = score_logs.judged_classifications(_classifier_log(spark, data_dir), predicted=score_logs.is_flagged())

@@ -62,7 +62,9 @@ def stream_drop_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 KNOWN_LABELS_SQL = statement(
     BARS_CTE,
     OUTCOMES_CTE,
-    "SELECT bar_id, symbol, ts, horizon, label_ts, label FROM bars JOIN outcomes USING (bar_id) WHERE label IS NOT NULL",
+    """
+    SELECT bar_id, symbol, ts, horizon, label_ts, label
+    FROM bars JOIN outcomes USING (bar_id) WHERE label IS NOT NULL""",
 )
 
 

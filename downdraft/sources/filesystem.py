@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        entries = self._fs.listStatus(self._hadoop_path(self.path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def size_of(self, name: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._child(name)).getLength()
@@ -41,10 +45,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new subfolder, to be removed when the application ends, and return its path."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name} exists already")
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside another. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/downdraft-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        if self._fs.exists(self._made):
+            raise FileExistsError(f"{self.path} exists already")
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from downdraft.functions import text_fields
 from downdraft.plans.joins import Lookup
+from downdraft.plans.staging import stage
 from downdraft.sources.tables import SCHEMAS
 
 # The header names of a price file and the columns they become.
@@ -40,11 +41,13 @@ def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(SCHEMAS["price_lines"]).parquet(str(path))
     # The pieces of a large file are read in any order, so ids outside its first piece start high.
     later_piece = F.when(F.col("_metadata.file_block_start") > 0, 2**62).otherwise(0)
-    return spark.read.text(str(path)).select(
+    lines = spark.read.text(str(path)).select(
         (F.monotonically_increasing_id() + later_piece).alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
     )
+    # The ids depend on how files are dealt to tasks, which changes when executors come and go.
+    return stage(lines)
 
 
 @dataclass(frozen=True)

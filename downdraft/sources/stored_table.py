@@ -40,7 +40,7 @@ class StoredTable:
         return self._resolve(self._versions.require_latest(), restrict)
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
-        note = {"schema": rows.schema.jsonValue(), "base": self._write(rows), "changes": []}
+        note = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows)]}
         self._versions.publish({**note, "keys": self._keys, "facts": facts})
 
     def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None, **facts: Any) -> None:
@@ -56,27 +56,32 @@ class StoredTable:
             gone = withdrawn.select(*self._keys, F.lit(True).alias("_withdrawn"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         folder = self._write(changes.withColumn("_version", F.lit(self._versions.count() + 1)))
-        note = {**note, "changes": [*note["changes"], folder], "facts": facts}
-        self._versions.publish(self._compact(note) if len(note["changes"]) > MAX_CHANGE_SETS else note)
+        note = {**note, "folders": [*note["folders"], folder], "facts": facts}
+        self._versions.publish({**note, "folders": self._compacted(note)})
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._versions.new_folder()
         write_parquet(rows, self._versions.path_of(folder))
         return folder
 
-    def _compact(self, note: dict[str, Any]) -> dict[str, Any]:
+    def _compacted(self, note: dict[str, Any]) -> list[str]:
+        """The note's folders, or fewer that hold the same rows once too many change sets have gathered."""
+        base, *change_sets = note["folders"]
+        if len(change_sets) <= MAX_CHANGE_SETS:
+            return note["folders"]
         size_of = self._versions.root.size_of
-        if sum(map(size_of, note["changes"])) > size_of(note["base"]):
-            return {**note, "base": self._write(self._resolve(note, lambda rows: rows)), "changes": []}
-        return {**note, "changes": [self._write(_newest(self._changes(note), note["keys"]))]}
+        if sum(map(size_of, change_sets)) > size_of(base):
+            return [self._write(self._resolve(note, lambda rows: rows))]
+        return [base, self._write(_newest(self._changes(note), note["keys"]))]
 
     def _changes(self, note: dict[str, Any]) -> DataFrame:
         schema = _schema(note).add("_withdrawn", "boolean").add("_version", "integer")
-        return self._spark.read.schema(schema).parquet(*map(self._versions.path_of, note["changes"]))
+        return self._spark.read.schema(schema).parquet(*map(self._versions.path_of, note["folders"][1:]))
 
     def _resolve(self, note: dict[str, Any], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        base = restrict(self._spark.read.schema(_schema(note)).parquet(self._versions.path_of(note["base"])))
-        if not note["changes"]:
+        base_folder, *change_sets = note["folders"]
+        base = restrict(self._spark.read.schema(_schema(note)).parquet(self._versions.path_of(base_folder)))
+        if not change_sets:
             return base
         changes = restrict(self._changes(note))
         current = _newest(changes, note["keys"]).where("NOT _withdrawn").drop("_withdrawn", "_version")

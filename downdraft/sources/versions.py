@@ -1,16 +1,18 @@
 """Outputs that are replaced by publishing a new version instead of overwriting the old one.
 
-A job writes its files to a fresh subfolder and then adds a small numbered note under ``_versions``
-that points to them. Readers follow the newest note. So a job that stops midway leaves the previous
-output in force, and no job ever deletes anything at a path it was given. Each output has one
-writer at a time.
+A job writes its files to a fresh subfolder and then adds a small numbered note under ``_versions``,
+whose ``folders`` point to them. Readers follow the newest note. So a job that stops midway leaves
+the previous output in force, and no job ever deletes anything at a path it was given. Each output
+has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,5 +56,17 @@ class Versions:
         return self._notes.has(_note_name(number))
 
 
+def unused_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The superseded or abandoned version folders anywhere under ``path``. Writes under way are not listed."""
+    versions = Versions(spark, path)
+    newest, in_use = versions.count(), (versions.latest() or {}).get("folders", [])
+    for name in versions.root.subfolders():
+        version = re.fullmatch(r"v(\d{6,})-[0-9a-f]{8}", name)
+        if not version:
+            yield from unused_folders(spark, versions.path_of(name))
+        elif int(version[1]) <= newest and name not in in_use:
+            yield versions.path_of(name)
+
+
 def _note_name(number: int) -> str:
     return f"{number:06d}.json"

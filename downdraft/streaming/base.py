@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from downdraft.plans.staging import scratch_scope
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land anywhere under ``path``, as a stream with a declared schema."""
@@ -64,4 +66,8 @@ class BatchwiseJob(StreamJob):
         """Merge one batch of prepared rows into the job's tables."""
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"batches": self.prepare(arrivals).writeStream.outputMode("update").foreachBatch(self.apply_batch)}
+        def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.apply_batch(batch, batch_id)
+
+        return {"batches": self.prepare(arrivals).writeStream.outputMode("update").foreachBatch(apply_and_clean_up)}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from downdraft.operators import indicators
 from downdraft.operators.cleaning import drop_incomplete
+from downdraft.operators.revisions import RECENCY, last_bars
+from downdraft.plans.series import BY_SYMBOL
 from downdraft.plans.staging import stage
 from downdraft.sources.stored_table import StoredTable
 from downdraft.streaming.base import BatchwiseJob
@@ -55,20 +57,15 @@ class LatestIndicators(BatchwiseJob):
                 .groupBy("symbol")
                 .agg(F.sum("n_bars").alias("n_bars"), F.max("_peak_close").alias("_peak_close"))
             )
-        self.board.merge(_board_rows(stage(_most_recent(bars).join(totals, "symbol"))), batch_id=batch_id)
+        recent = stage(last_bars(bars, RECENT_BARS, BY_SYMBOL).join(totals, "symbol"))
+        self.board.merge(_board_rows(recent), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         shown = indicators.output_columns(BOARD_INDICATORS)
         return self.board.read().select("symbol", "n_bars", "bar_id", "ts", "close", *shown)
 
 
-def _most_recent(bars: DataFrame) -> DataFrame:
-    """Spark applies this limit before the shuffle too, so a busy symbol sends only a few rows per task."""
-    recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"), F.desc("bar_id")))
-    return bars.withColumn("_recency", recency).where(F.col("_recency") <= RECENT_BARS)
-
-
 def _board_rows(recent: DataFrame) -> DataFrame:
     kept = F.collect_list(F.struct(*_BAR)).over(Window.partitionBy("symbol"))
     rows = indicators.add_indicators(recent, BOARD_INDICATORS).withColumn("recent", kept)
-    return rows.where("_recency = 1").drop("_recency")
+    return rows.where(F.col(RECENCY) == 1).drop(RECENCY)

@@ -50,7 +50,8 @@ def random_walk(symbol: str, length: int, seed: int) -> pd.DataFrame:
     returns[1:] -= 0.09 * (heavy & (random.random(length) < 0.85))[:-1]
     volumes = (random.uniform(800, 1200, length) * np.where(heavy, 5, 1)).astype(int)
     walk = series(symbol, np.round(100 * np.cumprod(1 + returns - returns.mean()), 2), volumes)
-    return walk.assign(**{name: walk[name] + random.normal(0, 0.5, length).round(2) for name in ("open", "high", "low")})
+    noisy = {name: walk[name] + random.normal(0, 0.5, length).round(2) for name in ("open", "high", "low")}
+    return walk.assign(**noisy)
 
 
 def market() -> pd.DataFrame:
@@ -81,7 +82,8 @@ def saved_model(
     for inputs, units in pairwise([len(features), *hidden, 1]):
         has_norm = normalised and len(layers) < len(hidden)
         layer = {"weights": random.normal(size=(units, inputs)).tolist(), "bias": random.normal(size=units).tolist()}
-        layers.append(layer | {key: random.uniform(0.5, 2, units).tolist() if has_norm else None for key in NORM_FIELDS})
+        norm = {key: random.uniform(0.5, 2, units).tolist() if has_norm else None for key in NORM_FIELDS}
+        layers.append(layer | norm)
     described = {"model_id": model_id, "stage": stage, "horizon": horizon, "model": name, "features": features}
     return {**described, "means": list(means), "scales": list(scales), "layers": layers}
 

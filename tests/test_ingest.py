@@ -14,11 +14,12 @@ from downdraft.functions import text_fields
 from downdraft.jobs.ingest import build_feature_files, load_prices
 from downdraft.plans.staging import small_table
 from downdraft.sources.feature_files import read_feature_files, write_feature_files
+from downdraft.sources.price_files import PriceFiles, read_price_lines
 from tests import brute_force
 from tests.comparing import assert_same_rows, to_pandas
 
 DELIVERY = {
-    "a.csv": """﻿Date,Company,Open,High,Low,Close,Volume
+    "a.csv": """\ufeffDate,Company,Open,High,Low,Close,Volume
 2020-01-03 00:00:00-05:00,B,50,51,49,50,100
 2020-07-01 00:00:00-04:00,A,102,103,101,102,200.0
 
@@ -75,8 +76,8 @@ def test_instants(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
     expected = {"1970-01-02": 86400, "1970-01-01 01:00:00": 3600, "1970-01-01T00:00:01Z": 1}
     expected |= {"1970-01-01 00:00:00-05:00": 18000, "1970-01-01 18:00:00+18:00": 0}
-    expected |= dict.fromkeys(["2021-02-29", "2021-3-4", " 2021-03-04", "2021-03-04Z", "2021-03-04 05:00", "0000-01-01"])
-    expected |= dict.fromkeys(["2021-03-04 24:00:00", "2021-03-04 23:59:60", "2021-03-04 00:00:00+18:01"])
+    expected |= dict.fromkeys(["2021-02-29", "2021-3-4", " 2021-03-04", "2021-03-04Z", "2021-03-04 05:00"])
+    expected |= dict.fromkeys(["0000-01-01", "2021-03-04 24:00:00", "2021-03-04 23:59:60", "2021-03-04 00:00:00+18:01"])
     assert read_texts(spark, lambda text: F.unix_seconds(text_fields.to_utc_instant(text)), expected) == expected
 
 
@@ -93,7 +94,8 @@ def test_a_dirty_delivery(spark, tmp_path, caplog):
     }
     assert "bad_date.csv: bad_date" in caplog.text and "no_date.csv: no_date_column" in caplog.text
     assert dict(load.missing_values.collect()) == {"close": 1, "volume": 1}
-    assert [(bar.row_no, bar.symbol, f"{bar.ts:%m-%d %H}", bar.volume) for bar in to_pandas(load.preview).itertuples()] == [
+    preview = to_pandas(load.preview).itertuples()
+    assert [(bar.row_no, bar.symbol, f"{bar.ts:%m-%d %H}", bar.volume) for bar in preview] == [
         (1, "A", "01-02 05", 300),
         (2, "A", "01-02 05", 300),
         (3, "A", "07-01 04", 200),
@@ -101,12 +103,21 @@ def test_a_dirty_delivery(spark, tmp_path, caplog):
     ]
 
 
+def test_headers_are_recognised_after_the_cluster_changes_size(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    files = PriceFiles.from_lines(read_price_lines(spark, write_files(tmp_path / "in", DELIVERY)))
+    before = to_pandas(files.rows())
+    configure("spark.sql.files.minPartitionNum", 50)
+    assert_same_rows(files.rows(), before)
+
+
 def test_feature_files_from_files_that_many_tasks_share(spark, panel, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 20_000)
     rows = panel.drop(columns="bar_id").assign(dividends=0.5)
     lines = rows.rename(columns={"ts": "date", "symbol": "company"}).rename(columns=str.title)
     files = {"one.csv": lines[::2].to_csv(index=False), "two.csv": lines.iloc[1::2, ::-1].to_csv(index=False)}
-    actual = build_feature_files(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out", {"Dividends": "dividends"})
+    delivery = write_files(tmp_path / "in", files)
+    actual = build_feature_files(spark, delivery, f"{tmp_path}/out", {"Dividends": "dividends"})
 
     expected = brute_force.feature_table(rows, ["symbol", "ts", "close", *BAR_VALUES])
     expected.insert(1, "bar_no", expected.groupby("symbol").cumcount() + 1)

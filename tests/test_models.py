@@ -6,6 +6,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from downdraft.models.linear import fit_linear
 from downdraft.models.logistic import fit_logistic
 from downdraft.models.store import ModelStore
 from downdraft.models.suites import fit_classifier_suite, fit_regressor_suite
-from downdraft.models.svm import fit_svm
+from downdraft.models.svm import fit_svm, fourier_features
 from downdraft.operators.datasets import Dataset, DatasetOptions, regression_datasets, yearly_datasets
 from downdraft.operators.scaling import Scaler, Spread
 from downdraft.operators.splits import Split
@@ -88,15 +90,29 @@ def test_training_on_real_drops_only(features, panel, drop_pct):
 
 
 def test_the_kernel_machine_separates_concentric_rings(spark):
-    rings = spark.range(1200).selectExpr(
-        "id AS bar_id", "'A' AS symbol", "timestamp(id) AS ts", "(1 + id % 2) * cos(id) AS x", "(1 + id % 2) * sin(id) AS y"
-    )
+    key = "id AS bar_id", "'A' AS symbol", "timestamp(id) AS ts"
+    rings = spark.range(1200).selectExpr(*key, "(1 + id % 2) * cos(id) AS x", "(1 + id % 2) * sin(id) AS y")
     train, scaler = F.col("bar_id") < 600, Scaler.fit(rings, ["x", "y"])
     dataset = Dataset(rings, F.col("bar_id") % 2, Split(train, ~train), scaler, Spread(600, 0.5, 0.5))
     scored = to_pandas(classifiers.predict(fit_svm(dataset, SMALL), dataset.test, "score"))
     assert (scored.prediction == scored.target).all()
 
 
+def test_the_kernel_machine_reaches_the_hinge_objective_of_mllib(spark, classifier_suite, drop_datasets):
+    model = classifier_suite["svm"]
+    rows = to_pandas(model.scaler.transform(drop_datasets[1].train))
+    x = fourier_features(rows[list(model.scaler.features)].to_numpy(), model.frequencies)
+    vectors = spark.createDataFrame(zip(map(Vectors.dense, x), map(float, rows.target)), ["features", "label"])
+    machine = LinearSVC(regParam=1 / len(rows), standardization=False).fit(vectors.coalesce(1))
+
+    def objective(coefficients: np.ndarray, intercept: float) -> float:
+        margins = (2 * rows.target - 1) * (x @ coefficients + intercept)
+        return np.maximum(1 - margins, 0).sum() + coefficients @ coefficients / 2
+
+    expected = objective(machine.coefficients.toArray(), machine.intercept)
+    assert objective(model.coefficients, model.intercept) == pytest.approx(expected, rel=0.01)
+
+
 def test_every_classifier_ranks_held_out_drops_and_is_reported_truly(classifier_suite, drop_datasets):
     assert tuple(classifier_suite) == CLASSIFIERS
     report = to_pandas(classifiers.compare_classifiers(classifier_suite, drop_datasets[1], 1)).set_index("model")

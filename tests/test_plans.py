@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from downdraft.plans import blocks
+from downdraft.plans.concurrency import run_together
 from downdraft.plans.joins import BROADCAST_BYTES_SETTING, Lookup
-from downdraft.plans.staging import shared_folder, small_table, stage
+from downdraft.plans.staging import scratch_folder, scratch_scope, shared_folder, small_table, stage
 from tests.comparing import assert_same_rows
 
 
@@ -32,6 +36,28 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_even_after_a_failure(spark):
+    def new_folder() -> Path:
+        return Path(urlparse(scratch_folder(spark)).path)
+
+    before = new_folder()
+    with pytest.raises(KeyError), scratch_scope():
+        inside = [new_folder(), *run_together(spark, {"in a thread": new_folder}).values()]
+        assert all(folder.exists() for folder in inside)
+        raise KeyError
+    assert [folder.exists() for folder in (before, *inside, new_folder())] == [True, False, False, True]
+
+
+def test_lost_blocks_are_rebuilt_with_the_same_rows_in_the_same_order(spark, bars):
+    def fingerprint(number: int, matrix: np.ndarray) -> list[np.ndarray]:
+        return [(number + np.arange(len(matrix))) @ matrix]
+
+    with blocks.RowBlocks(bars, F.array("close", "open"), bars.count()) as cached:
+        first = cached.sum(fingerprint)
+        spark.catalog.clearCache()
+        np.testing.assert_array_equal(cached.sum(fingerprint), first)
+
+
 def test_blocks_sum_every_row_once_through_the_merge_tree_and_repeat_exactly(bars, monkeypatch):
     monkeypatch.setattr(blocks, "LARGEST_BLOCK_ROWS", 150)
     monkeypatch.setattr(blocks, "MAX_PARTITIONS", 11)

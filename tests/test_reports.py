@@ -80,7 +80,8 @@ def test_nan_and_null_probabilities_flag_nothing(spark):
 
 
 def test_quick_rounding_equals_decimal_rounding(spark):
-    values = spark.range(20_000).selectExpr("explode(array(randn(1) * pow(10, id % 24 - 8), id / -2e6, id / 128D)) AS x")
+    kinds = "randn(1) * pow(10, id % 24 - 8), id / -2e6, id / 128D"
+    values = spark.range(20_000).selectExpr(f"explode(array({kinds})) AS x")
     assert values.where(rounded(F.col("x"), 6) != F.round("x", 6)).count() == 0
 
 

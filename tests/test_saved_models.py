@@ -30,20 +30,23 @@ def scorable(panel):
 
 @pytest.fixture(scope="module")
 def loaded(spark):
-    return {stage: registry.load_saved_models(models_table(spark, MODELS), stage) for stage in (CLASSIFICATION, REGRESSION)}
+    table = models_table(spark, MODELS)
+    return {stage: registry.load_saved_models(table, stage) for stage in (CLASSIFICATION, REGRESSION)}
 
 
 def outputs(model: dict, rows: pd.DataFrame) -> pd.DataFrame:
     value = brute_force.last_layer_value(model, rows)
     output = 1 / (1 + np.exp(-value)) if model["stage"] == CLASSIFICATION else value
-    return pd.DataFrame({"model_id": model["model_id"], "horizon": model["horizon"], "bar_id": rows.bar_id, "output": output})
+    described = {"model_id": model["model_id"], "horizon": model["horizon"]}
+    return pd.DataFrame({**described, "bar_id": rows.bar_id, "output": output})
 
 
 def test_each_classifier_scores_each_scorable_bar_with_its_own_features(features, scorable, loaded):
     expected = pd.concat(outputs(model, scorable) for model in MODELS[:2])
     expected["prediction"] = (expected.output > expected.model_id.map({1: 0.5, 2: 0.6})).astype(int)
     scored = registry.score_bars(features, loaded[CLASSIFICATION])
-    assert_same_rows(scored.selectExpr("model_id", "horizon", "bar_id", "probability AS output", "prediction"), expected)
+    actual = scored.selectExpr("model_id", "horizon", "bar_id", "probability AS output", "prediction")
+    assert_same_rows(actual, expected)
 
 
 def test_regressors_size_the_candidates_of_their_horizon_once(features, raw_bars, scorable, loaded):
@@ -81,7 +84,8 @@ def test_refitting_takes_adam_steps_on_the_whole_loss(spark, features, panel, tm
 
     known = brute_force.outcome_table(panel, 3).dropna(subset="label")
     train = known[: len(known) // 2]
-    numbers = [(row, at) for layer in model["layers"] for row in (*layer["weights"], layer["bias"]) for at in range(len(row))]
+    lists = [row for layer in model["layers"] for row in (*layer["weights"], layer["bias"])]
+    numbers = [(row, at) for row in lists for at in range(len(row))]
 
     def loss(candidate: dict) -> float:
         z = brute_force.last_layer_value(candidate, train)

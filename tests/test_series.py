@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from downdraft.plans import order_statistics
 from downdraft.plans.ranges import MAX_RANGES, OWNED, RANGE, GroupSizes, KeyRanges, Ordering, range_rows
@@ -21,8 +22,8 @@ def skewed(length: int) -> pd.DataFrame:
     random = np.random.default_rng(0)
     group = random.choice(["hot", "warm", *map(str, range(40))], length, p=[0.6, 0.2, *[0.005] * 40])
     time = np.where((group == "hot") & (random.random(length) < 0.6), 500, random.integers(0, 1000, length))
-    rows = pd.DataFrame({"group": group, "time": time, "id": random.permutation(length), "x": random.normal(size=length)})
-    return rows.sort_values(list(ORDERING.columns), ignore_index=True)
+    rows = pd.DataFrame({"group": group, "time": time, "id": random.permutation(length)})
+    return rows.assign(x=random.normal(size=length)).sort_values(list(ORDERING.columns), ignore_index=True)
 
 
 def table(spark, rows: pd.DataFrame):
@@ -38,7 +39,8 @@ def decayed(values: pd.Series, decay: float) -> list[float]:
 
 def test_cut_series_give_the_results_of_whole_ones(spark, short_ranges):
     rows = skewed(3000)
-    first = {"back": Shifted("x", -3), "ahead": Shifted("x", 4), "peak": RunningMax("x"), "slow": RunningSum("x", 0.999)}
+    first = {"back": Shifted("x", -3), "ahead": Shifted("x", 4)}
+    first |= {"peak": RunningMax("x"), "slow": RunningSum("x", 0.999)}
     second = {"mean": RollingMean("x - back", 9), "total": RunningSum("back"), "nested": RunningSum("slow", 0.5)}
     actual = add_series_columns(table(spark, rows), first, second, ordering=ORDERING)
 
@@ -82,7 +84,8 @@ def test_sampled_cuts_spread_a_hot_key_and_share_enough_rows(spark):
     assert sorted(placed[placed[OWNED]].id) == list(range(60_000))
     assert placed.groupby(["group", RANGE]).size().max() < 2 * 2000
     assert len(placed) < 1.15 * 60_000
-    hot = [np.flatnonzero(part[OWNED]).tolist() + [len(part)] for _, part in placed.query("group == 'hot'").groupby(RANGE)]
+    hot_ranges = placed.query("group == 'hot'").groupby(RANGE)
+    hot = [np.flatnonzero(part[OWNED]).tolist() + [len(part)] for _, part in hot_ranges]
     assert all(first_owned >= 20 for first_owned, *_ in hot[1:])
     assert all(length - 1 - last_owned >= 5 for *_, last_owned, length in hot[:-1])
 
@@ -98,15 +101,24 @@ def test_reach_adds_up_over_stages():
     assert reach(stages) == (20, 2)
 
 
-@pytest.mark.parametrize(("order", "margin"), [(("time",), 4), (("time", "id"), 4), (("time", "id"), 0.01)])
-def test_keys_at_ranks_are_exact_with_ties_and_when_brackets_miss(spark, short_ranges, monkeypatch, order, margin):
-    monkeypatch.setattr(order_statistics, "MARGIN", margin)
-    rows = skewed(3000)
+RANKS = {
+    "none": lambda n: 0,
+    "first": lambda n: 1,
+    "third": lambda n: n // 3 + 1,
+    "half": lambda n: n // 2 + 1,
+    "last": lambda n: n,
+    "beyond": lambda n: n + 1,
+}
 
-    def ranks(n: int) -> list[int]:
-        return [0, 1, n // 3 + 1, n // 2 + 1, n, n + 1]
 
-    found = order_statistics.keys_at_ranks(table(spark, rows), Ordering("group", order), ranks)
-    for group, part in rows.groupby("group"):
-        keys = [None, *part[list(order)].itertuples(index=False, name=None), None]
-        assert found[group] == [keys[rank] for rank in ranks(len(part))]
+@pytest.mark.parametrize("rank", RANKS)
+@pytest.mark.parametrize(("order", "listed"), [(["time"], 200), (["time", "id"], 5000), (["group", "time", "id"], 200)])
+def test_keys_at_rank_are_exact_with_ties_and_with_too_many_keys_to_list(spark, monkeypatch, order, listed, rank):
+    monkeypatch.setattr(order_statistics, "MAX_LISTED_KEYS", listed)
+    rows = skewed(3000)
+    conditions = ["id >= 0", "x > 1", "group == 'absent'", "group == 'hot'", "group == 'warm'", "group == '7'"]
+    found = order_statistics.keys_at_rank(table(spark, rows), order, {c: F.expr(c) for c in conditions}, RANKS[rank])
+    for condition in conditions:
+        part = rows.query(condition).sort_values(order)
+        keys = [None, *part[order].itertuples(index=False, name=None), None]
+        assert found[condition] == keys[RANKS[rank](len(part))]

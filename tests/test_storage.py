@@ -10,7 +10,7 @@ from downdraft.plans.staging import small_table
 from downdraft.sources import stored_table
 from downdraft.sources.candidate_store import CandidateStore
 from downdraft.sources.stored_table import StoredTable
-from downdraft.sources.versions import Versions
+from downdraft.sources.versions import Versions, unused_folders
 
 
 def pairs(spark, values: dict):
@@ -58,3 +58,13 @@ def test_writing_a_horizon_replaces_only_that_horizon(spark, tmp_path):
     store.write(1, pairs(spark, {}))
     assert store.read(1).dtypes == [("horizon", "int"), ("key", "int"), ("value", "string")]
     assert list(map(tuple, store.read_all([1, 3]).collect())) == [(3, 2, "b")]
+
+
+def test_only_superseded_folders_are_listed_as_unused(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/nested/table", ["key"])
+    table.replace(pairs(spark, {1: "superseded"}))
+    table.replace(pairs(spark, {1: "base"}))
+    table.merge(pairs(spark, {2: "change"}))
+    for name in "v000004-0123abcd", "notes":
+        (tmp_path / "nested/table" / name).mkdir()
+    assert list(unused_folders(spark, str(tmp_path))) == [str(path) for path in tmp_path.glob("*/*/v000001-*")]

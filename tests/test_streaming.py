@@ -71,7 +71,8 @@ def test_late_bars_correct_and_withdraw_alerts(spark, raw_bars, panel, tmp_path)
     _, early, _, alerts = map(to_pandas, feed(job, raw_bars, tmp_path / "in", job.alerts))
 
     scorable = brute_force.outcome_table(panel, 1)
-    scored = scorable.assign(model_id=2, horizon=3, probability=1 / (1 + np.exp(-brute_force.last_layer_value(model, scorable))))
+    probability = 1 / (1 + np.exp(-brute_force.last_layer_value(model, scorable)))
+    scored = scorable.assign(model_id=2, horizon=3, probability=probability)
     assert_same_rows(alerts, scored.query("probability > 0.6")[["model_id", "horizon", *BAR_KEY, "probability"]])
     assert set(early.bar_id) - set(alerts.bar_id)
 
