@@ -76,9 +76,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Flag and size drops with the best models of a finished run, and publish them."""
-    rows, table = add_indicators(drop_incomplete(_bars(spark, args))), StoredTable(spark, args.output)
-    table.replace(forecast_with_best_models(rows, RunFolder(spark, args.run).models, args.horizons))
-    return table.read()
+    rows, models = add_indicators(drop_incomplete(_bars(spark, args))), RunFolder(spark, args.run).models
+    return StoredTable(spark, args.output).replace(forecast_with_best_models(rows, models, args.horizons))
 
 
 def store(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -70,7 +70,7 @@ class Network:
             for weights, bias in hidden:
                 rows = rows @ weights
                 rows += bias
-                _rectify(rows)
+                np.maximum(rows, 0, out=rows)
             outputs.append(rows @ last_weights[:, 0] + last_bias)
         return np.concatenate(outputs)
 
@@ -102,7 +102,7 @@ class Network:
     def _forward(self, x: np.ndarray, learning: bool) -> tuple[np.ndarray, list[tuple]]:
         trace = []
         for weights, bias, norm in self.layers:
-            inputs = _rectify(x) if trace else x
+            inputs = np.maximum(x, 0, out=x) if trace else x
             x = inputs @ weights
             x += bias
             standard = stretch = None
@@ -120,8 +120,3 @@ class Network:
                 x += norm[3]
             trace.append((inputs, standard, stretch))
         return x[:, 0], trace
-
-
-def _rectify(x: np.ndarray) -> np.ndarray:
-    """Set negative values to 0 in place. NumPy compares with an array much faster than with a scalar."""
-    return np.maximum(x, np.zeros(x.shape, x.dtype), out=x)

@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 from downdraft.conventions import BAR_KEY, DROP_PCT, HORIZONS, require_choice, require_columns
 from downdraft.functions.calendar import utc_year, utc_year_start
 from downdraft.functions.drops import fall_pct
+from downdraft.functions.missing import all_present
 from downdraft.functions.numbers import imbalance_weight
 from downdraft.operators.labels import LATER_PREFIX, drop_label, later, with_later_bars
 from downdraft.operators.reshape import row_per
@@ -45,7 +46,10 @@ def select_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def scorable(features: DataFrame) -> DataFrame:
     """The bars that have every feature, whether or not their label is known."""
-    return features.dropna(subset=classification_features(features))
+    # Spark would copy every indicator's formula into a plain filter. The generated code then gets too
+    # long for the JVM to compile and runs at half the speed, so each row is emitted once or not at all.
+    once_if_complete = F.when(all_present(features, classification_features(features)), F.lit([1]))
+    return features.withColumn("_once", F.explode(once_if_complete)).drop("_once")
 
 
 def join_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:

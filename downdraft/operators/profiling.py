@@ -100,7 +100,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         spread = math.sqrt(products[a, a] * products[b, b])
         return max(-1.0, min(1.0, products[a, b] / spread)) if spread > 0 else None
 
-    pairs = [(names[a], names[b], statistics[0].n, correlation(a, b)) for a, b in combinations(range(len(names)), 2)]
+    n_rows = statistics[0].n if statistics else 0
+    pairs = [(names[a], names[b], n_rows, correlation(a, b)) for a, b in combinations(range(len(names)), 2)]
     return small_table(df.sparkSession, pairs, "column_a string, column_b string, n bigint, correlation double")
 
 

@@ -15,8 +15,8 @@ from downdraft.plans.steps import RollingDeviation, RollingMean, RunningMax, Run
 ROW = "_row"
 NAN = "double('NaN')"
 
-# Weights in a decaying sum are kept above this, just clear of where doubles underflow.
-SMALLEST_WEIGHT = 1e-290
+# The scale of a decaying sum is kept below this, just clear of where doubles overflow.
+LARGEST_SCALE = 1e290
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ def add_stage(rows: DataFrame, stage: Stage, over: Over) -> DataFrame:
     """Add a column per step. Running totals cover the range's own rows only."""
     deviations = {name: step for name, step in stage.items() if isinstance(step, RollingDeviation)}
     others = {name: step for name, step in stage.items() if name not in deviations}
-    # The deviations' long formulas come first. With windows after them, Spark does not copy them into
-    # later filters, whose generated code would then be too long for the JVM to compile.
+    # The deviations' long formulas come first, so that the windows after them keep their generated
+    # code apart from the rest. Together it would be too long for the JVM to compile.
     return _add_windows(_add_deviations(rows, deviations, over), others, over)
 
 
@@ -67,7 +67,7 @@ def _add_windows(rows: DataFrame, steps: Stage, over: Over) -> DataFrame:
     blocks = {_block(size): f"{ROW} div {size}" for size in sorted(block_sizes.values(), reverse=True)}
     over = Over(over.partition, (*blocks, *over.order))
 
-    weights, block_sums, results = {}, {}, {}
+    scales, block_sums, results = {}, {}, {}
     for name, step in steps.items():
         own_term = f"IF({OWNED}, {step.term}, NULL)"
         match step:
@@ -82,13 +82,13 @@ def _add_windows(rows: DataFrame, steps: Stage, over: Over) -> DataFrame:
             case RunningSum(_, 1):
                 results[name] = f"sum(coalesce({own_term}, 0)) {over.so_far()}"
             case RunningSum(_, decay):
-                size, weight, block_sum = block_sizes[decay], f"_weight{name}", f"_block_sum{name}"
-                weights[weight] = f"pow({decay!r}D, {size - 1} - {ROW} % {size})"
+                size, scale, block_sum = block_sizes[decay], f"_scale{name}", f"_block_sum{name}"
+                scales[scale] = f"pow({decay!r}D, {ROW} % {size} - {size - 1})"
                 in_block = over.restarting_with(_block(size))
-                block_sums[block_sum] = f"sum(coalesce({own_term}, 0) * {weight}) {in_block.so_far()}"
+                block_sums[block_sum] = f"sum(coalesce({own_term}, 0) / {scale}) {in_block.so_far()}"
                 previous_block = f"last(IF({ROW} % {size} = {size - 1}, {block_sum}, NULL), true) {over.before()}"
-                results[name] = f"({block_sum} + {decay**size!r}D * coalesce({previous_block}, 0)) / {weight}"
-    return with_sql(rows, blocks | weights, block_sums, results)
+                results[name] = f"({block_sum} + {decay**size!r}D * coalesce({previous_block}, 0)) * {scale}"
+    return with_sql(rows, blocks | scales, block_sums, results)
 
 
 def _add_deviations(rows: DataFrame, steps: Mapping[str, RollingDeviation], over: Over) -> DataFrame:
@@ -115,16 +115,16 @@ def _or_nan(term: str) -> str:
 
 
 def _block_sizes(stage: Stage) -> dict[float, int]:
-    """Per decay d, the rows after which the weights of y[t] = d * y[t-1] + x[t] restart.
+    """Per decay d, the rows after which the scale of y[t] = d * y[t-1] + x[t] restarts.
 
-    With the weights w[t] = d ** -t, y[t] is an ordinary running sum of w * x, divided by w[t]. Such
-    weights soon leave the range of a double, so they restart in blocks, reaching 1 on each block's
-    last row, and the block before adds its closing sum. A block spans at least a quarter of the way
-    down to ``SMALLEST_WEIGHT``, so older blocks weigh under 1e-72 and are lost in rounding. The
-    sizes for different decays nest, so that one sort serves them all.
+    With the scale s[t] = d ** t, y[t] is s[t] times an ordinary running sum of x / s. Such a scale
+    soon leaves the range of a double, so it restarts in blocks, reaching 1 on each block's last
+    row, and the block before adds its closing sum. A block spans at least a quarter of the way to
+    ``LARGEST_SCALE``, so older blocks weigh under 1e-72 and are lost in rounding. The sizes for
+    different decays nest, so that one sort serves them all.
     """
     decays = [step.decay for step in stage.values() if isinstance(step, RunningSum) and 0 < step.decay < 1]
-    longest = {decay: math.ceil(math.log(SMALLEST_WEIGHT, decay)) for decay in decays}
+    longest = {decay: math.ceil(-math.log(LARGEST_SCALE, decay)) for decay in decays}
     unit = min(longest.values(), default=1)
     return {decay: unit * 4 ** int(math.log(rows / unit, 4)) for decay, rows in longest.items()}
 

@@ -77,12 +77,13 @@ FEATURE_DRIFT_SQL = statement(
     listed AS (
         UNPIVOT (SELECT split = 'train' AS train, {_FEATURES_LIST} FROM labelled WHERE horizon = 1)
         ON {_FEATURES_LIST} INTO NAME feature VALUE value)""",
-    """
+    f"""
     SELECT feature, count(*) FILTER (train) AS n_train, count(*) FILTER (NOT train) AS n_test,
         avg(value) FILTER (train) AS train_mean, avg(value) FILTER (NOT train) AS test_mean,
         stddev_pop(value) FILTER (train) AS train_sd, stddev_pop(value) FILTER (NOT train) AS test_sd,
         (test_mean - train_mean) / nullif(train_sd, 0) AS mean_shift, test_sd / nullif(train_sd, 0) AS sd_ratio
-    FROM listed GROUP BY feature""",
+    FROM (SELECT unnest({list(CLASSIFICATION_FEATURES)}) AS feature) LEFT JOIN listed USING (feature)
+    GROUP BY feature""",
 )
 
 

@@ -1,33 +1,41 @@
-"""A Parquet table that can be replaced whole or merged into by key, each in one atomic step."""
+"""A Parquet table that can be replaced whole or merged into, each in one atomic step."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downdraft.sources.tables import write_parquet
-from downdraft.sources.versions import Versions
+from downdraft.sources.versions import Note, Versions
 
 MAX_CHANGE_SETS = 16
 
+# Within a change set, the place from which it replaces each series. Readers of the rows skip it.
+_STARTS = "_series/starts"
+
 
 class StoredTable:
     """A base folder plus the change sets merged since it was written.
 
-    A merge writes only the changed rows, so its cost follows the change and not the table. Once
-    more than ``MAX_CHANGE_SETS`` have gathered they are folded together, or into a new base when
-    they have outgrown the old one. Keyword arguments of ``replace`` and ``merge`` are stored with
-    the version and come back from ``facts``; jobs use them to recognise work they have done.
+    A merge replaces the rows with the same ``keys``. If the table has an ``order`` too, each key is
+    a series, and a merge replaces it from the first merged row on. Readers then need to know just
+    one position per series, so they hide the replaced rows without shuffling the table.
+
+    A merge writes only its own rows, so its cost follows the change and not the table. Once more
+    than ``MAX_CHANGE_SETS`` have gathered they are folded together, or into a new base when they
+    have outgrown the old one. Keyword arguments of ``replace`` and ``merge`` are stored with the
+    version and come back from ``facts``; jobs use them to recognise work they have done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._keys = list(keys)
+        self._order = list(order)
 
     def exists(self) -> bool:
         return self._versions.count() > 0
@@ -36,62 +44,89 @@ class StoredTable:
         return (self._versions.latest() or {}).get("facts", {})
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``restrict`` picks rows by their key columns before versions are resolved."""
-        return self._resolve(self._versions.require_latest(), restrict)
-
-    def replace(self, rows: DataFrame, **facts: Any) -> None:
-        note = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows)]}
-        self._versions.publish({**note, "keys": self._keys, "facts": facts})
-
-    def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None, **facts: Any) -> None:
-        """Add or replace ``rows`` and remove the keys in ``withdrawn``. No key may occur twice in the two."""
-        if not self._keys:
-            raise ValueError("a table needs keys to be merged into")
-        note = self._versions.latest()
-        if note is None:
-            self.replace(rows, **facts)
-            return
-        changes = rows.to(_schema(note)).withColumn("_withdrawn", F.lit(False))
-        if withdrawn is not None:
-            gone = withdrawn.select(*self._keys, F.lit(True).alias("_withdrawn"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_version", F.lit(self._versions.count() + 1)))
-        note = {**note, "folders": [*note["folders"], folder], "facts": facts}
-        self._versions.publish({**note, "folders": self._compacted(note)})
+        """The current rows. ``restrict`` picks rows by their keys before versions are compared."""
+        note = self._latest()
+        return self._current(note, note["folders"], restrict)
+
+    def replace(self, rows: DataFrame, **facts: Any) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        layout = {"schema": rows.schema.jsonValue(), "keys": self._keys, "order": self._order}
+        self._versions.publish({**layout, "folders": [self._write(rows)], "facts": facts})
+        return self.read()
+
+    def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None, **facts: Any) -> DataFrame:
+        """Merge ``rows`` into the table, and return them as stored.
+
+        A series is also cut off at its first row in ``withdrawn``, even if nothing takes its place.
+        """
+        if not self._keys or (withdrawn is not None and not self._order):
+            raise ValueError("a table needs keys to be merged into, and an order to be withdrawn from")
+        if not self.exists():
+            return self.replace(rows, **facts)
+        note = self._latest()
+        folder = self._write_change_set(note, rows, withdrawn)
+        self._versions.publish({**note, "folders": self._compacted(note, [*note["folders"], folder]), "facts": facts})
+        return self._current(note, [folder])
+
+    def _latest(self) -> Note:
+        note = self._versions.require_latest()
+        if self._keys and (note["keys"], note["order"]) != (self._keys, self._order):
+            raise ValueError(f"{self._versions.root.path} holds a table with other keys: {note['keys']}")
+        return note
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._versions.new_folder()
         write_parquet(rows, self._versions.path_of(folder))
         return folder
 
-    def _compacted(self, note: dict[str, Any]) -> list[str]:
-        """The note's folders, or fewer that hold the same rows once too many change sets have gathered."""
-        base, *change_sets = note["folders"]
+    def _write_change_set(self, note: Note, rows: DataFrame, withdrawn: DataFrame | None) -> str:
+        version = F.lit(self._versions.count() + 1).alias("_version")
+        folder = self._write(rows.to(_schema(note)).select("*", version))
+        if self._order:
+            places = self._scan(_schema(note), [folder]).select(*self._keys, *self._order)
+            if withdrawn is not None:
+                places = places.unionByName(withdrawn.select(places.columns))
+            starts = places.groupBy(*self._keys).agg(F.min(F.struct(*self._order)).alias("start"))
+            write_parquet(starts.select(*self._keys, "start.*", version), self._versions.path_of(f"{folder}/{_STARTS}"))
+        return folder
+
+    def _compacted(self, note: Note, folders: list[str]) -> list[str]:
+        """The folders, or fewer that hold the same rows once too many change sets have gathered."""
+        base, *change_sets = folders
         if len(change_sets) <= MAX_CHANGE_SETS:
-            return note["folders"]
+            return folders
         size_of = self._versions.root.size_of
         if sum(map(size_of, change_sets)) > size_of(base):
-            return [self._write(self._resolve(note, lambda rows: rows))]
-        return [base, self._write(_newest(self._changes(note), note["keys"]))]
-
-    def _changes(self, note: dict[str, Any]) -> DataFrame:
-        schema = _schema(note).add("_withdrawn", "boolean").add("_version", "integer")
-        return self._spark.read.schema(schema).parquet(*map(self._versions.path_of, note["folders"][1:]))
-
-    def _resolve(self, note: dict[str, Any], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        base_folder, *change_sets = note["folders"]
-        base = restrict(self._spark.read.schema(_schema(note)).parquet(self._versions.path_of(base_folder)))
-        if not change_sets:
-            return base
-        changes = restrict(self._changes(note))
-        current = _newest(changes, note["keys"]).where("NOT _withdrawn").drop("_withdrawn", "_version")
-        return current.unionByName(base.join(changes.select(*note["keys"]), note["keys"], "left_anti"))
-
-
-def _schema(note: dict[str, Any]) -> StructType:
+            return [self._write(self._current(note, folders).hint("rebalance"))]
+        changes = self._current(note, change_sets).hint("rebalance")
+        return [base, self._write_change_set(note, changes, withdrawn=self._replaced(note, change_sets))]
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(schema.add("_version", "integer"))
+        return reader.parquet(*map(self._versions.path_of, folders))
+
+    def _replaced(self, note: Note, change_sets: Sequence[str]) -> DataFrame:
+        """The keys that the change sets replace, by version, and for series the place from which they do."""
+        if not note["order"]:
+            return self._scan(_schema(note), change_sets)
+        place = StructType([_schema(note)[name] for name in note["keys"] + note["order"]])
+        return self._scan(place, [f"{folder}/{_STARTS}" for folder in change_sets])
+
+    def _current(
+        self, note: Note, folders: Sequence[str], restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of these folders that no later one of them replaces."""
+        rows = restrict(self._scan(_schema(note), folders))
+        if folders[1:]:
+            replaces = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in note["keys"]]
+            replaces.append(F.expr("new._version > coalesce(old._version, 0)"))
+            if note["order"]:
+                start, place = (F.struct(*(f"{side}.{name}" for name in note["order"])) for side in ("new", "old"))
+                replaces.append(start <= place)
+            replaced = restrict(self._replaced(note, folders[1:]))
+            rows = rows.alias("old").join(replaced.alias("new"), replaces, "left_anti")
+        return rows.select(_schema(note).names)
+
+
+def _schema(note: Note) -> StructType:
     return StructType.fromJson(note["schema"]).toNullable()
-
-
-def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
-    return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")

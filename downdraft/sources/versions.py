@@ -19,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from downdraft.sources.filesystem import Folder
 
+Note = dict[str, Any]
+
 
 class Versions:
     def __init__(self, spark: SparkSession, path: str):
@@ -32,11 +34,11 @@ class Versions:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._exists(n)) - 1
 
-    def latest(self) -> dict[str, Any] | None:
+    def latest(self) -> Note | None:
         number = self.count()
         return json.loads(self._notes.read_text(_note_name(number))) if number else None
 
-    def require_latest(self) -> dict[str, Any]:
+    def require_latest(self) -> Note:
         note = self.latest()
         if note is None:
             raise FileNotFoundError(f"nothing has been published at {self.root.path}")
@@ -49,7 +51,7 @@ class Versions:
     def path_of(self, folder: str) -> str:
         return f"{self.root.path}/{folder}"
 
-    def publish(self, note: dict[str, Any]) -> None:
+    def publish(self, note: Note) -> None:
         self._notes.create_text(_note_name(self.count() + 1), json.dumps(note))
 
     def _exists(self, number: int) -> bool:

@@ -12,7 +12,6 @@ from downdraft.operators.cleaning import drop_incomplete
 from downdraft.operators.indicators import add_indicators
 from downdraft.operators.revisions import revised_features
 from downdraft.plans.series import BY_SYMBOL
-from downdraft.plans.staging import stage
 from downdraft.sources.stored_table import StoredTable
 from downdraft.streaming.base import BatchwiseJob
 
@@ -27,26 +26,19 @@ class DropAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, path: str, classifiers: Sequence[SavedModel]):
         super().__init__(spark, path)
         self.classifiers = classifiers
-        self.features = StoredTable(spark, f"{path}/features", BY_SYMBOL.columns)
-        self.alerts = StoredTable(spark, f"{path}/alerts", ["model_id", "bar_id"])
+        self.features = StoredTable(spark, f"{path}/features", BY_SYMBOL.groups, BY_SYMBOL.order)
+        self.alerts = StoredTable(spark, f"{path}/alerts", BY_SYMBOL.groups, BY_SYMBOL.order)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return drop_incomplete(arrivals)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.features.exists():
-            revised = stage(revised_features(self.features, batch, BY_SYMBOL))
+            revised = self.features.merge(revised_features(self.features.read(), batch, BY_SYMBOL))
         else:
-            revised = stage(add_indicators(batch, keep_state=True))
+            revised = self.features.replace(add_indicators(batch, keep_state=True))
         flagged = score_bars(revised, self.classifiers).where("prediction = 1")
-        raised = stage(flagged.select("model_id", "horizon", *BAR_KEY, "probability"))
-
-        withdrawn = None
-        if self.alerts.exists():
-            rescored = self.alerts.read(lambda rows: rows.join(revised.select("bar_id"), "bar_id", "left_semi"))
-            withdrawn = rescored.join(raised, ["model_id", "bar_id"], "left_anti")
-        self.alerts.merge(raised, withdrawn)
-        self.features.merge(revised)
+        self.alerts.merge(flagged.select("model_id", "horizon", *BAR_KEY, "probability"), withdrawn=revised)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from downdraft.conventions import BAR_KEY, DROP_PCT, HORIZONS
 from downdraft.operators.cleaning import drop_incomplete
-from downdraft.operators.indicators import add_indicators
-from downdraft.operators.labels import drop_label, later, later_bars, per_horizon
+from downdraft.operators.labels import drop_label, later, per_horizon, with_later_bars
 from downdraft.operators.revisions import changed_tails
 from downdraft.plans.series import BY_SYMBOL
 from downdraft.sources.stored_table import StoredTable
@@ -20,36 +19,30 @@ from downdraft.streaming.base import BatchwiseJob
 class DropLabels(BatchwiseJob):
     """Keeps the ``closes`` seen so far and the ``labels`` known from them.
 
-    A label is written only when a new bar lies between its bar and its later bar, both included.
-    Bars are only ever added, so no label is withdrawn.
+    Each batch labels a symbol's bars again from one horizon before its earliest new one on. For
+    bars that arrive in order those are just the new ones and the few that were waiting for them.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS, drop_pct: float = DROP_PCT):
         super().__init__(spark, path)
         self.horizons = horizons
         self.drop_pct = drop_pct
-        self.closes = StoredTable(spark, f"{path}/closes", BY_SYMBOL.columns)
-        self.labels = StoredTable(spark, f"{path}/labels", ["bar_id", "horizon"])
+        self.closes = StoredTable(spark, f"{path}/closes", BY_SYMBOL.groups, BY_SYMBOL.order)
+        self.labels = StoredTable(spark, f"{path}/labels", BY_SYMBOL.groups, BY_SYMBOL.order)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return drop_incomplete(arrivals).select(*BAR_KEY, "close")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bars = batch.withColumn("is_new", F.lit(True))
+        bars = batch
         if self.closes.exists():
-            bars = changed_tails(self.closes, bars, BY_SYMBOL, context=max(self.horizons))
-        self.labels.merge(self._affected_labels(bars))
-        self.closes.merge(batch)
+            bars = changed_tails(self.closes.read(), batch, BY_SYMBOL, context=max(self.horizons))
+        ahead = with_later_bars(self.closes.merge(bars), self.horizons, ["close", "ts"])
+        labels = per_horizon(ahead, self.horizons, self._label).where("label IS NOT NULL")
+        self.labels.merge(labels.drop("close"))
 
     def result(self) -> DataFrame:
         return self.labels.read()
 
-    def _affected_labels(self, bars: DataFrame) -> DataFrame:
-        def label(horizon: int) -> dict[str, Column]:
-            affected = F.coalesce("is_new", *(later("is_new", step) for step in range(1, horizon + 1)))
-            return {"label_ts": later("ts", horizon), "label": drop_label(horizon, self.drop_pct), "affected": affected}
-
-        steps = range(1, max(self.horizons) + 1)
-        ahead = add_indicators(bars, [later_bars(self.horizons, ["close", "ts"]), later_bars(steps, ["is_new"])])
-        labels = per_horizon(ahead, self.horizons, label).where("affected AND label IS NOT NULL")
-        return labels.select(*BAR_KEY, "horizon", "label_ts", "label")
+    def _label(self, horizon: int) -> dict[str, Column]:
+        return {"label_ts": later("ts", horizon), "label": drop_label(horizon, self.drop_pct)}

@@ -49,7 +49,7 @@ def assert_same_rows(actual, expected, atol: float = 1e-9, rtol: float = 1e-9) -
     pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, atol=atol, rtol=rtol)
 
 
-def physical_plan(table: DataFrame) -> str:
+def physical_plan(table: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        table.explain()
+        table.explain(mode)
     return printed.getvalue()

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from downdraft.conventions import BAR_KEY
-from downdraft.operators import cleaning, datasets, profiling, splits
+from downdraft.operators import cleaning, datasets, profiling, resampling, splits
 from downdraft.operators.datasets import DatasetOptions
 from downdraft.operators.scaling import Scaler
 from downdraft.plans.staging import small_table
@@ -53,6 +54,7 @@ def test_series_too_short_for_the_features_give_empty_datasets(features):
     assert (dataset.n_train, dataset.imbalance_weight, dataset.scaler.transform(dataset.rows).count()) == (0, 1.0, 0)
     drift = profiling.feature_drift(dataset.rows, ["open", "obv"]).collect()
     assert sorted(drift) == [(name, 0, 0, *[None] * 6) for name in ("obv", "open")]
+    assert profiling.correlations(dataset.rows, ["open", "obv"]).collect() == [("obv", "open", 0, None)]
     with pytest.raises(ValueError, match="no training rows"):
         dataset.require_train_rows()
 
@@ -91,6 +93,18 @@ def test_equal_values_share_a_decile(spark):
     assert sorted(lifts) == [(1, 12, 0), (7, 2, 0), (8, 2, 0), (9, 2, 0), (10, 2, 10)]
 
 
+def test_deciles_are_exact_when_the_sketch_is_not(spark):
+    features = {"smooth": "randn(1)", "sorted": "id / 7", "tied": "greatest(randn(2), -0.4D)", "tiny": "randn(3) / 1e5"}
+    columns = (f"{sql} AS {name}" for name, sql in features.items())
+    table = spark.range(0, 250_003, 1, 3).selectExpr("int(id % 9 = 0) AS label", *columns)
+    values = to_pandas(table).melt("label", var_name="feature").round(6)
+    values["decile"] = 1 + 10 * (values.groupby("feature").value.rank("min") - 1).astype(int) // 250_003
+    expected = values.groupby(["feature", "decile"], as_index=False).agg(
+        n=("label", "size"), n_drops=("label", "sum"), min_value=("value", "min"), max_value=("value", "max")
+    )
+    assert_same_rows(profiling.decile_lift(table, list(features)).select(*expected.columns), expected)
+
+
 def test_coverage_of_odd_series(spark):
     late = series("LATE", [1, 2, 3]).assign(ts=[day(9), day(0), day(2)])
     rows = numbered(late, series("TWICE", [1]), series("TWICE", [1]), series("NAN", [np.nan]), series(None, [1]))
@@ -100,3 +114,24 @@ def test_coverage_of_odd_series(spark):
         ("NAN", 1, 0, 0, 0, None, 0),
         ("TWICE", 2, 2, 1, 0, None, 0),
     ]
+
+
+def test_suspect_bars(spark):
+    rows = series("A", [100, 50, 51, 0, 52], [5, 5, 0, 5, 5]).assign(high=[101, 51, 40, 1, 53])
+    found = cleaning.suspect_bars(bars_table(spark, numbered(rows, rows.tail(1), series("B", [2]))))
+    assert sorted(found.select("bar_id", "problem").collect()) == [
+        (2, "price_jump"),
+        (3, "high_below_low"),
+        (3, "no_volume"),
+        (4, "price_not_positive"),
+        (6, "repeated_time"),
+    ]
+
+
+def test_daily_bars_use_the_last_version_of_each_complete_bar(spark):
+    times = [day(0) + pd.Timedelta(hours=hours) for hours in (15, 9, 12, 12, 20, 24)]
+    bars = bars_table(spark, numbered(series("A", [12, 10, 99, 20, np.nan, 30]).assign(ts=times)))
+    assert sorted(resampling.daily_bars(bars).drop("symbol", "ts").collect()) == [
+        (2, 10, 21, 9, 12, 300),
+        (6, 30, 31, 29, 30, 100),
+    ]

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from downdraft.operators import indicators, labels
+from downdraft.operators.datasets import scorable
 from downdraft.operators.indicators import INDICATOR_COLUMNS, MODEL_INDICATORS, add_indicators
 from tests import brute_force
 from tests.builders import bars_table, day, numbered, series
@@ -100,6 +103,12 @@ def test_features_and_labels_take_one_scan_one_shuffle_and_no_python(bars, reque
     assert "PushedFilters: [IsNotNull(bar_id)" in plan
 
 
+def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(bars, short_ranges, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = scorable(add_indicators(bars, [*MODEL_INDICATORS, labels.later_bars(columns=["close", "ts"])]))
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(rows, "codegen")))) < 8000
+
+
 def test_mistakes_are_reported_before_any_work(tiny):
     with pytest.raises(ValueError, match="high"):
         add_indicators(tiny.drop("high"), [indicators.atr()])

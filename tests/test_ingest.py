@@ -126,7 +126,7 @@ def test_feature_files_from_files_that_many_tasks_share(spark, panel, tmp_path,
 
 def test_odd_values_survive_csv_and_a_second_write_replaces_the_first(spark, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Europe/Amsterdam")
-    symbols = [" padded ", 'a,"b"', "back\\slash\\", "Öl 商会", "#hash", "null", "x" * 5000, None]
+    symbols = [" padded ", 'a,"b"\nc', "back\\slash\\", "Öl 商会", "#hash", "null", "x" * 5000, None]
     instants = pd.to_datetime(["2021-10-31 00:30:00.000001", "1850-01-01 00:00:00.000000"] * 4, utc=True)
     numbers = [0.1 + 0.2, 1e-300, -1e300, None, 5e-324, 0.0, 1 / 3, 2.0]
     table = small_table(spark, zip(symbols, instants, numbers, strict=True), "symbol string, ts timestamp, x double")

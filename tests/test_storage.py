@@ -11,6 +11,7 @@ from downdraft.sources import stored_table
 from downdraft.sources.candidate_store import CandidateStore
 from downdraft.sources.stored_table import StoredTable
 from downdraft.sources.versions import Versions, unused_folders
+from tests.comparing import physical_plan
 
 
 def pairs(spark, values: dict):
@@ -27,17 +28,42 @@ def test_versions_count_up_and_the_newest_wins(spark, tmp_path):
 
 
 @pytest.mark.parametrize("base_rows", [1, 5000], ids=["into a new base", "into one change set"])
-def test_merges_and_withdrawals_survive_compaction(spark, tmp_path, monkeypatch, base_rows):
+def test_merges_survive_compaction(spark, tmp_path, monkeypatch, base_rows):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
     table, expected = StoredTable(spark, str(tmp_path), ["key"]), {key: f"base {key}" for key in range(base_rows)}
     table.merge(pairs(spark, expected))
-    for written, withdrawn in [({1: "a", 2: "a"}, [0]), ({2: None, -1: "b"}, [1]), ({3: "c"}, []), ({1: "d"}, [3, -7])]:
-        table.merge(pairs(spark, written), pairs(spark, dict.fromkeys(withdrawn)))
-        expected = {key: value for key, value in {**expected, **written}.items() if key not in withdrawn}
+    for written in {1: "a", 2: "a"}, {2: None, -1: "b"}, {3: "c"}, {1: "d"}:
+        assert dict(table.merge(pairs(spark, written)).collect()) == written
+        expected |= written
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert len(table.read().inputFiles()) <= 3
 
 
+@pytest.mark.parametrize("base_rows", [9, 5000], ids=["into a new base", "into one change set"])
+def test_replaced_and_withdrawn_series_ends_survive_compaction(spark, tmp_path, monkeypatch, base_rows):
+    def series(rows: list[tuple]):
+        return small_table(spark, rows, "name string, time int, value string").coalesce(1)
+
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), ["name"], ["time"])
+    expected = [(name, time, f"base {time}") for name in "abcd" for time in range(base_rows)]
+    table.merge(series(expected))
+    merges = [
+        ([("a", 5, "first"), ("a", 7, "first")], [("b", 4, None)]),
+        ([("a", 7, None), ("new", 1, "second")], [("c", -1, None)]),
+        ([("b", 8, "third")], []),
+        ([("a", 3, "fourth")], [("a", 2, None), ("new", 2, None), ("absent", 0, None)]),
+    ]
+    for written, withdrawn in merges:
+        table.merge(series(written), series(withdrawn))
+        for name, start, _ in written + withdrawn:
+            expected = [row for row in expected if row[0] != name or row[1] < start]
+        expected += written
+        assert sorted(map(tuple, StoredTable(spark, str(tmp_path)).read().collect())) == sorted(expected)
+    assert len(Versions(spark, str(tmp_path)).latest()["folders"]) == (2 if base_rows == 9 else 3)
+    assert "Exchange hashpartitioning" not in physical_plan(table.read())
+
+
 def test_a_failed_write_leaves_the_table_and_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     table = StoredTable(spark, str(tmp_path), ["key"])
