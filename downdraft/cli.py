@@ -21,6 +21,7 @@ from downdraft.operators.cleaning import drop_incomplete
 from downdraft.operators.datasets import DatasetOptions
 from downdraft.operators.indicators import add_indicators
 from downdraft.session import build_session
+from downdraft.sources.feature_files import read_feature_files
 from downdraft.sources.stored_table import StoredTable
 from downdraft.sources.tables import SCHEMAS
 from downdraft.sources.versions import unused_folders
@@ -60,7 +61,10 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
 def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the feature table, compare drop classifiers and publish the best one's flags."""
     settings, folder = _settings(args), RunFolder(spark, args.output)
-    two_stage.store_feature_table(folder, _bars(spark, args))
+    if args.features:
+        folder.features.replace(read_feature_files(spark, args.input).withColumnRenamed("bar_no", "bar_id"))
+    else:
+        two_stage.store_feature_table(folder, _bars(spark, args))
     return run_classification_stage(folder, settings)
 
 
@@ -122,21 +126,30 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     job = add(load, "input")
     job.add_argument("--output", help="where to store the audit of every file, the missing values and the clean bars")
     _add_extra_numbers(job)
+
     _add_extra_numbers(add(features, "input", "output"))
 
-    for job in add(classify, "input", "output"), add(run, "input", "output"):
-        _add_bar_format(job)
-        _add_settings(job)
+    job = add(classify, "input", "output")
+    job.add_argument("--features", action="store_true", help="the input is what the `features` job wrote")
+    _add_bar_format(job)
+    _add_settings(job)
+
     _add_settings(add(regress, "output"))
 
-    job = add(forecast, "input", "run", "output")
+    job = add(run, "input", "output")
     _add_bar_format(job)
+    _add_settings(job)
+
+    job = add(forecast, "input", "run", "output")
     job.add_argument("--horizons", type=int, nargs="+", default=HORIZONS)
+    _add_bar_format(job)
 
     job = add(store, "input", "output")
+    job.add_argument("--features", action="store_true", help="keep the indicators too")
     _add_bar_format(job)
-    for job in job, add(update, "input", "output"):
-        job.add_argument("--features", action="store_true", help="the table holds the indicators too")
+
+    job = add(update, "input", "output")
+    job.add_argument("--features", action="store_true", help="the table was stored with --features")
 
     job = add(stream, "input", "output")
     job.add_argument("--kind", choices=STREAMS, required=True)

@@ -40,7 +40,7 @@ def keys_at_rank(
 
 
 def _search(rows: DataFrame, levels: Sequence[Sequence[str]], ranks: _Ranks, n_rows: int = 0) -> dict[str, tuple]:
-    """Descend into the buckets that hold a wanted rank. ``n_rows`` is the table's size, if known."""
+    """Descend into the buckets that hold a wanted rank. The table is known to have at least ``n_rows``."""
     if not levels:
         return dict.fromkeys(ranks, ())
     key = SortKey(rows, levels[0])
@@ -59,7 +59,8 @@ def _search(rows: DataFrame, levels: Sequence[Sequence[str]], ranks: _Ranks, n_r
         [bucket] = buckets.slice(at, 1).to_pylist()
         low, high = tuple(bucket["low"].values()), tuple(bucket["high"].values())
         settled, remaining = (low, levels[1:]) if low == high else ((), levels)
-        inner = _search(rows.where(key.between(low, high)), remaining, wanted, max(map(bucket.get, wanted)))
+        inside = rows.where(key.at_least(low) & key.at_most(high))
+        inner = _search(inside, remaining, wanted, n_rows=max(bucket[subset] for subset in wanted))
         found |= {subset: settled + rest for subset, rest in inner.items()}
     return found
 

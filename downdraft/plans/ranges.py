@@ -14,7 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType, TimestampNTZType, TimestampType
+
+from downdraft.functions.keys import not_after
 
 RANGE = "_range"
 OWNED = "_owned"
@@ -67,41 +69,41 @@ def range_rows(spark: SparkSession, total: int) -> int:
 
 
 class SortKey:
-    """Several columns as one comparable struct, with times as microseconds so that no zone applies."""
+    """Several columns as one comparable struct. Its values give times in microseconds, so that no zone applies."""
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
         types = {name: df.schema[name].dataType for name in columns}
-        times = {name for name, kind in types.items() if isinstance(kind, TimestampType | DateType)}
+        times = {name for name, kind in types.items() if isinstance(kind, TimestampType | TimestampNTZType | DateType)}
         parts = [f"unix_micros(timestamp(`{name}`)) AS `{name}`" if name in times else f"`{name}`" for name in columns]
         self.names = list(columns)
         self.column = F.expr(f"struct({', '.join(parts)})")
-        self._leads_with_time = columns[0] in times
+        self._times = times
         self._type = StructType([StructField(name, LongType() if name in times else types[name]) for name in columns])
 
-    def literals(self, keys: Sequence[Sequence]) -> Column:
-        """A constant array of keys. As one JSON text it costs a single call, however long it is."""
-        text = json.dumps([dict(zip(self._type.names, key, strict=True)) for key in keys])
-        return F.from_json(F.lit(text), ArrayType(self._type))
-
     def at_most(self, key: Sequence) -> Column:
-        return self.column <= self.literals([key])[0]
+        return not_after([F.col(name) for name in self.names], self._constants(key))
 
-    def between(self, low: Sequence, high: Sequence) -> Column:
-        """Both ends count. A key of one plain column is tested in a form that reaches the scan."""
-        if len(self.names) == 1 and not self._leads_with_time:
-            return F.col(self.names[0]).between(low[0], high[0])
-        ends = self.literals([low, high])
-        return self.column.between(ends[0], ends[1])
+    def at_least(self, key: Sequence) -> Column:
+        return not_after(self._constants(key), [F.col(name) for name in self.names])
 
     def count_passed(self, df: DataFrame, marks: Sequence[Sequence], name: str) -> DataFrame:
         """Add how many of the sorted ``marks`` lie at or before each row, by binary search."""
         df = df.withColumns({"_key": self.column, name: F.lit(0)})
         for depth in reversed(range(len(marks).bit_length())):
-            middles = self.literals(marks[2**depth - 1 :: 2 ** (depth + 1)])
+            middles = self._constant_array(marks[2**depth - 1 :: 2 ** (depth + 1)])
             passed = F.when(F.get(middles, name) <= F.col("_key"), 1).otherwise(0)
             df = df.withColumn(name, F.col(name) * 2 + passed)
         return df.drop("_key")
 
+    def _constants(self, key: Sequence) -> list[Column]:
+        values = zip(self.names, map(F.lit, key), strict=True)
+        return [F.timestamp_micros(value) if name in self._times else value for name, value in values]
+
+    def _constant_array(self, keys: Sequence[Sequence]) -> Column:
+        """As one JSON text, the array costs a single call to the JVM, however long it is."""
+        text = json.dumps([dict(zip(self.names, key, strict=True)) for key in keys])
+        return F.from_json(F.lit(text), ArrayType(self._type))
+
 
 class Cut(NamedTuple):
     """A range begins at ``start``. It shares the rows from ``lead_in`` to ``run_out`` with the one before."""

@@ -17,6 +17,8 @@ NAN = "double('NaN')"
 
 # The scale of a decaying sum is kept below this, just clear of where doubles overflow.
 LARGEST_SCALE = 1e290
+# Longer deviation windows are left to Spark's sliding frame, since their formula grows with every row.
+LONGEST_SPELLED_OUT = 200
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,11 @@ def with_sql(df: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
 
 def add_stage(rows: DataFrame, stage: Stage, over: Over) -> DataFrame:
     """Add a column per step. Running totals cover the range's own rows only."""
-    deviations = {name: step for name, step in stage.items() if isinstance(step, RollingDeviation)}
+    deviations = {
+        name: step
+        for name, step in stage.items()
+        if isinstance(step, RollingDeviation) and 1 < step.rows <= LONGEST_SPELLED_OUT
+    }
     others = {name: step for name, step in stage.items() if name not in deviations}
     # The deviations' long formulas come first, so that the windows after them keep their generated
     # code apart from the rest. Together it would be too long for the JVM to compile.
@@ -75,6 +81,8 @@ def _add_windows(rows: DataFrame, steps: Stage, over: Over) -> DataFrame:
                 results[name] = f"{'lead' if offset > 0 else 'lag'}({term}, {abs(offset)}) {over.clause()}"
             case RollingMean(term, n):
                 results[name] = f"IF({ROW} >= {n}, nanvl(sum({_or_nan(term)}) {over.last(n)}, NULL) / {n}, NULL)"
+            case RollingDeviation(term, n):
+                results[name] = f"IF({ROW} >= {n}, nanvl(stddev_samp({_or_nan(term)}) {over.last(n)}, NULL), NULL)"
             case RunningMax():
                 results[name] = f"max({own_term}) {over.so_far()}"
             case RunningSum(term, 0):
@@ -105,7 +113,7 @@ def _add_deviations(rows: DataFrame, steps: Mapping[str, RollingDeviation], over
         lags |= earlier
         total = " + ".join(f"({value} - {x})" for value in earlier)
         squares = " + ".join(f"pow({value} - {x}, 2)" for value in earlier)
-        results[name] = f"nanvl(sqrt(({squares} - pow({total}, 2) / {n}) / {n - 1}), NULL)" if n > 1 else "double(NULL)"
+        results[name] = f"nanvl(sqrt(({squares} - pow({total}, 2) / {n}) / {n - 1}), NULL)"
     return with_sql(rows, {x: _or_nan(term) for term, x in term_columns.items()}, lags, results)
 
 

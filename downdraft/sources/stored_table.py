@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downdraft.functions.keys import not_after
 from downdraft.sources.tables import write_parquet
 from downdraft.sources.versions import Note, Versions
 
@@ -121,8 +122,8 @@ class StoredTable:
             replaces = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in note["keys"]]
             replaces.append(F.expr("new._version > coalesce(old._version, 0)"))
             if note["order"]:
-                start, place = (F.struct(*(f"{side}.{name}" for name in note["order"])) for side in ("new", "old"))
-                replaces.append(start <= place)
+                start, place = ([F.col(f"{side}.{name}") for name in note["order"]] for side in ("new", "old"))
+                replaces.append(not_after(start, place))
             replaced = restrict(self._replaced(note, folders[1:]))
             rows = rows.alias("old").join(replaced.alias("new"), replaces, "left_anti")
         return rows.select(_schema(note).names)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from downdraft.conventions import BAR_KEY, DROP_PCT, HORIZONS
 from downdraft.operators.cleaning import drop_incomplete

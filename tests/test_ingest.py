@@ -6,7 +6,6 @@ import logging
 from pathlib import Path
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from downdraft.conventions import BAR_VALUES

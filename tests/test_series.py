@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from downdraft.plans import order_statistics
-from downdraft.plans.ranges import MAX_RANGES, OWNED, RANGE, GroupSizes, KeyRanges, Ordering, range_rows
+from downdraft.plans.ranges import MAX_RANGES, OWNED, RANGE, GroupSizes, KeyRanges, Ordering, SortKey, range_rows
 from downdraft.plans.series import add_series_columns
 from downdraft.plans.steps import RollingDeviation, RollingMean, RunningMax, RunningSum, Shifted, reach
 from tests.comparing import assert_same_rows
@@ -76,6 +76,13 @@ def test_rolling_statistics_are_precise_far_from_zero_and_exact_when_flat(spark,
         np.testing.assert_allclose(actual[f"mean_{n}"], rows.x.rolling(n).apply(np.mean, raw=True), rtol=1e-14)
 
 
+def test_a_deviation_over_thousands_of_rows(spark):
+    rows = pd.DataFrame({"group": "a", "time": range(2500), "id": 0, "x": np.sin(np.arange(2500))})
+    rows.loc[100, "x"] = np.nan
+    actual = add_series_columns(table(spark, rows), {"sd": RollingDeviation("x", 2000)}, ordering=ORDERING)
+    assert_same_rows(actual, rows.assign(sd=rows.x.rolling(2000).std()))
+
+
 def test_sampled_cuts_spread_a_hot_key_and_share_enough_rows(spark):
     rows = table(spark, skewed(60_000))
     ranges = KeyRanges.plan(rows, ORDERING, GroupSizes.measure(rows, ["group"]), rows=2000, before=20, after=5)
@@ -96,6 +103,16 @@ def test_the_number_of_ranges_does_not_grow_with_the_data(spark, configure, part
     assert min(partitions, MAX_RANGES - 1) <= 10**13 // range_rows(spark, 10**13) <= MAX_RANGES
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz", "date"])
+def test_every_kind_of_time_can_be_cut_and_ranked(spark, short_ranges, configure, kind):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    rows = spark.range(900).selectExpr("'a' AS group", f"CAST(date_from_unix_date(int(id)) AS {kind}) AS time", "id")
+    numbered = add_series_columns(rows, {"number": RunningSum("1")}, ordering=ORDERING)
+    assert numbered.where("number = id + 1").count() == 900
+    [middle] = order_statistics.keys_at_rank(rows, ["time"], {"all": F.lit(True)}, lambda n: n // 2).values()
+    assert rows.where(SortKey(rows, ["time"]).at_most(middle)).count() == 450
+
+
 def test_reach_adds_up_over_stages():
     stages = [{"a": Shifted("x", -1), "b": Shifted("x", 2)}, {"c": RollingMean("a", 20), "d": RunningMax("x")}]
     assert reach(stages) == (20, 2)
