@@ -38,8 +38,12 @@ class StoredTable:
         self._keys = list(keys)
         self._order = list(order)
 
+    def version(self) -> int:
+        """How often the table has been replaced or merged into."""
+        return self._versions.count()
+
     def exists(self) -> bool:
-        return self._versions.count() > 0
+        return self.version() > 0
 
     def facts(self) -> dict[str, Any]:
         return (self._versions.latest() or {}).get("facts", {})
@@ -81,7 +85,7 @@ class StoredTable:
         return folder
 
     def _write_change_set(self, note: Note, rows: DataFrame, withdrawn: DataFrame | None) -> str:
-        version = F.lit(self._versions.count() + 1).alias("_version")
+        version = F.lit(self.version() + 1).alias("_version")
         folder = self._write(rows.to(_schema(note)).select("*", version))
         if self._order:
             places = self._scan(_schema(note), [folder]).select(*self._keys, *self._order)
