@@ -59,8 +59,8 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarra
 
     is_marker = np.concatenate([np.arange(len(shard.before)) < shard.n_strings for shard in shards])
     interleave = np.argsort(~is_marker, kind="stable")
-    opens_block = np.arange(len(before)) <= n_strings
-    opens_symbol = run_starts(np.sort(before, kind="stable"))
+    opens_block = np.zeros(len(before), bool)
+    opens_symbol = run_starts(np.sort(before, kind="stable")) | (np.arange(len(before)) < n_strings)
     compact = before.astype(np.min_scalar_type(before.max()))
     shared = np.zeros(len(before), np.min_scalar_type(depth))
     for _ in range(depth):
