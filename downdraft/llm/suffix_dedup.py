@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from downdraft.llm.batches import Texts, even_slices, in_batches, unite_spans, without_spans
 from downdraft.llm.bwt import Transform, later_occurrences, merge
 from downdraft.llm.corpus import DOCUMENT_KEY_TYPE, Worksheet, document_key
+from downdraft.llm.disk_use import stage_only_result
 from downdraft.llm.hot_keys import shuffle_partitions, with_group_summary
 from downdraft.llm.minimizers import FRAGMENT_TYPE, fragments_of
 from downdraft.plans.staging import stage
@@ -56,10 +57,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, sizes: MergeSiz
     """
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {MAX_MIN_BYTES}")
-    repeats = reduce(DataFrame.union, _repeated_windows(docs, min_bytes, sizes))
-    span = F.struct("start", (F.col("start") + F.col("n_windows") + (min_bytes - 1)).alias("end"))
-    per_document = stage(repeats.groupBy("doc").agg(F.collect_list(span).alias("spans")))
-
+    per_document = stage_only_result(docs.sparkSession, partial(_repeated_spans, docs, min_bytes, sizes))
     sheet = Worksheet(docs)
     spans = sheet.look_up(per_document, doc=document_key()).spans
     schema = "kept binary, text string, spans array<struct<start: int, end: int>>"
@@ -78,15 +76,20 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _repeated_spans(docs: DataFrame, window: int, sizes: MergeSizes) -> DataFrame:
+    repeats = reduce(DataFrame.union, _repeated_windows(docs, window, sizes))
+    span = F.struct("start", (F.col("start") + F.col("n_windows") + (window - 1)).alias("end"))
+    return repeats.groupBy("doc").agg(F.collect_list(span).alias("spans"))
+
+
 def _repeated_windows(docs: DataFrame, window: int, sizes: MergeSizes) -> Iterator[DataFrame]:
     """Tables of runs of windows that also start earlier.
 
     The last gram is the whole window, under which an anchor's fragments hold a single string.
     """
     grams = sorted({max(1, window * 8 // 25), max(1, window * 4 // 5), window})
-    fragments = _shared_fragments(docs, window, grams[0])
+    fragments = stage_only_result(docs.sparkSession, partial(_shared_fragments, docs, window, grams[0]))
     for longer_gram in [*grams[1:], None]:
-        fragments = stage(fragments)
         earliest = F.min(F.struct(*_WINDOWS)).alias("first"), F.max("n_grams").alias("n_grams")
         distinct = stage(fragments.groupBy("anchor", "bytes").agg(*earliest).select("*", "first.*").drop("first"))
         yield fragments.join(distinct, ["doc", "start"], "left_anti").select(*_WINDOWS)
@@ -101,7 +104,7 @@ def _repeated_windows(docs: DataFrame, window: int, sizes: MergeSizes) -> Iterat
         if True not in n_bytes:
             return
         crowded = contested.where("crowded").withColumn("fragments", _fragments(F.col("bytes"), window, longer_gram))
-        fragments = _with_bytes(crowded.withColumnRenamed("start", "base"), window)
+        fragments = stage(_with_bytes(crowded.withColumnRenamed("start", "base"), window))
 
 
 def _fragments(text: Column, window: int, gram: int) -> Column:
