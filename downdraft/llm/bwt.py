@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,14 +28,13 @@ class Transform:
 
     before: np.ndarray
     place: np.ndarray
-    n_strings: int
 
     @classmethod
     def of(cls, strings: Texts) -> Transform:
         markers = np.arange(len(strings))
         text = np.insert(strings.data.astype(np.int64) + len(strings), strings.offsets[1:], markers)
         order = suffix_array(text)
-        return cls(np.maximum(text[order - 1] - len(strings) + 1, END).astype(np.uint16), order, len(strings))
+        return cls(np.maximum(text[order - 1] - len(strings) + 1, END).astype(np.uint16), order)
 
     def longer_suffix(self) -> np.ndarray:
         """For each row, the row of the suffix that starts one symbol earlier."""
@@ -43,35 +43,61 @@ class Transform:
         return rows
 
 
-def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarray]:
+def merge(shards: Sequence[Transform], depth: int, stride: int = 1) -> tuple[Transform, np.ndarray]:
     """The transform of all the shards' strings, and how many symbols each row shares with the row above.
 
-    No suffix is compared or sorted again. The shards' rows keep their order and are only interleaved:
-    one pass deals them out by the symbol before them, which turns an interleave that is right for
-    ``h`` symbols into one that is right for ``h + 1``. Two neighbours first fall into different
-    blocks in the pass after their common prefix ends. Order and lengths hold up to ``depth`` symbols.
+    No suffix is compared again. Order and lengths hold up to ``depth`` symbols. Once ``stride``
+    symbols are settled, each pass settles that many more, and lengths are rounded down to those steps.
     """
     bases = offsets_of([len(shard.before) for shard in shards])[:-1]
     before = np.concatenate([shard.before for shard in shards])
     place = np.concatenate([shard.place + base for shard, base in zip(shards, bases, strict=True)])
     longer = np.concatenate([shard.longer_suffix() + base for shard, base in zip(shards, bases, strict=True)])
-    n_strings = sum(shard.n_strings for shard in shards)
-
-    is_marker = np.concatenate([np.arange(len(shard.before)) < shard.n_strings for shard in shards])
-    interleave = np.argsort(~is_marker, kind="stable")
-    opens_block = np.zeros(len(before), bool)
-    opens_symbol = run_starts(np.sort(before, kind="stable")) | (np.arange(len(before)) < n_strings)
-    compact = before.astype(np.min_scalar_type(before.max()))
-    shared = np.zeros(len(before), np.min_scalar_type(depth))
-    for _ in range(depth):
-        if opens_block.all():
-            break
-        dealt = np.argsort(compact.take(interleave), kind="stable")[n_strings:]
-        interleave[n_strings:] = longer.take(interleave.take(dealt))
-        opens_block[n_strings:] |= run_starts(np.cumsum(opens_block, dtype=np.int32).take(dealt))
-        opens_block |= opens_symbol
-        shared += ~opens_block
-    return Transform(before[interleave], place[interleave], n_strings), shared
+
+    interleave = _Interleave(before, longer, depth)
+    single = interleave.step_along(longer)
+    while interleave.depth < min(stride, depth):
+        interleave.refine(single)
+        longer = single.longer.take(longer)
+    leap = interleave.step_along(longer)
+    while interleave.depth < depth and not interleave.opens_block.all():
+        interleave.refine(leap if interleave.depth + leap.length <= depth else single)
+    return Transform(before[interleave.rows], place[interleave.rows]), interleave.shared
+
+
+class _Step(NamedTuple):
+    """For each row, the row of the suffix that is ``length`` symbols longer, and the rank of those symbols."""
+
+    length: int
+    longer: np.ndarray
+    ranks: np.ndarray
+
+
+class _Interleave:
+    """The shards' ``rows``, each shard's in its own order, interleaved rightly for their first ``depth`` symbols.
+
+    Rows that agree on those symbols form a block.
+    """
+
+    def __init__(self, before: np.ndarray, longer: np.ndarray, max_depth: int):
+        dealt = np.argsort(before, kind="stable")
+        self.depth, self.rows = 1, longer.take(dealt)
+        self.opens_block = run_starts(before.take(dealt)) | (before.take(dealt) == END)
+        self.shared = (~self.opens_block).astype(np.min_scalar_type(max_depth))
+
+    def step_along(self, longer: np.ndarray) -> _Step:
+        """The step to suffixes that are longer by the present depth. Their blocks rank the added symbols."""
+        blocks = np.cumsum(self.opens_block)
+        block_of_row = np.empty(len(blocks), np.min_scalar_type(blocks[-1]))
+        block_of_row[self.rows] = blocks
+        return _Step(self.depth, longer, block_of_row.take(longer))
+
+    def refine(self, step: _Step) -> None:
+        """Deal the rows out by the symbols before them. Neighbours stay in one block if they came from one."""
+        dealt = np.argsort(step.ranks.take(self.rows), kind="stable")
+        self.depth, self.rows = self.depth + step.length, step.longer.take(self.rows.take(dealt))
+        self.opens_block |= run_starts(np.cumsum(self.opens_block, dtype=np.int32).take(dealt))
+        self.shared += ~self.opens_block * self.shared.dtype.type(step.length)
 
 
 def later_occurrences(merged: Transform, shared: np.ndarray, length: int) -> np.ndarray:

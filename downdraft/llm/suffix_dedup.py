@@ -13,6 +13,7 @@ by anchors that equal windows share (see ``minimizers``), and each bucket is mer
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,7 +42,7 @@ class MergeSizes:
     """Bytes of fragments per shard, per bucket, and at most under one anchor. They do not affect results."""
 
     shard_bytes: int = 2**14
-    bucket_bytes: int = 2**16
+    bucket_bytes: int = 3 * 2**14
     anchor_bytes: int = 2**17
 
 
@@ -152,7 +153,7 @@ def _later_windows(bucket: pa.Table, window: int, shard_bytes: int) -> pa.Table:
     contents = fragments["bytes"].combine_chunks()
     offsets = Texts.of(contents).offsets
     shards = [Transform.of(Texts.of(contents[rows])) for rows in even_slices(np.diff(offsets), shard_bytes)]
-    later = later_occurrences(*merge(shards, window), window)
+    later = later_occurrences(*merge(shards, window, stride=math.isqrt(window)), window)
 
     first_places = offsets + np.arange(len(offsets))
     starts, ends = unite_spans(later, later + 1)
