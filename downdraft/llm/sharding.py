@@ -24,6 +24,12 @@ from downdraft.plans.staging import stage
 OVERFULL_FACTOR = 2
 REPRODUCIBLE_DRAWS = 3
 
+# Splitters travel as JSON, which would otherwise round times to milliseconds.
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Splitting:
@@ -53,7 +59,7 @@ def assign_shards(
     """Add each row's ``shard``, from 0, and its ``slot``, which counts from 0 in key order within the shard.
 
     ``key`` is any orderable expression; a hash gives a shuffled order. Null keys sort first, and a
-    size that is null or below 1 counts as 1. A shard's size is off the mean by at most two ranges or
+    size that is null or below 1 counts as 1. A shard's size is off the mean by at most two ranges plus
     the largest row, so shards can be empty when rows are few.
 
     Rows with one key stay together unless they overfill a range. Then they are split in input order,
@@ -85,12 +91,12 @@ def _split(rows: DataFrame, n_shards: int, splitting: Splitting) -> tuple[Column
     for draw in count():
         splitters = F.sort_array(F.from_json(F.lit(f"[{','.join(sorted(chosen))}]"), splitters_type))
         in_ranges = rows.withColumn("number", count_up_to(splitters, F.col("position")))
-        totals = in_ranges.groupBy("number").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-        ranges = sorted(totals.collect())
+        totals = F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("n_rows")
+        ranges = sorted(in_ranges.groupBy("number").agg(*totals).collect())
         total_size = sum(part.size for part in ranges)
         target = total_size / splitting.n_ranges(n_shards, total_size)
         limit = target * (OVERFULL_FACTOR if draw else 1)
-        overfull = {part.number: True for part in ranges if part.size > limit and part.n_rows > 1}
+        overfull = {part.number: True for part in ranges if part.size - part.largest > limit}
         if not overfull:
             return splitters, ranges
         crowded = in_ranges.where(_entry(overfull, "boolean", F.col("number")))
@@ -108,8 +114,7 @@ def _weighted_sample(rows: DataFrame, step: float, draw: int) -> list[Row]:
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(draw), position), 11) / 2.0**53
     drawn = rows.where(chance * step < F.col("size")).groupBy("number", position.alias("position"))
     weighted = drawn.agg(F.sum(F.greatest("size", F.lit(step))).alias("weight")).orderBy("position")
-    precise = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return weighted.select("number", F.to_json("position", precise), "weight").collect()
+    return weighted.select("number", F.to_json("position", _MICROSECONDS), "weight").collect()
 
 
 def _quantiles(sample: Iterable[Row], target: float) -> Iterator[str]:
