@@ -72,7 +72,7 @@ def decontaminate(
     if other_parts:
         found = reduce(DataFrame.union, [_staged_matches(docs, _Index(part, limits)) for part in other_parts])
         per_document = found.groupBy("doc").agg(F.collect_set("matches").alias("matches"))
-        earlier = sheet.look_up(per_document, doc=document_key()).matches
+        earlier = sheet.look_up(per_document, doc=sheet.add(document_key())).matches
     schema = ", ".join(f"{name} {kind}" for name, kind in {**_REPORT, "cut_text": "string"}.items())
     report = sheet.add(in_batches(partial(_cut_leaks, index=_Index(last_part, limits)), schema, "text", earlier))
     return sheet.result(text=F.coalesce(report.cut_text, "text"), **{name: report[name] for name in _REPORT})

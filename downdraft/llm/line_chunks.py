@@ -43,7 +43,7 @@ def remove_repeated_chunks(
     its document; nothing is joined on a chunk, however common it is.
     """
     sheet = Worksheet(docs)
-    key, chunks = document_key(), chunks_of(F.col("text"), chunking)
+    key, chunks = sheet.add(document_key()), chunks_of(F.col("text"), chunking)
 
     by_fingerprint = _occurrences(docs, chunks).groupBy(fingerprint(F.col("content")))
     extremes = by_fingerprint.agg(F.min("place").alias("place"), F.max("place").alias("last"))
@@ -69,7 +69,7 @@ def chunks_of(text: Column, chunking: Chunking = Chunking()) -> Column:
     """A text's chunks: the 0-based ``start`` line, ``n_lines``, ``content``, and whether it is ``multi_line``."""
 
     def chunk(lines: Column, start: Column, end: Column) -> Column:
-        own = F.slice(lines, start + 1, end - start)
+        own = F.transform(F.sequence(start, end - 1), lambda at: F.get(lines, at))  # slice would copy all lines
         n_filled = F.array_size(F.filter(own, lambda line: F.ltrim(line, F.lit(" \t\r")) != ""))
         return F.struct(
             start.alias("start"),
@@ -116,7 +116,9 @@ def _chunk_ends(hashes: Column, min_lines: int) -> Column:
 
 
 def _occurrences(rows: DataFrame, chunks: Column) -> DataFrame:
-    found = rows.select(document_key().alias("doc"), F.inline(chunks)).where("multi_line")
+    """The key is computed before the chunks become rows, so that they do not each carry the whole text."""
+    listed = rows.select(document_key().alias("doc"), chunks.alias("chunks"))
+    found = listed.select("doc", F.inline_outer("chunks")).where("multi_line")
     return found.select(F.struct("doc", "start").alias("place"), F.col("content").cast("binary"))
 
 

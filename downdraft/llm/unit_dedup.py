@@ -58,7 +58,7 @@ def remove_repeated_units(
     per_document = later.agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("units"))
 
     sheet = Worksheet(docs)
-    later_units = sheet.look_up(per_document, doc=document_key()).units
+    later_units = sheet.look_up(per_document, doc=sheet.add(document_key())).units
     edit = sheet.add(in_batches(partial(_cut_passages, min_chars=min_chars), _EDIT, "text", later_units))
     return sheet.result(text=edit.text, n_removed_chars=edit.n_removed_chars, removed=edit.removed)
 

@@ -48,7 +48,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     judged = with_group_summary(in_classes, "alias_class", blocked_alias, spread_by="url")
 
     sheet, url = Worksheet(pages), F.col("url")
-    found = sheet.look_up(once_per_salt(judged), url=url, salt=page_salt)
+    found = sheet.look_up(once_per_salt(judged), url=url, salt=sheet.add(page_salt))
     return sheet.result(
         host=url_host(url),
         path=url_path(url),
