@@ -73,8 +73,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _after_cuts(docs: DataFrame, was_cut: Column) -> DataFrame:
     """Recount the documents that were cut, and drop those without a letter or digit left. Others stay as they are."""
-    remaining = docs.where(~was_cut | F.col("text").rlike(r"[\p{L}\p{N}]"))
-    return remaining.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+    # Spark would copy the operator into a plain filter and so run it twice; a row is emitted once or not at all.
+    once_if_kept = F.when(~was_cut | F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit([1]))
+    recounted = docs.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+    return recounted.withColumn("once", F.explode(once_if_kept)).select(*COLUMNS)
 
 
 if __name__ == "__main__":
