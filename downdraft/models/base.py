@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,20 +18,27 @@ class ModelOptions:
 
     ``weighting`` says how the drop network's loss uses the imbalance weight: "uniform" multiplies
     every row by it, and "positive" only the drops, which really balances the classes.
+
+    A network's training rows are dealt into blocks of about ``block_rows``, whose copies of it are
+    averaged after each epoch. Larger blocks give more steps in a row per epoch, and fewer tasks; with
+    one block for all rows it is plain mini-batch training.
+
+    Forests cut each feature into ``max_bins``, and split as many nodes per pass as fit ``split_memory_mb``.
     """
 
     seed: int = 42
     epochs: int = 100
     weighting: str = "uniform"
+    block_rows: int = 4_096
     trees: int = 100
     max_depth: int = 10
+    max_bins: int = 32
+    split_memory_mb: int = 256
     kernel_features: int = 512
 
     def __post_init__(self) -> None:
         require_choice("weighting", self.weighting, ("uniform", "positive"))
-        require_positive(
-            epochs=self.epochs, trees=self.trees, max_depth=self.max_depth, kernel_features=self.kernel_features
-        )
+        require_positive(**{name: value for name, value in asdict(self).items() if name not in ("seed", "weighting")})
 
 
 @dataclass(frozen=True, eq=False)

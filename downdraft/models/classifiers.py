@@ -14,7 +14,7 @@ from downdraft.models.forest import fit_forest_classifier
 from downdraft.models.logistic import fit_logistic
 from downdraft.models.losses import CrossEntropy
 from downdraft.models.optimisers import Adam
-from downdraft.models.search import Search, outputs_by_number, with_history, with_settings
+from downdraft.models.search import Search, outputs_by_number, scores_by_epoch, with_history, with_settings
 from downdraft.models.svm import fit_svm
 from downdraft.models.training import Recipe, Setting, TrainingRun, train_networks
 from downdraft.operators.classification_reports import CLASSIFICATION_METRICS, classification_metrics
@@ -98,17 +98,15 @@ def tune_drop_network(
 
 def learning_curve(run: TrainingRun, dataset: Dataset) -> DataFrame:
     """Per epoch: the training loss, and the training and test accuracy at even odds."""
-    scored = outputs_by_number(dataset.test, run.models, "epoch", "probability")
-    predicted = scored.withColumn("prediction", _exceeds("probability", EVEN_CUTOFFS.evaluation))
-    return with_history(_test_report(predicted, "epoch", dataset), run).select(
+    return with_history(scores_by_epoch(run, dataset.test, CrossEntropy()), run).select(
         "epoch",
         "learning_rate",
         "batch_size",
-        "n_train",
+        F.lit(dataset.n_train).cast("bigint").alias("n_train"),
         "n_test",
         "train_loss",
         F.col("train_score").alias("train_accuracy"),
-        F.col("accuracy").alias("test_accuracy"),
+        F.col("test_score").alias("test_accuracy"),
     )
 
 

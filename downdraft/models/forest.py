@@ -85,4 +85,10 @@ def _training_vectors(dataset: Dataset, scaler: Scaler) -> DataFrame:
 
 
 def _size(options: ModelOptions) -> dict[str, Any]:
-    return {"numTrees": options.trees, "maxDepth": options.max_depth, "seed": options.seed, "maxMemoryInMB": 64}
+    return {
+        "numTrees": options.trees,
+        "maxDepth": options.max_depth,
+        "maxBins": options.max_bins,
+        "maxMemoryInMB": options.split_memory_mb,
+        "seed": options.seed,
+    }

@@ -31,9 +31,9 @@ Summary = Sequence[np.ndarray]
 _PARTIALS = "part int, summary binary"
 
 
-def block_count(n_rows: int, preferred: int = PREFERRED_BLOCKS) -> int:
+def block_count(n_rows: int) -> int:
     """The preferred number of blocks, unless they would then be too large or too small."""
-    return max(-(-n_rows // LARGEST_BLOCK_ROWS), min(preferred, n_rows // SMALLEST_BLOCK_ROWS), 1)
+    return max(-(-n_rows // LARGEST_BLOCK_ROWS), min(PREFERRED_BLOCKS, n_rows // SMALLEST_BLOCK_ROWS), 1)
 
 
 def to_matrix(arrays: pa.Array) -> np.ndarray:
@@ -46,17 +46,37 @@ def sum_slices(summarise: Callable[[np.ndarray], Summary], matrix: np.ndarray) -
     return _add(map(summarise, np.split(matrix, range(SLICE_ROWS, len(matrix), SLICE_ROWS))))
 
 
+def column_sums(rows: DataFrame, values: Column, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """In one pass and without caching: the ``n`` and ``total`` of each ``position`` of the rows' measurements.
+
+    ``measure`` turns a matrix of the array column ``values`` into one of measurements, where NaN is none.
+    """
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            measured = measure(to_matrix(batch["values"]))
+            counts, totals = (~np.isnan(measured)).sum(axis=0), np.nansum(measured, axis=0)
+            yield pa.record_batch({"position": np.arange(len(counts), dtype=np.int32), "n": counts, "total": totals})
+
+    sums = rows.select(values.alias("values")).mapInArrow(sum_batches, "position int, n bigint, total double")
+    return sums.groupBy("position").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
 class RowBlocks:
-    """A context that caches the array column ``values`` of about ``n_rows`` bars as matrices."""
+    """A context that caches the array column ``values`` of about ``n_rows`` bars as matrices.
+
+    A plain sum does not depend on how the rows are divided. A fit that does fixes ``block_rows``,
+    and a task then takes as many of those blocks as make up a usual one.
+    """
 
-    def __init__(self, bars: DataFrame, values: Column, n_rows: int, preferred_blocks: int = PREFERRED_BLOCKS):
+    def __init__(self, bars: DataFrame, values: Column, n_rows: int, block_rows: int | None = None):
         def pack(rows: pa.Table) -> pa.Table:
             matrix = to_matrix(rows.sort_by("hash")["values"].combine_chunks())
             return pa.table({"block": rows["block"][:1], "matrix": [pickle.dumps(matrix)]})
 
         self.n_rows = n_rows
-        self.count = block_count(n_rows, preferred_blocks)
-        self._partitions = min(self.count, MAX_PARTITIONS)
+        self.count = -(-n_rows // block_rows) if block_rows else block_count(n_rows)
+        self._partitions = min(self.count, block_count(n_rows), MAX_PARTITIONS)
         self._blocks = (
             bars.select(F.xxhash64(*BAR_KEY).alias("hash"), values.alias("values"))
             .withColumn("block", F.pmod("hash", F.lit(self.count)).cast("int"))
