@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from downdraft.conventions import BAR_KEY, EVEN_CUTOFFS, NETWORK_CUTOFFS
 from downdraft.models.dense import DenseModel, all_outputs, chosen_output
 from downdraft.operators.datasets import flagged_bars, scorable
+from downdraft.operators.reshape import union_all
 from downdraft.operators.scaling import Scaler
+from downdraft.plans import staging
 from downdraft.plans.staging import small_table
 from downdraft.sources.tables import SCHEMAS
 
-# Every task receives the models it applies, so their number must stay modest.
-MAX_MODELS = 256
+# Every task receives the models it applies, so more than these are applied in several passes.
+MODELS_PER_PASS = 64
 
 
 class SavedModel(NamedTuple):
@@ -28,11 +30,9 @@ class SavedModel(NamedTuple):
 def load_saved_models(table: DataFrame, stage: str, name: str | None = None) -> list[SavedModel]:
     """The table's models of one stage, or only those of one name, in the order of their ids."""
     wanted = table.where(F.col("stage") == stage).where(F.lit(name is None) | (F.col("model") == name))
-    records = wanted.limit(MAX_MODELS + 1).toArrow().sort_by("model_id").to_pylist()
-    if len(records) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models match; filter the table and apply them in parts")
+    batches = wanted.toArrow().sort_by("model_id").to_batches(MODELS_PER_PASS)
     models = []
-    for record in records:
+    for record in (record for batch in batches for record in batch.to_pylist()):
         scaler = Scaler(tuple(record["features"]), tuple(record["means"]), tuple(record["scales"]))
         model = DenseModel.from_layer_records(stage, record["model"], scaler, record["layers"])
         models.append(SavedModel(record["model_id"], record["horizon"], model))
@@ -48,14 +48,28 @@ def saved_models_table(spark: SparkSession, models: Sequence[SavedModel]) -> Dat
     return small_table(spark, rows, SCHEMAS["saved_models"])
 
 
+def in_passes(
+    apply: Callable[[DataFrame, Sequence[SavedModel]], DataFrame], rows: DataFrame, models: Sequence[SavedModel]
+) -> DataFrame:
+    """The union of ``apply`` over groups of ``MODELS_PER_PASS`` models. The rows are computed only once."""
+    if len(models) <= MODELS_PER_PASS:
+        return apply(rows, models)
+    staged = staging.stage(rows)
+    return union_all(apply(staged, models[at : at + MODELS_PER_PASS]) for at in range(0, len(models), MODELS_PER_PASS))
+
+
 def score_bars(features: DataFrame, classifiers: Sequence[SavedModel]) -> DataFrame:
     """Each scorable bar once per classifier, with ``model_id``, ``horizon``, ``probability`` and ``prediction``.
 
     The prediction uses the model's cut-off for publishing.
     """
+    return in_passes(_score, scorable(features), classifiers)
+
+
+def _score(bars: DataFrame, classifiers: Sequence[SavedModel]) -> DataFrame:
     cutoffs = [(NETWORK_CUTOFFS if saved.model.name == "network" else EVEN_CUTOFFS).flagging for saved in classifiers]
     probabilities = all_outputs([saved.model for saved in classifiers])
-    scored = scorable(features).select("*", F.posexplode(probabilities).alias("_position", "probability"))
+    scored = bars.select("*", F.posexplode(probabilities).alias("_position", "probability"))
     return scored.withColumns(
         {
             "model_id": _at_position([saved.model_id for saved in classifiers], "bigint"),
@@ -67,6 +81,10 @@ def score_bars(features: DataFrame, classifiers: Sequence[SavedModel]) -> DataFr
 
 def estimate_falls(flagged: DataFrame, regressors: Sequence[SavedModel]) -> DataFrame:
     """Each row once per regressor of its ``horizon``, with ``model_id`` and ``predicted_drop_pct``."""
+    return in_passes(_estimate, flagged, regressors)
+
+
+def _estimate(flagged: DataFrame, regressors: Sequence[SavedModel]) -> DataFrame:
     listing = [(saved.horizon, saved.model_id, position) for position, saved in enumerate(regressors)]
     by_horizon = small_table(flagged.sparkSession, listing, "horizon int, model_id bigint, _position int")
     estimate = chosen_output([saved.model for saved in regressors], F.col("_position"))

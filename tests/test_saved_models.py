@@ -9,6 +9,7 @@ import pytest
 from downdraft.conventions import BAR_KEY, CLASSIFICATION, REGRESSION
 from downdraft.jobs.stored_models import refit_saved_networks
 from downdraft.models import registry
+from downdraft.models.importance import masking_importance
 from downdraft.sources.stored_table import StoredTable
 from tests import brute_force
 from tests.builders import models_table, saved_model
@@ -68,6 +69,34 @@ def test_a_forecast_pairs_the_models_of_a_horizon(features, scorable, loaded):
     assert_same_rows(forecast.withColumnRenamed("predicted_drop_pct", "drop"), expected)
 
 
+def test_hundreds_of_models_are_applied_in_several_passes(spark, features, scorable):
+    models = [saved_model(number, CLASSIFICATION, 1, "logistic", ["rsi_14", "volume"], []) for number in range(300)]
+    loaded = registry.load_saved_models(models_table(spark, models), CLASSIFICATION)
+    scored = registry.score_bars(features.where("bar_id < 400"), loaded)
+    expected = pd.concat(outputs(model, scorable[scorable.bar_id < 400]) for model in models)
+    assert_same_rows(scored.selectExpr("model_id", "horizon", "bar_id", "probability AS output"), expected)
+
+
+def test_importance_is_the_rise_in_loss_with_a_feature_at_its_mean(features, panel, loaded):
+    def mean_loss(model: dict, rows: pd.DataFrame) -> float:
+        z = brute_force.last_layer_value(model, rows)
+        if model["stage"] == CLASSIFICATION:
+            return np.minimum(np.logaddexp(0, z) - rows.label * z, 100).mean()
+        error = abs(z - rows.fall)
+        return np.where(error <= 2, error**2 / 2, 2 * error - 2).mean()
+
+    expected = []
+    for model in MODELS:
+        horizon, target = (model["horizon"], "label") if model["stage"] == CLASSIFICATION else (1, "fall")
+        rows = brute_force.outcome_table(panel, horizon).dropna(subset=target)
+        for name, mean in zip(model["features"], model["means"], strict=True):
+            base, masked = mean_loss(model, rows), mean_loss(model, rows.assign(**{name: mean}))
+            expected.append((model["model_id"], name, len(rows), base, masked, masked - base))
+    found = masking_importance(features, sum(loaded.values(), [])).drop("stage", "horizon", "model")
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
+    assert masking_importance(features, []).count() == 0
+
+
 def test_without_models_nothing_is_forecast(features):
     assert registry.forecast_drops(features, [], []).count() == 0
 
