@@ -226,6 +226,7 @@ MODEL_INDICATORS = (
     volatility_ratio(),
 )
 INDICATOR_COLUMNS = tuple(output_columns(MODEL_INDICATORS))
+CONTEXT_ROWS = context_rows(MODEL_INDICATORS)
 
 # The bars at the start of each series on which the longest of those windows is not yet full.
 WARMUP_ROWS = reach([_merged(indicator.windows for indicator in MODEL_INDICATORS)])[0]

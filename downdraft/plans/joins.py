@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ FIELD_BYTES = 24
 
 @dataclass(frozen=True)
 class Lookup:
-    """A staged table with one row per key, and its measured size."""
+    """A stored table with one row per key, or a few, and its measured size."""
 
     table: DataFrame
     keys: list[str]
@@ -27,10 +28,13 @@ class Lookup:
     @classmethod
     def build(cls, table: DataFrame, *keys: str) -> Lookup:
         """Stage and measure a table of texts and fixed-width values."""
-        staged = stage(table)
-        texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-        n_rows, *text_bytes = staged.agg(F.count("*"), *texts).first()
-        return cls(staged, list(keys), n_rows, sum(filter(None, text_bytes)))
+        return cls.measure(stage(table), *keys)
+
+    @classmethod
+    def measure(cls, stored: DataFrame, *keys: str) -> Lookup:
+        texts = [F.sum(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string"]
+        n_rows, *text_bytes = stored.agg(F.count("*"), *texts).first()
+        return cls(stored, list(keys), n_rows, sum(filter(None, text_bytes)))
 
     @property
     def fits_broadcast(self) -> bool:
@@ -38,18 +42,23 @@ class Lookup:
         return self.n_rows * len(self.table.columns) * FIELD_BYTES + self.text_bytes <= limit
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Inner join on the keys.
+        """Inner join on the keys."""
+        return self.join(rows, lambda some_rows, facts: some_rows.join(facts, self.keys))
+
+    def join(self, rows: DataFrame, how: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """``how(rows, table)``, for any join on the keys that treats each of the rows on its own.
 
         A lookup that is small enough is broadcast. Otherwise only its rows for the hot keys are,
         of which there can be no more than ``MAX_RANGES``, and the other keys join by shuffle.
         """
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.keys)
+            return how(rows, F.broadcast(self.table))
         counts = rows.groupBy(*self.keys).count()
         is_hot = F.col("count") > range_rows(rows.sparkSession, rows.count())
         hot_keys = F.broadcast(stage(counts.where(is_hot).drop("count")))
-        hot = rows.join(F.broadcast(self.table.join(hot_keys, self.keys, "left_semi")), self.keys)
-        return hot.unionByName(rows.join(hot_keys, self.keys, "left_anti").join(self.table, self.keys))
+        hot_rows, hot_facts = (side.join(hot_keys, self.keys, "left_semi") for side in (rows, self.table))
+        other_rows = rows.join(hot_keys, self.keys, "left_anti")
+        return how(hot_rows, F.broadcast(hot_facts)).unionByName(how(other_rows, self.table))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the lookup, out of a table in which no key is hot."""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downdraft.functions.keys import not_after
+from downdraft.plans.joins import Lookup
 from downdraft.sources.tables import write_parquet
 from downdraft.sources.versions import Note, Versions
 
@@ -17,14 +19,19 @@ MAX_CHANGE_SETS = 16
 
 # Within a change set, the place from which it replaces each series. Readers of the rows skip it.
 _STARTS = "_series/starts"
+_ENDS = "_series/ends"
 
 
 class StoredTable:
     """A base folder plus the change sets merged since it was written.
 
     A merge replaces the rows with the same ``keys``. If the table has an ``order`` too, each key is
-    a series, and a merge replaces it from the first merged row on. Readers then need to know just
-    one position per series, so they hide the replaced rows without shuffling the table.
+    a series, and a merge replaces it from the first merged row on. Readers then need just one
+    position per series and change set. These are joined as a ``Lookup``, so a long series is never
+    shuffled, and the others only when the positions are too many to broadcast.
+
+    With ``end_rows``, each version also keeps a copy of that many last rows of the series it wrote,
+    so that work on new rows need not read the history. Such a table's merges must not remove rows.
 
     A merge writes only its own rows, so its cost follows the change and not the table. Once more
     than ``MAX_CHANGE_SETS`` have gathered they are folded together, or into a new base when they
@@ -32,11 +39,14 @@ class StoredTable:
     version and come back from ``facts``; jobs use them to recognise work they have done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = (), end_rows: int = 0
+    ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._keys = list(keys)
         self._order = list(order)
+        self._end_rows = end_rows
 
     def version(self) -> int:
         """How often the table has been replaced or merged into."""
@@ -53,10 +63,19 @@ class StoredTable:
         note = self._latest()
         return self._current(note, note["folders"], restrict)
 
+    def end_rows(self) -> int:
+        """How many last rows of each series the stored table keeps a copy of."""
+        return self._latest().get("end_rows", 0)
+
+    def ends(self) -> DataFrame:
+        """The current last ``end_rows`` rows of each series."""
+        return self._ends(self._latest()).drop("_version")
+
     def replace(self, rows: DataFrame, **facts: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        layout = {"schema": rows.schema.jsonValue(), "keys": self._keys, "order": self._order}
-        self._versions.publish({**layout, "folders": [self._write(rows)], "facts": facts})
+        series = {"keys": self._keys, "order": self._order, "end_rows": self._end_rows}
+        layout = {"schema": rows.schema.jsonValue(), **series}
+        self._versions.publish({**layout, "folders": [self._write_base(layout, rows)], "facts": facts})
         return self.read()
 
     def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None, **facts: Any) -> DataFrame:
@@ -84,6 +103,12 @@ class StoredTable:
         write_parquet(rows, self._versions.path_of(folder))
         return folder
 
+    def _write_base(self, note: Note, rows: DataFrame) -> str:
+        folder = self._write(rows)
+        if note.get("end_rows"):
+            self._write_ends(note, folder, self._current(note, [folder]))
+        return folder
+
     def _write_change_set(self, note: Note, rows: DataFrame, withdrawn: DataFrame | None) -> str:
         version = F.lit(self.version() + 1).alias("_version")
         folder = self._write(rows.to(_schema(note)).select("*", version))
@@ -93,8 +118,24 @@ class StoredTable:
                 places = places.unionByName(withdrawn.select(places.columns))
             starts = places.groupBy(*self._keys).agg(F.min(F.struct(*self._order)).alias("start"))
             write_parquet(starts.select(*self._keys, "start.*", version), self._versions.path_of(f"{folder}/{_STARTS}"))
+        if note.get("end_rows"):
+            starts = self._replaced(note, [folder])
+            surviving = _not_replaced(note, self._ends(note), starts)
+            earlier = surviving.join(starts, self._keys, "left_semi").drop("_version")
+            self._write_ends(note, folder, self._current(note, [folder]).unionByName(earlier).select("*", version))
         return folder
 
+    def _write_ends(self, note: Note, folder: str, rows: DataFrame) -> None:
+        from_end = F.row_number().over(Window.partitionBy(*note["keys"]).orderBy(*map(F.desc, note["order"])))
+        ends = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= note["end_rows"])
+        write_parquet(ends.drop("_from_end"), self._versions.path_of(f"{folder}/{_ENDS}"))
+
+    def _ends(self, note: Note) -> DataFrame:
+        ends = self._scan(_schema(note), [f"{folder}/{_ENDS}" for folder in note["folders"]])
+        if change_sets := note["folders"][1:]:
+            ends = _not_replaced({**note, "order": []}, ends, self._replaced(note, change_sets))
+        return ends
+
     def _compacted(self, note: Note, folders: list[str]) -> list[str]:
         """The folders, or fewer that hold the same rows once too many change sets have gathered."""
         base, *change_sets = folders
@@ -102,7 +143,7 @@ class StoredTable:
             return folders
         size_of = self._versions.root.size_of
         if sum(map(size_of, change_sets)) > size_of(base):
-            return [self._write(self._current(note, folders).hint("rebalance"))]
+            return [self._write_base(note, self._current(note, folders).hint("rebalance"))]
         changes = self._current(note, change_sets).hint("rebalance")
         return [base, self._write_change_set(note, changes, withdrawn=self._replaced(note, change_sets))]
 
@@ -123,15 +164,22 @@ class StoredTable:
         """The rows of these folders that no later one of them replaces."""
         rows = restrict(self._scan(_schema(note), folders))
         if folders[1:]:
-            replaces = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in note["keys"]]
-            replaces.append(F.expr("new._version > coalesce(old._version, 0)"))
-            if note["order"]:
-                start, place = ([F.col(f"{side}.{name}") for name in note["order"]] for side in ("new", "old"))
-                replaces.append(not_after(start, place))
             replaced = restrict(self._replaced(note, folders[1:]))
-            rows = rows.alias("old").join(replaced.alias("new"), replaces, "left_anti")
+            if note["order"]:
+                rows = Lookup.measure(replaced, *note["keys"]).join(rows, partial(_not_replaced, note))
+            else:
+                rows = _not_replaced(note, rows, replaced)
         return rows.select(_schema(note).names)
 
 
+def _not_replaced(note: Note, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    replaces = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in note["keys"]]
+    replaces.append(F.expr("new._version > coalesce(old._version, 0)"))
+    if note["order"]:
+        start, place = ([F.col(f"{side}.{name}") for name in note["order"]] for side in ("new", "old"))
+        replaces.append(not_after(start, place))
+    return rows.alias("old").join(replaced.alias("new"), replaces, "left_anti")
+
+
 def _schema(note: Note) -> StructType:
     return StructType.fromJson(note["schema"]).toNullable()

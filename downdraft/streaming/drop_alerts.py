@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from downdraft.conventions import BAR_KEY
 from downdraft.models.registry import SavedModel, score_bars
 from downdraft.operators.cleaning import drop_incomplete
-from downdraft.operators.indicators import add_indicators
+from downdraft.operators.indicators import CONTEXT_ROWS, add_indicators
 from downdraft.operators.revisions import revised_features
 from downdraft.plans.series import BY_SYMBOL
+from downdraft.sources.series_history import history_for, series_table
 from downdraft.sources.stored_table import StoredTable
 from downdraft.streaming.base import BatchwiseJob
 
@@ -26,7 +27,7 @@ class DropAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, path: str, classifiers: Sequence[SavedModel]):
         super().__init__(spark, path)
         self.classifiers = classifiers
-        self.features = StoredTable(spark, f"{path}/features", BY_SYMBOL.groups, BY_SYMBOL.order)
+        self.features = series_table(spark, f"{path}/features", BY_SYMBOL, CONTEXT_ROWS)
         self.alerts = StoredTable(spark, f"{path}/alerts", BY_SYMBOL.groups, BY_SYMBOL.order)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ class DropAlerts(BatchwiseJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.features.exists():
-            revised = self.features.merge(revised_features(self.features.read(), batch, BY_SYMBOL))
+            history = history_for(self.features, batch, BY_SYMBOL, CONTEXT_ROWS)
+            revised = self.features.merge(revised_features(history, batch, BY_SYMBOL))
         else:
             revised = self.features.replace(add_indicators(batch, keep_state=True))
         flagged = score_bars(revised, self.classifiers).where("prediction = 1")

@@ -11,6 +11,7 @@ from downdraft.operators.cleaning import drop_incomplete
 from downdraft.operators.labels import drop_label, later, per_horizon, with_later_bars
 from downdraft.operators.revisions import changed_tails
 from downdraft.plans.series import BY_SYMBOL
+from downdraft.sources.series_history import history_for, series_table
 from downdraft.sources.stored_table import StoredTable
 from downdraft.streaming.base import BatchwiseJob
 
@@ -26,16 +27,16 @@ class DropLabels(BatchwiseJob):
         super().__init__(spark, path)
         self.horizons = horizons
         self.drop_pct = drop_pct
-        self.closes = StoredTable(spark, f"{path}/closes", BY_SYMBOL.groups, BY_SYMBOL.order)
+        self.closes = series_table(spark, f"{path}/closes", BY_SYMBOL, context=max(horizons))
         self.labels = StoredTable(spark, f"{path}/labels", BY_SYMBOL.groups, BY_SYMBOL.order)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return drop_incomplete(arrivals).select(*BAR_KEY, "close")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bars = batch
+        bars, context = batch, max(self.horizons)
         if self.closes.exists():
-            bars = changed_tails(self.closes.read(), batch, BY_SYMBOL, context=max(self.horizons))
+            bars = changed_tails(history_for(self.closes, batch, BY_SYMBOL, context), batch, BY_SYMBOL, context)
         ahead = with_later_bars(self.closes.merge(bars), self.horizons, ["close", "ts"])
         labels = per_horizon(ahead, self.horizons, self._label).where("label IS NOT NULL")
         self.labels.merge(labels.drop("close"))

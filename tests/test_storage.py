@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from downdraft.plans.joins import BROADCAST_BYTES_SETTING
 from downdraft.plans.staging import small_table
 from downdraft.sources import stored_table
 from downdraft.sources.candidate_store import CandidateStore
 from downdraft.sources.stored_table import StoredTable
 from downdraft.sources.versions import Versions, unused_folders
 from tests.comparing import physical_plan
+from tests.measuring import task_totals
 
 
 def pairs(spark, values: dict):
@@ -64,6 +66,37 @@ def test_replaced_and_withdrawn_series_ends_survive_compaction(spark, tmp_path,
     assert "Exchange hashpartitioning" not in physical_plan(table.read())
 
 
+def test_a_long_series_is_not_shuffled_even_when_nothing_fits_a_broadcast(spark, tmp_path, configure, short_ranges):
+    rows = spark.range(3000).selectExpr("IF(id < 2000, 'hot', string(id % 50)) AS name", "id AS time", "0 AS value")
+    table = StoredTable(spark, str(tmp_path), ["name"], ["time"])
+    table.replace(rows)
+    table.merge(rows.where("time >= 1990").withColumn("value", F.lit(1)))
+    configure(BROADCAST_BYTES_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    current = table.read()
+    with task_totals(spark) as totals:
+        found = current.collect()
+    assert sorted(map(tuple, found)) == sorted((*row[:2], int(row.time >= 1990)) for row in rows.collect())
+    short_series_rows, positions = 2 * 1000, 51
+    assert totals["shuffled"] == short_series_rows + positions
+
+
+@pytest.mark.parametrize("base_rows", [9, 5000], ids=["into a new base", "into one change set"])
+def test_kept_ends_follow_merges_and_compaction(spark, tmp_path, monkeypatch, base_rows):
+    def series(name: str, times: range, value: int):
+        return small_table(spark, [(name, time, value) for time in times], "name string, time int, value int")
+
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), ["name"], ["time"], end_rows=3)
+    table.replace(series("a", range(-base_rows, 0), 0).union(series("b", range(-base_rows, 0), 0)))
+    merges = [("a", range(-5, 1)), ("new", range(2)), ("a", range(2)), ("a", range(2, 3))]
+    for value, (name, times) in enumerate(merges):
+        table.merge(series(name, times, value + 1).coalesce(1))
+    expected = [("a", 0, 3), ("a", 1, 3), ("a", 2, 4), *(("b", time, 0) for time in range(-3, 0))]
+    assert sorted(map(tuple, table.ends().collect())) == [*expected, ("new", 0, 2), ("new", 1, 2)]
+
+
 def test_a_failed_write_leaves_the_table_and_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     table = StoredTable(spark, str(tmp_path), ["key"])
