@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
@@ -27,7 +27,6 @@ PREFERRED_RANGE_ROWS = 50_000
 MIN_RANGES = 8
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 32_768
-MAX_SAMPLED_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -133,29 +132,24 @@ class KeyRanges:
         key = SortKey(df, ordering.columns)
         shared = before + after
         keys_per_range = max(2 * shared + 2, min(rows, max(32, 8 * shared)))
-        stride = max(
-            max(rows, sizes.total // MAX_RANGES) // keys_per_range, -(-sizes.longest // MAX_SAMPLED_KEYS), 1
-        )
+        stride = max(max(rows, sizes.total // MAX_RANGES) // keys_per_range, 1)
         shortest_tail = keys_per_range // 2
         if sizes.longest <= (keys_per_range + shortest_tail) * stride:
             return cls(ordering, key, [])
 
-        # The stride keeps even the longest group's sample near or below MAX_SAMPLED_KEYS.
+        # The sample has about keys_per_range keys for each of at most MAX_RANGES, and streams through a sort.
         sampled = F.shiftrightunsigned(F.xxhash64(*ordering.columns), 2) < 2**62 // stride
-        marks = (
-            df.where(sampled)
-            .dropna(subset=list(ordering.columns))
-            .groupBy(*ordering.groups)
-            .agg(F.sort_array(F.collect_set(SortKey(df, ordering.order).column)).alias("_keys"))
-            .where(F.size("_keys") > keys_per_range + shortest_tail)
-            .selectExpr(
-                *(f"`{name}`" for name in ordering.groups),
-                f"""explode(transform(
-                      sequence({keys_per_range}, size(_keys) - 1 - {shortest_tail}, {keys_per_range}),
-                      i -> array(_keys[i - {before}], _keys[i], _keys[i + {after}])))""",
-            )
-            .collect()
+        in_order = Window.partitionBy(*ordering.groups or [F.lit(0)]).orderBy(*ordering.order)
+        own_key = SortKey(df, ordering.order).column
+        sample = df.where(sampled).dropna(subset=list(ordering.columns))
+        numbered = sample.select(
+            *ordering.groups,
+            F.array(F.lag(own_key, before).over(in_order), own_key, F.lead(own_key, after).over(in_order)),
+            (F.row_number().over(in_order) - 1).alias("_earlier"),
+            F.lead(F.lit(True), shortest_tail).over(in_order).alias("_has_tail"),
         )
+        is_cut = f"_earlier > 0 AND _earlier % {keys_per_range} = 0 AND _has_tail"
+        marks = numbered.where(is_cut).drop("_earlier", "_has_tail").collect()
         return cls(ordering, key, sorted(Cut(*((*group, *mark) for mark in three)) for *group, three in marks))
 
     def in_cut_group(self) -> Column:
