@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,6 +24,13 @@ REGRESSION = "regression"
 CLASSIFIERS = ("logistic", "svm", "forest", "network")
 REGRESSORS = ("linear", "forest", "network")
 
+# Columns that datasets, models and reports put beside the features, which a feature cannot be named like.
+RESERVED_NAMES = (
+    *BAR_KEY,
+    *"actual bar_no close config_no epoch features future_drop_pct horizon label model model_id".split(),
+    *"predicted_drop_pct prediction probability score split target".split(),
+)
+
 
 class Cutoffs(NamedTuple):
     """What a classifier's output must exceed to count as a drop in reports and in published flags."""
@@ -34,6 +43,17 @@ EVEN_CUTOFFS = Cutoffs(evaluation=0.5, flagging=0.5)
 NETWORK_CUTOFFS = Cutoffs(evaluation=0.4, flagging=0.6)
 
 
+def column_names(headers: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A distinct, plain name for each CSV header: ``Stock Splits`` gives ``stock_splits``, ``Gain%`` ``gain_pct``."""
+    names, used = {}, {*RESERVED_NAMES, *taken}
+    for header in headers:
+        stem = "_".join(re.findall(r"[a-z0-9]+", header.lower().replace("%", " pct ")))
+        stem = stem if re.match(r"(?!later_)[a-z]", stem) else f"column_{stem}".rstrip("_")
+        names[header] = next(name for n in count(1) if (name := stem if n == 1 else f"{stem}_{n}") not in used)
+        used.add(names[header])
+    return names
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Fail early, with the names, when a table lacks columns that an operator needs."""
     absent = [name for name in dict.fromkeys(names) if name not in df.columns]

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+import sys
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downdraft.operators.cleaning import drop_incomplete, null_profile, sorted_preview
+from downdraft.conventions import BAR_VALUES
+from downdraft.operators.cleaning import drop_incomplete, sorted_preview
 from downdraft.operators.file_audit import ACCEPTED, audit_files
 from downdraft.operators.indicators import MODEL_INDICATORS, add_indicators, bar_number
 from downdraft.plans.joins import Lookup
 from downdraft.plans.ranges import Ordering
 from downdraft.plans.staging import scratch_scope, stage
 from downdraft.sources.feature_files import read_feature_files, write_feature_files
-from downdraft.sources.price_files import PriceFiles, read_price_lines
+from downdraft.sources.price_files import ALL, ExtraNumbers, PriceFiles, read_price_lines
 from downdraft.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -25,15 +27,22 @@ logger = logging.getLogger(__name__)
 # exact copies apart, and how rows are spread over files makes no difference.
 BY_VALUES = Ordering("symbol", ("ts", "close", "open", "high", "low", "volume", "line_id"))
 
-LOGGED_REFUSALS = 20
-
 
 @dataclass(frozen=True)
 class PriceLoad:
-    """A loaded delivery: the ``audit`` of every file, and all the ``rows`` of the accepted ones."""
+    """A loaded delivery: the counts ``per_file``, and all the ``rows`` of the accepted ones.
+
+    ``extra_numbers`` gives the column of each further header that was kept, and ``left_out`` the others found.
+    """
 
-    audit: DataFrame
+    per_file: DataFrame
     rows: DataFrame
+    extra_numbers: Mapping[str, str]
+    left_out: Sequence[str]
+
+    @property
+    def audit(self) -> DataFrame:
+        return self.per_file.drop("n_missing")
 
     @property
     def bars(self) -> DataFrame:
@@ -47,7 +56,9 @@ class PriceLoad:
     @property
     def missing_values(self) -> DataFrame:
         """The missing values per column, before incomplete rows are dropped."""
-        return null_profile(self.rows)
+        accepted = self.per_file.where(F.col("status") == ACCEPTED)
+        counts = accepted.select(F.explode("n_missing").alias("column_name", "n"))
+        return counts.where("n > 0").groupBy("column_name").agg(F.sum("n").alias("n_missing"))
 
     @property
     def preview(self) -> DataFrame:
@@ -63,47 +74,75 @@ class PriceLoad:
         for name, table in {"audit": self.audit, "missing_values": self.missing_values, "bars": self.bars}.items():
             StoredTable(table.sparkSession, f"{path}/{name}").replace(table)
 
+    def publish_audit(self, path: str) -> None:
+        """Store just the ``audit`` table under ``path``."""
+        StoredTable(self.audit.sparkSession, f"{path}/audit").replace(self.audit)
+        logger.info("stored the audit of every file at %s/audit", path)
+
+    def publish_features(self, path: str) -> DataFrame:
+        """Publish the complete rows with ``bar_no`` and the indicators as CSV, and the audit; read the rows back."""
+        self.publish_audit(path)
+        features = add_indicators(drop_incomplete(self.rows), [*MODEL_INDICATORS, bar_number()], BY_VALUES)
+        others = features.drop("symbol", "bar_no", "line_id").columns
+        folder = write_feature_files(features.select("symbol", "bar_no", *others), path)
+        logger.info("wrote the feature files to %s", folder)
+        return read_feature_files(features.sparkSession, path)
+
+    def extra_values(self, bars: DataFrame) -> DataFrame:
+        """This load's bars once per further column, with its header as ``column_name`` and its ``value``."""
+        headers = F.lit(list(self.extra_numbers)).cast("array<string>")
+        values = F.map_from_arrays(headers, F.array(*self.extra_numbers.values()).cast("array<double>"))
+        return bars.select("symbol", "ts", *BAR_VALUES, F.explode(values).alias("column_name", "value"))
+
     def log_problems(self) -> None:
-        refused = self.refused_files.orderBy("file_name").take(LOGGED_REFUSALS + 1)
-        for file in refused[:LOGGED_REFUSALS]:
+        """Name every refused file, fetching one partition of them at a time, and the columns that lack values."""
+        for file in self.refused_files.select("file_name", "status").toLocalIterator():
             logger.warning("refused %s: %s", file.file_name, file.status)
-        if len(refused) > LOGGED_REFUSALS:
-            logger.warning("refused %d files in all; the audit lists each", self.refused_files.count())
+        if self.extra_numbers or self.left_out:
+            logger.warning("further columns kept: %s; left out: %s", self.extra_numbers, list(self.left_out))
         if missing := dict(self.missing_values.collect()):
             logger.warning("missing values by column: %s", missing)
 
-    def log_preview(self) -> None:
-        for bar in self.preview.collect():
-            logger.info("first bars: %s", bar.asDict())
+    def show_preview(self) -> None:
+        """Print the first five clean bars to standard error."""
+        print(self.preview.toArrow().to_pandas().to_string(index=False), file=sys.stderr)
 
 
-def load_prices(spark: SparkSession, input_path: str, extra_numbers: Mapping[str, str] | None = None) -> PriceLoad:
+def load_prices(spark: SparkSession, input_path: str, extra_numbers: ExtraNumbers = None) -> PriceLoad:
     """Read and validate the price files at ``input_path``, and log refused files and missing values.
 
+    ``extra_numbers`` names further columns to keep. With ``ALL``, every further column is kept in
+    which an accepted file holds a number. Rows that lack a number in a kept column are incomplete.
     The lines are parsed once and staged, since the audit must be complete before any row is used.
     """
     files = PriceFiles.from_lines(read_price_lines(spark, input_path), extra_numbers)
     rows = stage(files.rows())
-    audit = Lookup.build(audit_files(files.files(), rows), "file_name")
-    values = ["symbol", "ts", *files.numbers, "line_id"]
-    accepted = audit.attach(rows.select("file_name", *values)).where(F.col("status") == ACCEPTED)
-    load = PriceLoad(audit.table, accepted.select(*values))
+    left_out = _headers_without_numbers(files, rows) if extra_numbers == ALL else []
+    rows = rows.drop(*(files.headers[header] for header in left_out))
+    files = replace(files, headers={header: name for header, name in files.headers.items() if header not in left_out})
+
+    values = ["symbol", "ts", *files.numbers]
+    per_file = stage(audit_files(files.files(), rows, profiled=values))
+    accepted = Lookup.measure(per_file.where(F.col("status") == ACCEPTED).select("file_name"), "file_name")
+    load = PriceLoad(per_file, accepted.attach(rows).select(*values, "line_id"), files.extra_numbers, left_out)
     load.log_problems()
     return load
 
 
+def _headers_without_numbers(files: PriceFiles, rows: DataFrame) -> list[str]:
+    names = list(files.extra_numbers.values())
+    accepted = audit_files(files.files(), rows, profiled=names).where(F.col("status") == ACCEPTED)
+    n_numbers = (F.sum(F.col("n_rows") - F.col("n_missing")[name]).alias(name) for name in names)
+    found = accepted.agg(F.count("*"), *n_numbers).first()
+    return [header for header, name in files.extra_numbers.items() if not found[name]]
+
+
 @scratch_scope()
 def build_feature_files(
-    spark: SparkSession, input_path: str, output_path: str, extra_numbers: Mapping[str, str] | None = None
+    spark: SparkSession, input_path: str, output_path: str, extra_numbers: ExtraNumbers = None
 ) -> DataFrame:
     """Clean the price files, add ``bar_no`` and the indicators, publish them as CSV and read that back.
 
     The audit of the files is stored beside them, under ``audit``.
     """
-    load = load_prices(spark, input_path, extra_numbers)
-    StoredTable(spark, f"{output_path}/audit").replace(load.audit)
-    features = add_indicators(drop_incomplete(load.rows), [*MODEL_INDICATORS, bar_number()], BY_VALUES)
-    others = features.drop("symbol", "bar_no", "line_id").columns
-    folder = write_feature_files(features.select("symbol", "bar_no", *others), output_path)
-    logger.info("wrote the feature files to %s", folder)
-    return read_feature_files(spark, output_path)
+    return load_prices(spark, input_path, extra_numbers).publish_features(output_path)

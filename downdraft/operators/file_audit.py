@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downdraft.functions.missing import all_present
+from downdraft.functions.missing import all_present, is_missing
 
 ACCEPTED = "accepted"
 
 
-def audit_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+def audit_files(files: DataFrame, rows: DataFrame, profiled: Sequence[str] = ()) -> DataFrame:
     """One row per file, from ``PriceFiles.files`` and ``PriceFiles.rows``.
 
     A file without a date column, or with even one unreadable date, is refused whole: its other
-    dates cannot be trusted either. Accepted files load all their complete rows.
+    dates cannot be trusted either. Accepted files load all their complete rows. If columns are
+    ``profiled``, the same aggregation gives their missing values as the map ``n_missing``.
     """
     values = [name for name in rows.columns if name != "ts"]
+    missing = [(F.lit(name), F.count_if(is_missing(rows, name))) for name in profiled]
     counts = rows.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("status") == "unreadable").alias("n_bad_dates"),
         F.count_if(~all_present(rows, values)).alias("n_incomplete"),
+        *([F.create_map(*chain(*missing)).alias("n_missing")] if profiled else []),
     )
     status = F.when(~F.col("has_date"), "no_date_column").when(F.col("n_bad_dates") > 0, "bad_date").otherwise(ACCEPTED)
     loaded = F.when(F.col("status") == ACCEPTED, F.col("n_rows") - F.col("n_incomplete")).otherwise(0)
     return (
         files.join(counts, "file_name", "left")
         .fillna(0)
-        .select("file_name", status.alias("status"), "missing_columns", "n_rows", "n_bad_dates", "n_incomplete")
+        .select("file_name", status.alias("status"), "missing_columns", *counts.columns[1:])
         .withColumn("n_loaded", loaded)
     )

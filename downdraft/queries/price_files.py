@@ -10,6 +10,7 @@ from downdraft.jobs.ingest import build_feature_files, load_prices
 from downdraft.operators.file_audit import audit_files
 from downdraft.plans.staging import scratch_folder
 from downdraft.queries.inputs import FEATURES_CTE, INDICATORS_LIST, IS_COMPLETE, VALUES_LIST, statement
+from downdraft.sources.outputs import output_folder
 from downdraft.sources.price_files import HEADERS, PriceFiles
 from downdraft.sources.tables import read_table, table_path
 
@@ -91,9 +92,10 @@ PRICE_FILE_AUDIT_SQL = statement(
 
 
 def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete bars of all acceptable files. Refusals, missing values and the first five bars are logged."""
+    """The complete bars of all acceptable files. The audit is stored, problems are logged and five bars shown."""
     load = load_prices(spark, table_path(data_dir, "price_lines"))
-    load.log_preview()
+    load.publish_audit(output_folder(spark, "load_and_clean"))
+    load.show_preview()
     return load.bars
 
 

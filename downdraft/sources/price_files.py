@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downdraft.conventions import column_names
 from downdraft.functions import text_fields
+from downdraft.operators.indicators import INDICATOR_COLUMNS
 from downdraft.plans.joins import Lookup
 from downdraft.plans.staging import stage
 from downdraft.sources.tables import SCHEMAS
@@ -29,6 +32,10 @@ HEADERS = {
     "Volume": "volume",
 }
 TEXTS = ("date_text", "symbol")
+TAKEN_NAMES = (*HEADERS.values(), "line_id", "line_text", "file_name", "status", *INDICATOR_COLUMNS)
+
+ALL = "all"
+ExtraNumbers = Mapping[str, str] | Literal["all"] | None
 
 
 def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,17 +66,25 @@ class PriceFiles:
     layouts: Lookup
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, extra_numbers: Mapping[str, str] | None = None) -> PriceFiles:
-        """``extra_numbers`` maps further numeric headers to column names, as ``{"Dividends": "dividends"}``."""
+    def from_lines(cls, lines: DataFrame, extra_numbers: ExtraNumbers = None) -> PriceFiles:
+        """``extra_numbers`` maps further numeric headers to column names, as ``{"Dividends": "dividends"}``.
+
+        ``ALL`` takes every further header of the files that have a date column.
+        """
+        first_ids = Lookup.build(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")), "line_id")
+        names = text_fields.split_fields(F.col("line_text")).alias("_names")
+        first_lines = first_ids.matching(lines).select("file_name", F.col("line_id").alias("_header_id"), names)
+        if extra_numbers == ALL:
+            first_lines = stage(first_lines)
+            listed = first_lines.where(F.array_contains("_names", "Date")).select(F.explode("_names")).distinct()
+            extra_numbers = column_names(sorted({name for (name,) in listed.collect()} - HEADERS.keys()), TAKEN_NAMES)
         headers = {**HEADERS, **(extra_numbers or {})}
-        layouts = (
-            lines.groupBy("file_name")
-            .agg(F.min_by("line_text", "line_id").alias("_header"), F.min("line_id").alias("_header_id"))
-            .select("file_name", "_header_id", text_fields.split_fields(F.col("_header")).alias("_names"))
-            .withColumns({_place(name): F.array_position("_names", header) for header, name in headers.items()})
-            .drop("_names")
-        )
-        return cls(lines, headers, Lookup.build(layouts, "file_name"))
+        places = {_place(name): F.array_position("_names", header) for header, name in headers.items()}
+        return cls(lines, headers, Lookup.build(first_lines.withColumns(places).drop("_names"), "file_name"))
+
+    @property
+    def extra_numbers(self) -> dict[str, str]:
+        return {header: name for header, name in self.headers.items() if header not in HEADERS}
 
     @property
     def numbers(self) -> list[str]:

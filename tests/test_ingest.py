@@ -12,8 +12,12 @@ from downdraft.conventions import BAR_VALUES
 from downdraft.functions import text_fields
 from downdraft.jobs.ingest import build_feature_files, load_prices
 from downdraft.plans.staging import small_table
+from downdraft.queries.price_files import load_and_clean
 from downdraft.sources.feature_files import read_feature_files, write_feature_files
-from downdraft.sources.price_files import PriceFiles, read_price_lines
+from downdraft.sources.outputs import OUTPUT_SETTING
+from downdraft.sources.price_files import ALL, PriceFiles, read_price_lines
+from downdraft.sources.stored_table import StoredTable
+from downdraft.sources.tables import SCHEMAS, table_path
 from tests import brute_force
 from tests.comparing import assert_same_rows, to_pandas
 
@@ -125,10 +129,38 @@ def test_feature_files_from_files_that_many_tasks_share(spark, panel, tmp_path,
 
 def test_odd_values_survive_csv_and_a_second_write_replaces_the_first(spark, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Europe/Amsterdam")
-    symbols = [" padded ", 'a,"b"\nc', "back\\slash\\", "Öl 商会", "#hash", "null", "x" * 5000, None]
-    instants = pd.to_datetime(["2021-10-31 00:30:00.000001", "1850-01-01 00:00:00.000000"] * 4, utc=True)
-    numbers = [0.1 + 0.2, 1e-300, -1e300, None, 5e-324, 0.0, 1 / 3, 2.0]
+    symbols = [" padded ", 'a,"b"\nc', "back\\slash\\", "Öl 商会", "#hash", "null", "x" * 5000, None, "", '""']
+    instants = pd.to_datetime(["2021-10-31 00:30:00.000001", "1850-01-01 00:00:00.000000"] * 5, utc=True)
+    numbers = [0.1 + 0.2, 1e-300, -1e300, None, 5e-324, 0.0, 1 / 3, 2.0, 3.0, None]
     table = small_table(spark, zip(symbols, instants, numbers, strict=True), "symbol string, ts timestamp, x double")
     write_feature_files(spark.range(3), str(tmp_path))
     write_feature_files(table, str(tmp_path))
     assert_same_rows(read_feature_files(spark, str(tmp_path)), table, atol=0, rtol=0)
+
+
+def test_every_refused_file_is_logged_and_stored_and_five_bars_are_shown(spark, tmp_path, configure, caplog, capsys):
+    configure(OUTPUT_SETTING, tmp_path / "outputs")
+    good = ["Date,Company,Open,High,Low,Close,Volume", *(f"2020-01-0{day},ACME,1,1,1,1,1" for day in range(1, 8))]
+    lines = [*(("good.csv", line) for line in good), *((f"refused_{number}.csv", "Close") for number in range(27))]
+    archive = small_table(spark, [(number, *line) for number, line in enumerate(lines)], SCHEMAS["price_lines"])
+    archive.write.parquet(table_path(tmp_path, "price_lines"))
+
+    assert load_and_clean(spark, str(tmp_path)).count() == 7
+    audit = StoredTable(spark, f"{tmp_path}/outputs/load_and_clean/audit").read()
+    assert audit.where("status = 'no_date_column'").count() == caplog.text.count("no_date_column") == 27
+    assert capsys.readouterr().err.count("ACME") == 5
+
+
+def test_further_numeric_columns_are_found_without_being_named(spark, tmp_path):
+    header, bar = "Date,Company,Open,High,Low,Close,Volume", "A,1,1,1,1,1"
+    files = {
+        "a.csv": f"{header},Stock Splits,Venue,OBV\n2020-01-01,{bar},2,main,7\n2020-01-02,{bar},NA,main,7\n",
+        "b.csv": f"OBV,{header}\n8,2020-01-03,{bar}\n",
+        "refused.csv": f"{header},Venue,Dividends\nsoon,{bar},3,3\n",
+    }
+    load = load_prices(spark, write_files(tmp_path / "in", files), ALL)
+    assert load.extra_numbers == {"OBV": "obv_2", "Stock Splits": "stock_splits"}
+    assert load.left_out == ["Dividends", "Venue"]
+    assert dict(load.missing_values.collect()) == {"stock_splits": 2}
+    features = load.publish_features(f"{tmp_path}/out")
+    assert dict(load.extra_values(features).select("column_name", "value").collect()) == {"OBV": 7, "Stock Splits": 2}
