@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downdraft.conventions import CLASSIFICATION, HORIZONS
+from downdraft.conventions import CLASSIFICATION, column_names
 from downdraft.jobs import ingest, maintenance, two_stage
 from downdraft.jobs.classification import run_classification_stage
 from downdraft.jobs.regression import run_regression_stage
@@ -21,10 +22,12 @@ from downdraft.operators.cleaning import drop_incomplete
 from downdraft.operators.datasets import DatasetOptions
 from downdraft.operators.indicators import add_indicators
 from downdraft.session import build_session
+from downdraft.sources import plain_csv
 from downdraft.sources.feature_files import read_feature_files
+from downdraft.sources.price_files import ALL, TAKEN_NAMES, ExtraNumbers
 from downdraft.sources.stored_table import StoredTable
 from downdraft.sources.tables import SCHEMAS
-from downdraft.sources.versions import unused_folders
+from downdraft.sources.versions import Versions, unused_folders
 from downdraft.streaming.base import read_arrivals
 from downdraft.streaming.classifier_monitor import ClassifierMonitor
 from downdraft.streaming.clean_bars import CleanBars
@@ -32,8 +35,6 @@ from downdraft.streaming.drop_alerts import DropAlerts
 from downdraft.streaming.drop_labels import DropLabels
 from downdraft.streaming.latest_indicators import LatestIndicators
 
-SHOWN_ROWS = 100
-
 STREAMS = {
     "clean": CleanBars,
     "board": LatestIndicators,
@@ -43,6 +44,7 @@ STREAMS = {
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Options = TypeVar("Options", RunSettings, DatasetOptions, ModelOptions)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,16 +63,20 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
 def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the feature table, compare drop classifiers and publish the best one's flags."""
     settings, folder = _settings(args), RunFolder(spark, args.output)
-    if args.features:
-        folder.features.replace(read_feature_files(spark, args.input).withColumnRenamed("bar_no", "bar_id"))
-    else:
-        two_stage.store_feature_table(folder, _bars(spark, args))
+    folder.features.replace(_feature_rows(spark, args))
     return run_classification_stage(folder, settings)
 
 
 def regress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compare drop-size regressors on the flags that `classify` published."""
-    return run_regression_stage(RunFolder(spark, args.output), _settings(args))
+    """Compare drop-size regressors on flagged bars. Features, flags and settings default to those of `classify`."""
+    folder = RunFolder(spark, args.output)
+    settings, candidates = _settings(args, folder.settings()), None
+    if args.candidates:
+        candidates = plain_csv.import_candidates(spark, dict(args.candidates))
+        settings = replace(settings, horizons=list(dict(args.candidates)))
+    if args.features:
+        folder.features.replace(_read_features(spark, args.features))
+    return run_regression_stage(folder, settings, candidates)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,10 +84,19 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return two_stage.run_both_stages(_bars(spark, args), args.output, _settings(args))
 
 
-def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Flag and size drops with the best models of a finished run, and publish them."""
-    rows, models = add_indicators(drop_incomplete(_bars(spark, args))), RunFolder(spark, args.run).models
-    return StoredTable(spark, args.output).replace(forecast_with_best_models(rows, models, args.horizons))
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each horizon's candidates as plain CSV, and print the folders."""
+    folder = RunFolder(spark, args.run)
+    for horizon in args.horizons or folder.settings().horizons:
+        print(plain_csv.export_candidates(folder.candidates.read(horizon), horizon, args.output))
+
+
+def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Flag and size drops with the best models and the settings of a finished run, and publish them."""
+    folder = RunFolder(spark, args.run)
+    settings, rows = folder.settings(), _feature_rows(spark, args)
+    drops = forecast_with_best_models(rows, folder.models, args.horizons or settings.horizons, settings.cutoffs)
+    print(f"published {StoredTable(spark, args.output).replace(drops).count()} forecasts at {args.output}")
 
 
 def store(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,19 +145,23 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     _add_extra_numbers(add(features, "input", "output"))
 
     job = add(classify, "input", "output")
-    job.add_argument("--features", action="store_true", help="the input is what the `features` job wrote")
-    _add_bar_format(job)
+    _add_feature_format(job)
     _add_settings(job)
 
-    _add_settings(add(regress, "output"))
+    job = add(regress, "output")
+    job.add_argument("--features", metavar="PATH", help="feature files to use as the run's feature table")
+    job.add_argument("--candidates", type=_horizon_and_path, nargs="+", metavar="HORIZON=PATH", help="CSV candidates")
+    _add_settings(job)
 
     job = add(run, "input", "output")
     _add_bar_format(job)
     _add_settings(job)
 
+    add(export, "run", "output").add_argument("--horizons", type=int, nargs="+", help="by default, all of the run's")
+
     job = add(forecast, "input", "run", "output")
-    job.add_argument("--horizons", type=int, nargs="+", default=HORIZONS)
-    _add_bar_format(job)
+    job.add_argument("--horizons", type=int, nargs="+", help="by default, all of the run's")
+    _add_feature_format(job)
 
     job = add(store, "input", "output")
     job.add_argument("--features", action="store_true", help="keep the indicators too")
@@ -170,11 +189,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("downdraft").setLevel(logging.INFO)
     result = args.command(build_session(args.master), args)
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=40)
+        result.show(result.count(), truncate=40)
 
 
 def _add_extra_numbers(job: argparse.ArgumentParser) -> None:
     job.add_argument("--extra", nargs="+", default=[], metavar="HEADER", help="further numeric CSV columns to keep")
+    job.add_argument("--all-extra", action="store_true", help="keep every further CSV column that holds numbers")
 
 
 def _add_bar_format(job: argparse.ArgumentParser) -> None:
@@ -182,12 +202,17 @@ def _add_bar_format(job: argparse.ArgumentParser) -> None:
     _add_extra_numbers(job)
 
 
+def _add_feature_format(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--features", action="store_true", help="the input is CSV features, from `features` or any tool")
+    _add_bar_format(job)
+
+
 def _add_settings(job: argparse.ArgumentParser) -> None:
-    """Options that are left out keep the defaults of ``RunSettings``."""
+    """Options that are left out keep their defaults, or the values stored with the run."""
     group = job.add_argument_group("settings", argument_default=argparse.SUPPRESS)
     for name, kind in {"--horizons": int, "--learning-rates": float, "--batch-sizes": int}.items():
         group.add_argument(name, type=kind, nargs="+")
-    for name in "--seed", "--epochs", "--trees", "--max-depth", "--kernel-features":
+    for name in "--seed", "--epochs", "--block-rows", "--trees", "--max-depth", "--max-bins", "--kernel-features":
         group.add_argument(name, type=int)
     for name in "--drop-pct", "--train-fraction":
         group.add_argument(name, type=float)
@@ -198,16 +223,31 @@ def _add_settings(job: argparse.ArgumentParser) -> None:
     group.add_argument("--target-follows-horizon", action="store_true")
 
 
-def _settings(args: argparse.Namespace) -> RunSettings:
-    def given(options: type) -> dict[str, object]:
-        return {field.name: getattr(args, field.name) for field in fields(options) if field.name in args}
+def _settings(args: argparse.Namespace, defaults: RunSettings = RunSettings()) -> RunSettings:
+    def overridden(options: Options) -> Options:
+        given = {field.name: getattr(args, field.name) for field in fields(options) if field.name in args}
+        return replace(options, **given)
+
+    return replace(overridden(defaults), dataset=overridden(defaults.dataset), models=overridden(defaults.models))
+
+
+def _horizon_and_path(text: str) -> tuple[int, str]:
+    horizon, path = text.split("=", 1)
+    return int(horizon), path
+
+
+def _extra_numbers(args: argparse.Namespace) -> ExtraNumbers:
+    return ALL if args.all_extra else column_names(args.extra, TAKEN_NAMES)
+
 
-    dataset, models = DatasetOptions(**given(DatasetOptions)), ModelOptions(**given(ModelOptions))
-    return RunSettings(dataset=dataset, models=models, **given(RunSettings))
+def _read_features(spark: SparkSession, path: str) -> DataFrame:
+    if Versions(spark, path).count():
+        return read_feature_files(spark, path).withColumnRenamed("bar_no", "bar_id")
+    return plain_csv.read_feature_csv(spark, path)
 
 
-def _extra_numbers(args: argparse.Namespace) -> dict[str, str]:
-    return {header: "".join(c if c.isalnum() else "_" for c in header.lower()) for header in args.extra}
+def _feature_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _read_features(spark, args.input) if args.features else add_indicators(drop_incomplete(_bars(spark, args)))
 
 
 def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
