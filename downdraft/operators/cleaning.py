@@ -13,13 +13,15 @@ from downdraft.plans.steps import RunningMax, Shifted
 
 BY_ARRIVAL = Ordering("symbol", ("bar_id",))
 
-# What can be wrong with a complete bar. A jump of the size given is most likely an unadjusted split.
+# What can be wrong with a complete bar. A jump of the size given is most likely an unadjusted
+# split, from 3-for-2 or 2-for-3 up.
 PROBLEMS = {
     "price_not_positive": "least(open, high, low, close) <= 0",
     "high_below_low": "high < low",
+    "outside_range": "high >= low AND (least(open, close) < low OR greatest(open, close) > high)",
     "no_volume": "volume <= 0",
     "repeated_time": "ts = previous_ts",
-    "price_jump": "least(close, previous_close) > 0 AND try_divide(close, previous_close) NOT BETWEEN 0.6D AND 1.7D",
+    "price_jump": "least(close, previous_close) > 0 AND try_divide(close, previous_close) NOT BETWEEN 0.7D AND 1.4D",
 }
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from downdraft.conventions import BAR_KEY, BAR_VALUES
 from downdraft.functions.calendar import utc_date
 from downdraft.operators.revisions import current_bars
+from downdraft.plans.joins import Lookup
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
@@ -16,7 +17,25 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     It has the time and the id of the day's first bar. Incomplete bars are left out, and a bar that
     was sent more than once counts only in its last version.
     """
-    days = current_bars(bars).groupBy("symbol", utc_date("ts"))
+    return _rolled_up(current_bars(bars).groupBy("symbol", utc_date("ts"))).select(*BAR_KEY, *BAR_VALUES)
+
+
+def market_day_bars(bars: DataFrame, markets: DataFrame) -> DataFrame:
+    """Like ``daily_bars``, but per ``trading_day`` in the ``time_zone`` of each symbol's market.
+
+    The zone is the last valid one listed for the symbol, or else UTC. A day begins an hour before local
+    midnight, because feeds that change their clocks on another date stamp daily bars that much early.
+    """
+    noon = (F.lit(part) for part in (2000, 1, 1, 12, 0, 0))
+    listed = markets.where(F.try_make_timestamp(*noon, "time_zone").isNotNull())
+    zones = Lookup.build(listed.groupBy("symbol").agg(F.max_by("time_zone", "listing_id").alias("time_zone")), "symbol")
+    zoned = zones.join(current_bars(bars), lambda rows, facts: rows.join(facts, "symbol", "left"))
+    day = utc_date(F.from_utc_timestamp("ts", F.col("time_zone")) + F.expr("INTERVAL 1 HOUR")).alias("trading_day")
+    days = zoned.fillna("UTC", ["time_zone"]).groupBy("symbol", "time_zone", day)
+    return _rolled_up(days).select(*BAR_KEY, *BAR_VALUES, "trading_day", "time_zone")
+
+
+def _rolled_up(days: GroupedData) -> DataFrame:
     return days.agg(
         F.min_by("bar_id", "ts").alias("bar_id"),
         F.min("ts").alias("ts"),
@@ -25,4 +44,4 @@ def daily_bars(bars: DataFrame) -> DataFrame:
         F.min("low").alias("low"),
         F.max_by("close", "ts").alias("close"),
         F.sum("volume").alias("volume"),
-    ).select(*BAR_KEY, *BAR_VALUES)
+    )

@@ -1,6 +1,7 @@
 """Ready-made queries over a data folder (see ``sources.tables``), each a function of ``(spark, data_dir)``.
 
-They run the operators and jobs with default settings; jobs write to a fresh scratch folder. Where
-SQL can state a query's result, a constant beside the query does so in DuckDB's dialect, and the
-tests hold the two against each other.
+They run the operators and jobs with default settings. Scalers, models and reports are kept in a
+lasting folder (see ``sources.outputs``), and tables that a query returns whole in a scratch folder.
+Where SQL can state a query's result, a constant beside the query does so in DuckDB's dialect, and
+the tests hold the two against each other.
 """

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from downdraft.conventions import BAR_VALUES
 from downdraft.operators import drop_rates, labels
-from downdraft.queries.inputs import BARS_CTE, OUTCOMES_CTE, ROLLING_CTE, UTC_MONTH_START, complete_bars, statement
+from downdraft.operators.backtest import backtest
+from downdraft.queries.inputs import (
+    BARS_CTE,
+    IS_COMPLETE,
+    OUTCOMES_CTE,
+    ROLLING_CTE,
+    UTC_MONTH_START,
+    complete_bars,
+    statement,
+)
 from downdraft.sources.tables import read_table
 
 
@@ -108,3 +117,31 @@ CANDIDATE_OUTCOMES_SQL = statement(
     LEFT JOIN outcomes USING (bar_id, horizon)
     GROUP BY ALL""",
 )
+
+
+def candidate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short sales that the candidates would have opened, with each one's return and the running total."""
+    return backtest(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "drop_candidates"))
+
+
+CANDIDATE_BACKTEST_SQL = statement(
+    f"""
+    closes AS MATERIALIZED (
+        SELECT symbol, ts, arg_max(close, bar_id) AS close,
+            row_number() OVER (PARTITION BY symbol ORDER BY ts) AS bar_no
+        FROM price_bars WHERE {IS_COMPLETE} AND close > 0 GROUP BY symbol, ts),
+    flags AS MATERIALIZED (SELECT DISTINCT horizon, symbol, bar_no FROM closes JOIN drop_candidates USING (symbol, ts)),
+    entries(horizon, symbol, bar_no) AS (
+        SELECT horizon, symbol, min(bar_no) FROM flags GROUP BY ALL
+        UNION ALL
+        SELECT horizon, symbol, min(flags.bar_no) FROM entries JOIN flags USING (horizon, symbol)
+        WHERE flags.bar_no >= entries.bar_no + horizon GROUP BY ALL),
+    trades AS (
+        SELECT horizon, sale.symbol, sale.ts AS entry_ts, sale.close AS entry_close, cover.ts AS exit_ts,
+            cover.close AS exit_close, (sale.close - cover.close) / sale.close * 100 AS return_pct
+        FROM entries JOIN closes sale USING (symbol, bar_no)
+        LEFT JOIN closes cover ON cover.symbol = sale.symbol AND cover.bar_no = sale.bar_no + horizon)""",
+    """
+    SELECT *, if(exit_ts IS NULL, NULL, sum(return_pct) OVER (PARTITION BY horizon ORDER BY exit_ts)) AS total_pct
+    FROM trades""",
+)

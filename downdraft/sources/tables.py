@@ -15,6 +15,7 @@ SCHEMAS = {
     "price_bars": f"bar_id bigint, {_BAR}",
     "price_lines": "line_id bigint, file_name string, line_text string",
     "bar_updates": f"update_id bigint, issued_at timestamp, {_BAR}",
+    "symbol_markets": "listing_id bigint, symbol string, time_zone string",
     "drop_candidates": "symbol string, ts timestamp, horizon int",
     "classifier_scores": f"{_SCORED_BAR}, probability double, close double, later_close double",
     "regressor_scores": f"{_SCORED_BAR}, prediction double, close double, next_close double",
