@@ -41,7 +41,9 @@ KIND_NUMBERS = {tag: number for number, tags in enumerate(KINDS.values()) for ta
 HINT_BITS = {word: 1 << number for number, words in enumerate(HINTS.values()) for word in words.split()}
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("button canvas datalist iframe noscript object script select style svg template textarea title".split())
+_UNREAD = frozenset(
+    "button canvas datalist iframe noscript object script select style svg template textarea title".split()
+)
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 
 # Open elements that a start tag ends, beyond a paragraph.

@@ -96,8 +96,8 @@ def fit_extractor(pages: DataFrame, training: Training = Training(), path: str |
             for page in batch.to_pylist():
                 yield from _examples(**page, n_layouts=training.layouts_per_page)
 
-    dealt = pages.sparkSession.createDataFrame(sample).repartition(TRAINING_PARTITIONS)
-    examples = stage(dealt.sortWithinPartitions("number").mapInArrow(label_nodes, "features array<float>, label double"))
+    dealt = pages.sparkSession.createDataFrame(sample).repartition(TRAINING_PARTITIONS).sortWithinPartitions("number")
+    examples = stage(dealt.mapInArrow(label_nodes, "features array<float>, label double"))
     return fit_trees(examples, training.boosting, path)
 
 

@@ -57,7 +57,8 @@ class PieceModel:
         offsets = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
         joined = pc.binary_join(list_array(offsets, self.surfaces.take(ids)), b"")
         if self.adds_space or self.trims_spaces:
-            joined = pc.if_else(self._starts_with_mark(ids, offsets), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+            unspaced = pc.binary_replace_slice(joined, 0, 1, b"")
+            joined = pc.if_else(self._starts_with_mark(ids, offsets), unspaced, joined)
         return pc.if_else(sequences.is_valid(), _as_strings(joined), None)
 
     def _starts_with_mark(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:

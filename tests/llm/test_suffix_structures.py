@@ -44,7 +44,8 @@ def test_bisection_finds_every_occurrence(symbols, patterns):
     text = np.array(symbols, np.int64)
     order = suffix_array(text, depth=4)
     padded = np.array([pattern + [0] * (4 - len(pattern)) for pattern in patterns])
-    for pattern, low, high in zip(patterns, *occurrence_ranges(text, order, padded, np.array(list(map(len, patterns))))):
+    ranges = occurrence_ranges(text, order, padded, np.array(list(map(len, patterns))))
+    for pattern, low, high in zip(patterns, *ranges, strict=True):
         assert sorted(order[low:high]) == [at for at in range(len(text)) if symbols[at : at + len(pattern)] == pattern]
 
 
