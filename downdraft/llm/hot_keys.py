@@ -38,4 +38,4 @@ def with_group_summary(
     salted = rows.withColumn("salt", salt(rows.sparkSession, spread_by))
     groups = salted.groupBy(key).agg(*summary, salts_in_group())
     wanted = groups if having is None else groups.where(having)
-    return salted.join(once_per_salt(wanted), [key, "salt"]).drop("salt")
+    return salted.join(once_per_salt(wanted).hint("merge"), [key, "salt"]).drop("salt")

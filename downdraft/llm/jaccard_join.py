@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from downdraft.llm.batches import in_batches
 from downdraft.llm.components import connected_components
 from downdraft.llm.corpus import DOCUMENT_KEY_TYPE, Worksheet, document_key
+from downdraft.llm.disk_use import stage_only_result
 from downdraft.llm.hot_keys import once_per_salt, salt, salts_in_group, with_group_summary
 from downdraft.llm.lsh_forest import Forest
 from downdraft.llm.shingles import Shingles
@@ -142,7 +143,8 @@ class JaccardJoin:
     def _verify(self, report: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
         options = self._options
         texts = self._docs.select(document_key().alias("doc"), F.make_valid_utf8("text").alias("text"))
-        sent = stage(self._tiles_per_text()).join(texts, "doc").withColumn("partner", F.explode("partners"))
+        candidates = stage_only_result(texts.sparkSession, self._tiles_per_text)
+        sent = candidates.hint("merge").join(texts, "doc").withColumn("partner", F.explode("partners"))
         tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
         tiles = sent.select(*tile, "block", "doc", "n_copies", "text").distinct().groupBy("low", "high")
 
@@ -152,6 +154,11 @@ class JaccardJoin:
         return tiles.applyInArrow(verify_tile, schema)
 
     def _with_classes(self) -> tuple[Worksheet, Column]:
+        sheet, linked = Worksheet(self._docs), stage_only_result(self._docs.sparkSession, self._linked_documents)
+        return sheet, sheet.look_up(linked, doc=document_key())
+
+    def _linked_documents(self) -> DataFrame:
+        """Each document that has links, with their number and the ``head`` of its class."""
         found = stage(self._verify(_summarise, f"doc {DOCUMENT_KEY_TYPE}, root {DOCUMENT_KEY_TYPE}, n_linked bigint"))
         heads = connected_components(found.select("doc", "root").toDF("source", "target")).toDF("doc", "head")
         degrees = found.groupBy("doc").agg(F.sum("n_linked").alias("n_linked"))
@@ -159,8 +166,7 @@ class JaccardJoin:
         n_links = F.col("n_copies") - 1 + F.coalesce("n_linked", F.lit(0))
         per_text = per_text.select("digest", "salts", F.coalesce("head", "doc").alias("head"), n_links.alias("n_links"))
         linked = self._rows.join(once_per_salt(per_text.where("n_links > 0")), ["digest", "salt"])
-        sheet = Worksheet(self._docs)
-        return sheet, sheet.look_up(stage(linked.select("doc", "head", "n_links").distinct()), doc=document_key())
+        return linked.select("doc", "head", "n_links").distinct()
 
 
 def _exact_links(texts: pa.Table, options: JoinOptions) -> _Links:
