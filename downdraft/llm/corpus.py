@@ -50,13 +50,14 @@ class Worksheet:
     def look_up(self, facts: DataFrame, **keys: Column) -> Column:
         """Join a table with one row per key. Returns a struct of its other columns, null where it has no row.
 
-        The table grows with the corpus, so it is never broadcast on the strength of its compressed size.
+        The keys' values should come from ``add``, or sorting computes them for every comparison. The
+        table grows with the corpus, so it is never broadcast on the strength of its compressed size.
         """
         names = {key: self._new_name() for key in keys}
         found = self._new_name()
         others = F.struct(*(name for name in facts.columns if name not in keys))
         packed = facts.select(*(F.col(key).alias(name) for key, name in names.items()), others.alias(found))
-        matches = [self.add(value) == F.col(names[key]) for key, value in keys.items()]
+        matches = [value == F.col(names[key]) for key, value in keys.items()]
         self.rows = self.rows.join(packed.hint("merge"), matches, "left")
         return F.col(found)
 

@@ -82,14 +82,13 @@ class JaccardJoin:
         A class is a connected component of links, and its id is that of its first document.
         ``n_links`` counts the other rows that a row is linked to, copies and repeated rows included.
         """
-        sheet, found = self._with_classes()
+        sheet, _, found = self._with_classes()
         class_id = F.coalesce(found.head.doc_id, F.col("doc_id"))
         return sheet.result(class_id=class_id, n_links=F.coalesce(found.n_links, F.lit(0)))
 
     def first_of_each_class(self) -> DataFrame:
         """The documents that head their class, with the input's columns. Of repeated rows one stays."""
-        sheet, found = self._with_classes()
-        key = sheet.add(document_key())
+        sheet, key, found = self._with_classes()
         sheet.rows = sheet.rows.where(F.coalesce(found.head, key) == key)
         copy_number = sheet.add(F.row_number().over(Window.partitionBy(key).orderBy(key)))
         sheet.rows = sheet.rows.where(copy_number == 1)
@@ -111,7 +110,8 @@ class JaccardJoin:
 
         def sign(texts: pa.Array) -> dict[str, list]:
             shingles = Shingles.of(texts, width)
-            rows = zip(shingles.signatures(forest.signature_length, forest.seed), np.diff(shingles.offsets), strict=True)
+            signatures = shingles.signatures(forest.signature_length, forest.seed)
+            rows = zip(signatures, np.diff(shingles.offsets), strict=True)
             return {"signature": [signature.tobytes() if n_shingles else None for signature, n_shingles in rows]}
 
         return self._docs.select(
@@ -153,9 +153,11 @@ class JaccardJoin:
 
         return tiles.applyInArrow(verify_tile, schema)
 
-    def _with_classes(self) -> tuple[Worksheet, Column]:
+    def _with_classes(self) -> tuple[Worksheet, Column, Column]:
+        """The documents, their key, and what ``_linked_documents`` says about each."""
         sheet, linked = Worksheet(self._docs), stage_only_result(self._docs.sparkSession, self._linked_documents)
-        return sheet, sheet.look_up(linked, doc=document_key())
+        key = sheet.add(document_key())
+        return sheet, key, sheet.look_up(linked, doc=key)
 
     def _linked_documents(self) -> DataFrame:
         """Each document that has links, with their number and the ``head`` of its class."""
