@@ -69,8 +69,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without passages of lines that occurred earlier, with the offsets and origin of each."""
-    return remove_repeated_units(_texts(spark, data_dir))
+    """Every document without the runs of lines and sentences that occurred earlier, with their offsets and origin."""
+    return remove_repeated_units(_texts(spark, data_dir), unit="sentence")
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:

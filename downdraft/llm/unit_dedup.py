@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from downdraft.llm.batches import in_batches, without_spans
 from downdraft.llm.corpus import Worksheet, document_key
+from downdraft.llm.disk_use import stage_only_result
 from downdraft.llm.hot_keys import with_group_summary
 from downdraft.plans.staging import stage
 
 # What ends a unit. The blank lines after a unit belong to it.
 UNIT_ENDS = {
-    "line": re.compile(r"\n(?:\s*\n)?"),
     "paragraph": re.compile(r"\n\s*\n"),
+    "line": re.compile(r"\n(?:\s*\n)?"),
+    "sentence": re.compile(r"[.!?\N{IDEOGRAPHIC FULL STOP}\n](?!(?<=[.!?])\S)\s*"),
 }
 
 _UNITS = "units array<struct<start: int, end: int, digest: binary>>"
@@ -34,6 +36,9 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep the earliest occurrence of each line or paragraph, and remove passages made of later ones.
 
+    The unit "sentence" cuts lines at sentence ends as well. It suits texts with a paragraph per line,
+    where it also finds a passage that was pasted into the middle of one.
+
     Units are compared by a 128-bit digest, after ``normalise``. The earliest has the lowest ``rank``
     if one is given (nulls last), then the first document and the first offset. Adjacent later
     occurrences form a passage, which goes if it has ``min_chars`` characters; so a short line that
@@ -45,18 +50,7 @@ def remove_repeated_units(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}")
-    ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    found = in_batches(partial(_digest_units, unit_end=UNIT_ENDS[unit]), _UNITS, "text")
-    ranked = docs.select(F.struct(*ranking, document_key().alias("doc")).alias("owner"), found.units.alias("units"))
-    units = stage(ranked.select("owner", F.inline_outer("units"))).where(F.col("digest").isNotNull())
-
-    place = F.struct("owner", "start")
-    summary = F.min(place).alias("first"), F.count("*").alias("n_occurrences")
-    repeated = with_group_summary(units, "digest", *summary, spread_by=place, having=F.col("n_occurrences") > 1)
-    origin = F.col("first.owner.doc.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
-    later = repeated.where(place != F.col("first")).groupBy("owner.doc")
-    per_document = later.agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("units"))
-
+    per_document = stage_only_result(docs.sparkSession, partial(_later_units, docs, UNIT_ENDS[unit], rank))
     sheet = Worksheet(docs)
     later_units = sheet.look_up(per_document, doc=sheet.add(document_key())).units
     edit = sheet.add(in_batches(partial(_cut_passages, min_chars=min_chars), _EDIT, "text", later_units))
@@ -68,6 +62,21 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
+def _later_units(docs: DataFrame, unit_end: re.Pattern, rank: Column | None) -> DataFrame:
+    """Per document, the sorted ``units`` that are not the earliest with their digest."""
+    ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
+    found = in_batches(partial(_digest_units, unit_end=unit_end), _UNITS, "text")
+    ranked = docs.select(F.struct(*ranking, document_key().alias("doc")).alias("owner"), found.units.alias("units"))
+    units = stage(ranked.select("owner", F.inline_outer("units"))).where(F.col("digest").isNotNull())
+
+    place = F.struct("owner", "start")
+    summary = F.min(place).alias("first"), F.count("*").alias("n_occurrences")
+    repeated = with_group_summary(units, "digest", *summary, spread_by=place, having=F.col("n_occurrences") > 1)
+    origin = F.col("first.owner.doc.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
+    later = repeated.where(place != F.col("first")).groupBy("owner.doc")
+    return later.agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("units"))
+
+
 def _digest_units(texts: pa.Array, unit_end: re.Pattern) -> dict[str, list]:
     def units_of(text: str) -> Iterator[tuple[int, int, bytes]]:
         for start, end in pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
