@@ -44,7 +44,7 @@ def test_paragraphs_match_across_rewrapping_and_rank_picks_the_survivor(spark):
 
 
 def test_sentences_find_a_passage_inside_a_line(spark):
-    texts = ["Intro. It rose 2.5 points! Nobody knew why. The end", "He said. It rose 2.5 points! Nobody knew why. Odd."]
+    texts = ["Intro. It rose 2.5 points! Nobody knew why. End", "He said. It rose 2.5 points! Nobody knew why. Odd."]
     first, later = in_order(remove_repeated_units(documents(spark, texts), "sentence", min_chars=30))
     assert (first.text, later.text) == (texts[0], "He said. Odd.")
     assert [tuple(unit) for unit in later.removed] == [(9, 29, 0, 7), (29, 46, 0, 27)]
