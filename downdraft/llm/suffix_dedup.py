@@ -6,9 +6,10 @@ by anchors that equal windows share (see ``minimizers``), and each bucket is mer
 
 1. Fragments whose anchor occurs once hold no repeat, and go no further.
 2. Identical fragments are aggregated map-side. The earliest stands for all, and the rest are repeats.
-3. An anchor with too many different fragments is split, by cutting them again with longer grams.
-4. In each bucket of anchors, shards of fragments are transformed on their own and then merged. The
+3. In each bucket of anchors, shards of fragments are transformed on their own and then merged. The
    intervals of rows with a long enough common prefix give the windows that occurred earlier.
+4. An anchor with too many different fragments for a bucket is first merged piecemeal, where they
+   lie. The windows that survive are cut again with longer grams, and go back to step 2.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downdraft.llm.batches import Texts, even_slices, in_batches, unite_spans, without_spans
+from downdraft.llm.batches import Texts, even_slices, in_batches, offsets_of, places_in, unite_spans, without_spans
 from downdraft.llm.bwt import Transform, later_occurrences, merge
 from downdraft.llm.corpus import DOCUMENT_KEY_TYPE, Worksheet, document_key
 from downdraft.llm.disk_use import stage_only_result
+from downdraft.llm.expressions import once
 from downdraft.llm.hot_keys import shuffle_partitions, with_group_summary
 from downdraft.llm.minimizers import FRAGMENT_TYPE, fragments_of
 from downdraft.plans.staging import stage
@@ -35,6 +37,7 @@ from downdraft.plans.staging import stage
 MAX_MIN_BYTES = 2**16
 
 _WINDOWS = ("doc", "start", "n_windows")
+_WINDOWS_SCHEMA = f"doc {DOCUMENT_KEY_TYPE}, start int, n_windows int"
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, sizes: MergeSiz
         raise ValueError(f"min_bytes must be from 1 to {MAX_MIN_BYTES}")
     per_document = stage_only_result(docs.sparkSession, partial(_repeated_spans, docs, min_bytes, sizes))
     sheet = Worksheet(docs)
-    spans = sheet.look_up(per_document, doc=document_key()).spans
+    spans = sheet.look_up(per_document, doc=sheet.add(document_key())).spans
     schema = "kept binary, text string, spans array<struct<start: int, end: int>>"
     edit = sheet.add(in_batches(_cut_spans, schema, F.when(spans.isNotNull(), _text_bytes()), spans))
     kept = F.coalesce(edit.kept, _text_bytes())
@@ -104,21 +107,20 @@ def _repeated_windows(docs: DataFrame, window: int, sizes: MergeSizes) -> Iterat
             yield _merge_buckets(contested.where("not crowded"), n_bytes[False], window, sizes)
         if True not in n_bytes:
             return
-        crowded = contested.where("crowded").withColumn("fragments", _fragments(F.col("bytes"), window, longer_gram))
-        fragments = stage(_with_bytes(crowded.withColumnRenamed("start", "base"), window))
+        runs = stage(_merge_piecemeal(contested.where("crowded"), window, longer_gram, sizes))
+        yield runs.where(F.col("bytes").isNull()).select(*_WINDOWS)
+        fragments = _with_bytes(runs.withColumnRenamed("start", "base"), window)
 
 
-def _fragments(text: Column, window: int, gram: int) -> Column:
+def _shared_fragments(docs: DataFrame, window: int, gram: int) -> DataFrame:
+    """The fragments whose anchor occurs more than once. Both join sides are staged, so a hot anchor can be split."""
+
     def cut(batch: pa.Array) -> dict[str, pa.Array]:
         return {"fragments": fragments_of(Texts.of(batch), window, gram)}
 
-    return in_batches(cut, f"fragments array<{FRAGMENT_TYPE}>", text).fragments
-
-
-def _shared_fragments(docs: DataFrame, window: int, gram: int) -> DataFrame:
-    """The fragments whose anchor occurs more than once. Both join sides are staged, so a hot anchor can be split."""
     texts = docs.select(document_key().alias("doc"), _text_bytes().alias("bytes"))
-    anchored = stage(texts.select("doc", _fragments(F.col("bytes"), window, gram).alias("fragments")))
+    found = in_batches(cut, f"fragments array<{FRAGMENT_TYPE}>", "bytes")
+    anchored = stage(texts.select("doc", found.fragments.alias("fragments")))
     fragments = anchored.select("doc", F.inline("fragments"))
     shared = stage(fragments.groupBy("anchor").agg(F.sum("n_grams").alias("n")).where("n > 1").select("anchor"))
     suspects = fragments.join(shared, "anchor", "left_semi").groupBy("doc")
@@ -129,11 +131,12 @@ def _shared_fragments(docs: DataFrame, window: int, gram: int) -> DataFrame:
 def _with_bytes(texts: DataFrame, window: int) -> DataFrame:
     """A row per fragment, from texts that list their ``fragments`` and start at ``base`` in their document."""
 
-    def cut_out(fragment: Column) -> Column:
-        content = F.substr("bytes", fragment.start + 1, fragment.n_windows + (window - 1))
+    def cut_out(text: Column, fragment: Column) -> Column:
+        content = F.substr(text, fragment.start + 1, fragment.n_windows + (window - 1))
         return fragment.withField("bytes", content).withField("start", F.col("base") + fragment.start)
 
-    return texts.select("doc", F.inline(F.transform("fragments", cut_out)))
+    fragments = once(F.col("bytes"), lambda text: F.transform("fragments", lambda fragment: cut_out(text, fragment)))
+    return texts.select("doc", F.inline(fragments))
 
 
 def _merge_buckets(fragments: DataFrame, n_bytes: int, window: int, sizes: MergeSizes) -> DataFrame:
@@ -141,26 +144,58 @@ def _merge_buckets(fragments: DataFrame, n_bytes: int, window: int, sizes: Merge
     buckets = fragments.select(F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)).alias("bucket"), "doc", "start", "bytes")
 
     def merge_bucket(bucket: pa.Table) -> pa.Table:
-        return _later_windows(bucket, window, sizes.shard_bytes)
-
-    return buckets.groupBy("bucket").applyInArrow(merge_bucket, f"doc {DOCUMENT_KEY_TYPE}, start int, n_windows int")
-
-
-def _later_windows(bucket: pa.Table, window: int, shard_bytes: int) -> pa.Table:
-    """The runs of windows in a bucket's fragments that also start earlier in it."""
-    keys = bucket.select(["doc", "start"]).flatten()
-    fragments = bucket.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
-    contents = fragments["bytes"].combine_chunks()
-    offsets = Texts.of(contents).offsets
-    shards = [Transform.of(Texts.of(contents[rows])) for rows in even_slices(np.diff(offsets), shard_bytes)]
-    later = later_occurrences(*merge(shards, window, stride=math.isqrt(window)), window)
-
-    first_places = offsets + np.arange(len(offsets))
-    starts, ends = unite_spans(later, later + 1)
-    rows = np.searchsorted(first_places, starts, side="right") - 1
-    in_document = fragments["start"].to_numpy()[rows] + starts - first_places[rows]
-    columns = fragments["doc"].take(rows), in_document.astype(np.int32), (ends - starts).astype(np.int32)
-    return pa.table(dict(zip(_WINDOWS, columns, strict=True)))
+        return _Merged(bucket, window, sizes.shard_bytes).later_runs()
+
+    return buckets.groupBy("bucket").applyInArrow(merge_bucket, _WINDOWS_SCHEMA)
+
+
+def _merge_piecemeal(fragments: DataFrame, window: int, gram: int, sizes: MergeSizes) -> DataFrame:
+    """Runs of windows. Those that are the first in their piece have ``bytes``, and their ``fragments`` by ``gram``."""
+
+    def merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in even_slices(pc.binary_length(batch["bytes"]).to_numpy(), sizes.bucket_bytes):
+                merged = _Merged(pa.table(batch[rows]), window, sizes.shard_bytes)
+                first = merged.first_runs()
+                recut = fragments_of(Texts.of(first["bytes"].combine_chunks()), window, gram)
+                runs = [first.append_column("fragments", recut), merged.later_runs()]
+                yield from pa.concat_tables(runs, promote_options="default").combine_chunks().to_batches()
+
+    schema = f"{_WINDOWS_SCHEMA}, bytes binary, fragments array<{FRAGMENT_TYPE}>"
+    return fragments.select("doc", "start", "bytes").mapInArrow(merge_pieces, schema)
+
+
+class _Merged:
+    """Some fragments in document order, and which of their windows also start earlier among them."""
+
+    def __init__(self, fragments: pa.Table, window: int, shard_bytes: int):
+        keys = fragments.select(["doc", "start"]).flatten()
+        self._fragments = fragments.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+        contents = self._fragments["bytes"].combine_chunks()
+        self._window, self._lengths = window, pc.binary_length(contents).to_numpy()
+        self._first_places = offsets_of(self._lengths + 1)[:-1]
+        shards = [Transform.of(Texts.of(contents[rows])) for rows in even_slices(self._lengths, shard_bytes)]
+        self._later = later_occurrences(*merge(shards, window, stride=math.isqrt(window)), window)
+
+    def later_runs(self) -> pa.Table:
+        return self._in_documents(*self._runs(self._later))
+
+    def first_runs(self) -> pa.Table:
+        """The runs of all other windows, with their ``bytes``."""
+        runs = self._runs(np.setdiff1d(places_in(self._first_places, self._lengths - self._window + 1), self._later))
+        contents = self._fragments["bytes"].to_pylist()
+        own = [contents[row][start : start + count + self._window - 1] for row, start, count in zip(*runs, strict=True)]
+        return self._in_documents(*runs).append_column("bytes", pa.array(own, pa.binary()))
+
+    def _runs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The fragment, the start within it and the length of each run of places."""
+        starts, ends = unite_spans(places, places + 1)
+        rows = np.searchsorted(self._first_places, starts, side="right") - 1
+        return rows, starts - self._first_places[rows], ends - starts
+
+    def _in_documents(self, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
+        starts = self._fragments["start"].to_numpy()[rows] + starts
+        return pa.table([self._fragments["doc"].take(rows), starts.astype(np.int32), counts.astype(np.int32)], _WINDOWS)
 
 
 def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> dict[str, list]:
