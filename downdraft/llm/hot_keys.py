@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downdraft.plans.staging import stage
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,13 +31,20 @@ def once_per_salt(summaries: DataFrame) -> DataFrame:
 
 
 def with_group_summary(
-    rows: DataFrame, key: str, *summary: Column, spread_by: Column | str, having: Column | None = None
+    rows: DataFrame,
+    key: str,
+    *summary: Column,
+    spread_by: Column | str,
+    having: Column | None = None,
+    staged: bool = False,
 ) -> DataFrame:
     """Add the named aggregates over each row's group, and keep the groups that meet ``having``.
 
-    ``rows`` is read twice, so it should be staged or cheap.
+    ``rows`` is read twice, so it should be staged or cheap. If the summaries are ``staged``, they are
+    computed now, and their shuffle files can go before the join writes its own.
     """
     salted = rows.withColumn("salt", salt(rows.sparkSession, spread_by))
     groups = salted.groupBy(key).agg(*summary, salts_in_group())
     wanted = groups if having is None else groups.where(having)
-    return salted.join(once_per_salt(wanted).hint("merge"), [key, "salt"]).drop("salt")
+    summaries = once_per_salt(stage(wanted) if staged else wanted)
+    return salted.join(summaries.hint("merge"), [key, "salt"]).drop("salt")

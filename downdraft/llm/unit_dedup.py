@@ -71,7 +71,8 @@ def _later_units(docs: DataFrame, unit_end: re.Pattern, rank: Column | None) ->
 
     place = F.struct("owner", "start")
     summary = F.min(place).alias("first"), F.count("*").alias("n_occurrences")
-    repeated = with_group_summary(units, "digest", *summary, spread_by=place, having=F.col("n_occurrences") > 1)
+    is_repeated = F.col("n_occurrences") > 1
+    repeated = with_group_summary(units, "digest", *summary, spread_by=place, having=is_repeated, staged=True)
     origin = F.col("first.owner.doc.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     later = repeated.where(place != F.col("first")).groupBy("owner.doc")
     return later.agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("units"))
