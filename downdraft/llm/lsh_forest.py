@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from downdraft.llm.batches import Texts
 
 SYMBOL_BYTES = 2
+RANGE_DEPTH = 2
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,8 @@ class Forest:
         """Estimate how the corpus's links are spread over similarities, from neighbouring leaves of the first trie.
 
         A pair shares its first symbol with a probability of its similarity, so it counts by the inverse.
+        The trie is divided among tasks by its nodes at ``RANGE_DEPTH`` and a hash that splits crowded
+        ones. Spark samples that short key for the range bounds, where a plain sort would sample signatures.
         """
 
         def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +76,7 @@ class Forest:
                 similarities, counts = np.unique(agreement[agreement >= threshold], return_counts=True)
                 yield pa.record_batch({"similarity": similarities, "n": counts})
 
-        trie = signatures.select("signature").orderBy("signature")
+        range_key = F.substring("signature", 1, RANGE_DEPTH * SYMBOL_BYTES), F.hash("signature")
+        trie = signatures.select("signature").repartitionByRange(*range_key).sortWithinPartitions("signature")
         found = trie.mapInArrow(compare_neighbours, "similarity double, n bigint").groupBy("similarity").sum("n")
         return {similarity: n / similarity for similarity, n in sorted(found.collect())}
