@@ -14,7 +14,6 @@ from downdraft.conventions import BAR_VALUES
 from downdraft.operators.cleaning import drop_incomplete, sorted_preview
 from downdraft.operators.file_audit import ACCEPTED, audit_files
 from downdraft.operators.indicators import MODEL_INDICATORS, add_indicators, bar_number
-from downdraft.plans.joins import Lookup
 from downdraft.plans.ranges import Ordering
 from downdraft.plans.staging import scratch_scope, stage
 from downdraft.sources.feature_files import read_feature_files, write_feature_files
@@ -123,7 +122,7 @@ def load_prices(spark: SparkSession, input_path: str, extra_numbers: ExtraNumber
 
     values = ["symbol", "ts", *files.numbers]
     per_file = stage(audit_files(files.files(), rows, profiled=values))
-    accepted = Lookup.measure(per_file.where(F.col("status") == ACCEPTED).select("file_name"), "file_name")
+    accepted = files.layouts.derive(per_file.where(F.col("status") == ACCEPTED).select("file_name"), "file_name")
     load = PriceLoad(per_file, accepted.attach(rows).select(*values, "line_id"), files.extra_numbers, left_out)
     load.log_problems()
     return load

@@ -36,6 +36,10 @@ class Lookup:
         n_rows, *text_bytes = stored.agg(F.count("*"), *texts).first()
         return cls(stored, list(keys), n_rows, sum(filter(None, text_bytes)))
 
+    def derive(self, stored: DataFrame, *keys: str) -> Lookup:
+        """A lookup of a table with no more rows or text than this one, which therefore needs no measuring."""
+        return replace(self, table=stored, keys=list(keys))
+
     @property
     def fits_broadcast(self) -> bool:
         limit = int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -62,5 +66,5 @@ class Lookup:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the lookup, out of a table in which no key is hot."""
-        keys = replace(self, table=self.table.select(*self.keys))
+        keys = self.derive(self.table.select(*self.keys), *self.keys)
         return rows.join(F.broadcast(keys.table) if keys.fits_broadcast else keys.table, self.keys, "left_semi")

@@ -80,7 +80,8 @@ class PriceFiles:
             extra_numbers = column_names(sorted({name for (name,) in listed.collect()} - HEADERS.keys()), TAKEN_NAMES)
         headers = {**HEADERS, **(extra_numbers or {})}
         places = {_place(name): F.array_position("_names", header) for header, name in headers.items()}
-        return cls(lines, headers, Lookup.build(first_lines.withColumns(places).drop("_names"), "file_name"))
+        layouts = stage(first_lines.withColumns(places).drop("_names"))
+        return cls(lines, headers, first_ids.derive(layouts, "file_name"))
 
     @property
     def extra_numbers(self) -> dict[str, str]:

@@ -26,6 +26,15 @@ def test_lookup_joins_like_an_inner_join_whatever_its_size(spark, short_ranges,
     assert_same_rows(lookup.attach(rows), rows.join(facts, "key"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1_000, 10**6])
+def test_a_derived_lookup_is_broadcast_only_if_its_source_would_be(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    source = Lookup.build(spark.range(10).selectExpr("id", "repeat(string(id), 500) AS name"), "id")
+    derived = source.derive(source.table.where("id < 5").select("name"), "name")
+    assert derived.keys == ["name"]
+    assert derived.fits_broadcast == source.fits_broadcast == (broadcast_bytes > 5_000)
+
+
 def test_an_empty_lookup_matches_nothing(spark):
     lookup = Lookup.build(small_table(spark, [], "id bigint, fact string"), "id")
     assert lookup.attach(spark.range(5)).count() == 0
