@@ -69,7 +69,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines and sentences that occurred earlier, with their offsets and origin."""
+    """Every document without the lines and long runs of sentences that occurred earlier, with offsets and origin."""
     return remove_repeated_units(_texts(spark, data_dir), unit="sentence")
 
 

@@ -26,7 +26,7 @@ UNIT_ENDS = {
     "sentence": re.compile(r"[.!?\N{IDEOGRAPHIC FULL STOP}\n](?!(?<=[.!?])\S)\s*"),
 }
 
-_UNITS = "units array<struct<start: int, end: int, digest: binary>>"
+_UNITS = "units array<struct<start: int, end: int, whole: boolean, digest: binary>>"
 _EDIT = """text string, n_removed_chars bigint,
     removed array<struct<start: int, end: int, first_doc_id: bigint, first_start: int>>"""
 
@@ -34,15 +34,15 @@ _EDIT = """text string, n_removed_chars bigint,
 def remove_repeated_units(
     docs: DataFrame, unit: str = "line", min_chars: int = 100, rank: Column | None = None
 ) -> DataFrame:
-    """Keep the earliest occurrence of each line or paragraph, and remove passages made of later ones.
+    """Keep the earliest occurrence of each line or paragraph, and remove every later one, however short.
 
-    The unit "sentence" cuts lines at sentence ends as well. It suits texts with a paragraph per line,
-    where it also finds a passage that was pasted into the middle of one.
+    The unit "sentence" compares whole lines and also the sentences inside them. It suits texts with a
+    paragraph per line, where it finds a passage that was pasted into the middle of one. A repeated
+    part of a line goes if it has ``min_chars`` characters together with the repeats next to it, so
+    that an abbreviation or a stock phrase is not torn out of a new line. Pass 0 to remove those too.
 
     Units are compared by a 128-bit digest, after ``normalise``. The earliest has the lowest ``rank``
-    if one is given (nulls last), then the first document and the first offset. Adjacent later
-    occurrences form a passage, which goes if it has ``min_chars`` characters; so a short line that
-    two texts happen to share stays. Pass 0 to remove every later occurrence.
+    if one is given (nulls last), then the first document and the first offset.
 
     Replaces ``text`` and adds ``n_removed_chars`` and ``removed``. That lists each removed unit's
     0-based, half-open character range in the original text, and the document and offset of its
@@ -50,7 +50,7 @@ def remove_repeated_units(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}")
-    per_document = stage_only_result(docs.sparkSession, partial(_later_units, docs, UNIT_ENDS[unit], rank))
+    per_document = stage_only_result(docs.sparkSession, partial(_later_units, docs, unit, rank))
     sheet = Worksheet(docs)
     later_units = sheet.look_up(per_document, doc=sheet.add(document_key())).units
     edit = sheet.add(in_batches(partial(_cut_passages, min_chars=min_chars), _EDIT, "text", later_units))
@@ -62,10 +62,10 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _later_units(docs: DataFrame, unit_end: re.Pattern, rank: Column | None) -> DataFrame:
+def _later_units(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
     """Per document, the sorted ``units`` that are not the earliest with their digest."""
     ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    found = in_batches(partial(_digest_units, unit_end=unit_end), _UNITS, "text")
+    found = in_batches(partial(_digest_units, unit=unit), _UNITS, "text")
     ranked = docs.select(F.struct(*ranking, document_key().alias("doc")).alias("owner"), found.units.alias("units"))
     units = stage(ranked.select("owner", F.inline_outer("units"))).where(F.col("digest").isNotNull())
 
@@ -75,27 +75,49 @@ def _later_units(docs: DataFrame, unit_end: re.Pattern, rank: Column | None) ->
     repeated = with_group_summary(units, "digest", *summary, spread_by=place, having=is_repeated, staged=True)
     origin = F.col("first.owner.doc.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     later = repeated.where(place != F.col("first")).groupBy("owner.doc")
-    return later.agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("units"))
+    return later.agg(F.sort_array(F.collect_set(F.struct("start", "end", "whole", *origin))).alias("units"))
 
 
-def _digest_units(texts: pa.Array, unit_end: re.Pattern) -> dict[str, list]:
-    def units_of(text: str) -> Iterator[tuple[int, int, bytes]]:
-        for start, end in pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
+def _spans(text: str, unit: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return pairwise([start, *(match.end() for match in UNIT_ENDS[unit].finditer(text, start, end)), end])
+
+
+def _unit_ranges(text: str, unit: str) -> Iterator[tuple[int, int, bool]]:
+    """Each unit's start and end, and whether it is a whole line or paragraph."""
+    for whole in _spans(text, "line" if unit == "sentence" else unit, 0, len(text)):
+        yield *whole, True
+        if unit == "sentence":
+            yield from ((*part, False) for part in _spans(text, unit, *whole) if part != whole)
+
+
+def _digest_units(texts: pa.Array, unit: str) -> dict[str, list]:
+    def units_of(text: str) -> Iterator[tuple[int, int, bool, bytes]]:
+        for start, end, whole in _unit_ranges(text, unit):
             if plain := normalise(text[start:end]):
-                yield start, end, hashlib.blake2b(plain.encode(), digest_size=16).digest()
+                yield start, end, whole, hashlib.blake2b(plain.encode(), digest_size=16).digest()
 
     return {"units": [list(units_of(text or "")) for text in texts.to_pylist()]}
 
 
-def _in_long_passages(units: list[dict], min_chars: int) -> Iterator[dict]:
+def _outermost(units: list[dict]) -> Iterator[dict]:
+    """The units in order, without the sentences of a line that is itself among them."""
+    reached = 0
+    for unit in sorted(units, key=lambda unit: (unit["start"], -unit["end"])):
+        if unit["start"] >= reached:
+            reached = unit["end"]
+            yield unit
+
+
+def _to_remove(later_units: list[dict], min_chars: int) -> Iterator[dict]:
+    units = list(_outermost(later_units))
     breaks = [i for i in range(len(units)) if i == 0 or units[i]["start"] != units[i - 1]["end"]]
     for first, stop in pairwise([*breaks, len(units)]):
-        if units[stop - 1]["end"] - units[first]["start"] >= min_chars:
-            yield from units[first:stop]
+        is_long = units[stop - 1]["end"] - units[first]["start"] >= min_chars
+        yield from (unit for unit in units[first:stop] if is_long or unit["whole"])
 
 
 def _cut_passages(texts: pa.Array, later_units: pa.Array, min_chars: int) -> dict[str, list]:
-    removed = [list(_in_long_passages(units or [], min_chars)) for units in later_units.to_pylist()]
+    removed = [list(_to_remove(units or [], min_chars)) for units in later_units.to_pylist()]
     kept = [
         without_spans(text, [unit["start"] for unit in units], [unit["end"] for unit in units]) if units else text
         for text, units in zip(texts.to_pylist(), removed, strict=True)

@@ -61,7 +61,7 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, name):
     assert all(row[column] == "mine" for row in found for column in CLASHING)
     assert all(isinstance(row[output], int) for row in found)
     changed = {row.doc_id: row.text for row in found if row.text != row.original}
-    assert changed == {"chunks": {None: ""}, "units": {None: ""}, "bytes": {None: "", 18: "a "}}.get(name, {})
+    assert changed == {"chunks": {None: ""}, "units": {None: "", 15: ""}, "bytes": {None: "", 18: "a "}}.get(name, {})
 
 
 @pytest.mark.parametrize("name", OPERATORS)

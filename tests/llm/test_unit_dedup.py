@@ -29,11 +29,25 @@ def test_every_later_line_goes_and_points_to_the_first(spark):
     assert [(row.text, row.n_removed_chars, list(map(tuple, row.removed))) for row in result] == expected
 
 
-def test_short_lines_go_only_as_part_of_a_long_passage(spark):
+def test_short_lines_go_alone_or_as_part_of_a_long_passage(spark):
     texts = ["Yes.\nThe ﬁrst Straße here\nNo.", "own\nYES.\n\n  the first  STRASSE here \nmore\nNo."]
     _, later = in_order(remove_repeated_units(documents(spark, texts), min_chars=25))
-    assert later.text == "own\nmore\nNo."
-    assert [tuple(unit) for unit in later.removed] == [(4, 10, 0, 0), (10, 37, 0, 5)]
+    assert later.text == "own\nmore\n"
+    assert [tuple(unit) for unit in later.removed] == [(4, 10, 0, 0), (10, 37, 0, 5), (42, 45, 0, 26)]
+
+
+def test_the_minimum_spares_parts_of_lines_but_no_whole_line(spark):
+    short = "Sign up. Log in.\nHome"
+    texts = [short, short, "own\nSign up. Log in.\n  more", "Do it now. Sign up. Thanks", "Log in. Sign up."]
+    result = in_order(remove_repeated_units(documents(spark, texts), "sentence"))
+    assert [row.text for row in result] == [short, "", "own\n  more", *texts[3:]]
+    assert [row.n_removed_chars for row in result] == [0, 21, 17, 0, 0]
+    assert [list(map(tuple, row.removed)) for row in result[1:3]] == [[(0, 17, 0, 0), (17, 21, 0, 17)], [(4, 21, 0, 0)]]
+
+
+def test_equal_lines_match_although_their_sentences_end_differently(spark):
+    texts = ["Wait... Go on", "Wait\N{HORIZONTAL ELLIPSIS} Go on"]
+    assert [row.text for row in in_order(remove_repeated_units(documents(spark, texts), "sentence"))] == [texts[0], ""]
 
 
 def test_paragraphs_match_across_rewrapping_and_rank_picks_the_survivor(spark):
