@@ -1,7 +1,8 @@
 """Remove runs of lines that the corpus has seen before, using DataFrame functions only.
 
 Texts are cut where a rolling hash over their line hashes has a local minimum. A cut depends only
-on the few lines around it, so a passage is cut at the same places wherever it stands.
+on the few lines around it, so a passage is cut at the same places wherever it stands. Blank
+lines play no part in the cuts: they go with the line before, or at a text's start with the line after.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep the first occurrence of every multi-line chunk, in document and then line order.
 
-    Replaces ``text`` and adds ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``. A chunk
-    with fewer than ``min_lines`` lines that are not blank always stays, so null, empty and one-line
-    texts come back unchanged; null has no chunks. A text that loses every chunk becomes empty.
+    Replaces ``text`` and adds ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``. If a text has
+    ``min_lines`` lines that are not blank, each of its chunks is compared, apart from the blank lines
+    at the chunk's edges. Other texts, such as null, empty and one-line ones, come back unchanged; null
+    has no chunks. A text that loses every chunk becomes empty.
 
     Fingerprints only clear the chunks that occur once. The others are grouped by their bytes, so a
     collision removes nothing. Both steps aggregate map-side and send each group's one survivor to
@@ -45,12 +47,12 @@ def remove_repeated_chunks(
     sheet = Worksheet(docs)
     key, chunks = sheet.add(document_key()), chunks_of(F.col("text"), chunking)
 
-    by_fingerprint = _occurrences(docs, chunks).groupBy(fingerprint(F.col("content")))
+    by_fingerprint = _occurrences(docs, chunks).groupBy(fingerprint(F.col("passage")))
     extremes = by_fingerprint.agg(F.min("place").alias("place"), F.max("place").alias("last"))
     unique = sheet.look_up(_per_document(extremes.where("place = last")), doc=key).starts
 
     suspects = _occurrences(sheet.rows, F.filter(chunks, lambda chunk: ~_is_among(chunk, unique)))
-    first = sheet.look_up(_per_document(suspects.groupBy("content").agg(F.min("place").alias("place"))), doc=key).starts
+    first = sheet.look_up(_per_document(suspects.groupBy("passage").agg(F.min("place").alias("place"))), doc=key).starts
 
     def stays(chunk: Column) -> Column:
         return ~chunk.multi_line | _is_among(chunk, unique) | _is_among(chunk, first)
@@ -66,25 +68,41 @@ def remove_repeated_chunks(
 
 
 def chunks_of(text: Column, chunking: Chunking = Chunking()) -> Column:
-    """A text's chunks: the 0-based ``start`` line, ``n_lines``, ``content``, and whether it is ``multi_line``."""
+    """A text's chunks: the 0-based ``start`` line, ``n_lines``, ``content``, and whether it is ``multi_line``.
 
-    def chunk(lines: Column, start: Column, end: Column) -> Column:
-        own = F.transform(F.sequence(start, end - 1), lambda at: F.get(lines, at))  # slice would copy all lines
-        n_filled = F.array_size(F.filter(own, lambda line: F.ltrim(line, F.lit(" \t\r")) != ""))
+    A multi-line chunk also has a ``passage``, which is its content without the blank lines at either edge.
+    """
+
+    def chunk(lines: Column, filled: Column, first: Column, stop: Column) -> Column:
+        start = F.when(first == 0, 0).otherwise(F.get(filled, first))
+        end = F.coalesce(F.get(filled, stop), F.array_size(lines))
+        multi_line = stop - first >= chunking.min_lines
         return F.struct(
             start.alias("start"),
             (end - start).alias("n_lines"),
-            F.array_join(own, "\n").alias("content"),
-            (n_filled >= chunking.min_lines).alias("multi_line"),
+            _joined(lines, start, end).alias("content"),
+            multi_line.alias("multi_line"),
+            F.when(multi_line, _joined(lines, F.get(filled, first), F.get(filled, stop - 1) + 1)).alias("passage"),
         )
 
-    def cut_up(lines: Column) -> Column:
-        line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    def cut_up(lines: Column, filled: Column) -> Column:
+        line_hashes = F.transform(filled, lambda at: F.xxhash64(F.get(lines, at)))
         rolling = once(line_hashes, lambda hashes: _rolling_hashes(hashes, chunking.window))
         ends = once(rolling, lambda hashes: _chunk_ends(hashes, chunking.min_lines))
-        return once(ends, lambda e: F.transform(e, lambda end, i: chunk(lines, _at_or_zero(e, i - 1), end)))
+        return once(ends, lambda e: F.transform(e, lambda end, i: chunk(lines, filled, _at_or_zero(e, i - 1), end)))
+
+    return once(F.split(text, "\n"), lambda lines: once(_filled(lines), lambda filled: cut_up(lines, filled)))
+
+
+def _filled(lines: Column) -> Column:
+    """The 0-based numbers of the lines that are not blank."""
+    numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+    return F.filter(numbers, lambda at: F.ltrim(F.get(lines, at), F.lit(" \t\r")) != "")
+
 
-    return once(F.split(text, "\n"), cut_up)
+def _joined(lines: Column, start: Column, end: Column) -> Column:
+    own = F.transform(F.sequence(start, end - 1), lambda at: F.get(lines, at))  # slice would copy all lines
+    return F.array_join(own, "\n")
 
 
 def _at_or_zero(numbers: Column, index: Column) -> Column:
@@ -112,14 +130,14 @@ def _chunk_ends(hashes: Column, min_lines: int) -> Column:
         around = [F.get(hashes, end - 1 + step) for step in range(1 - min_lines, min_lines) if step]
         return end.between(min_lines, n_lines - min_lines) & (F.get(hashes, end - 1) < F.least(*around))
 
-    return F.filter(F.sequence(F.lit(1), n_lines), lambda end: (end == n_lines) | is_cut(end))
+    return F.filter(F.sequence(F.lit(0), n_lines), lambda end: (end == n_lines) | is_cut(end))
 
 
 def _occurrences(rows: DataFrame, chunks: Column) -> DataFrame:
     """The key is computed before the chunks become rows, so that they do not each carry the whole text."""
     listed = rows.select(document_key().alias("doc"), chunks.alias("chunks"))
     found = listed.select("doc", F.inline_outer("chunks")).where("multi_line")
-    return found.select(F.struct("doc", "start").alias("place"), F.col("content").cast("binary"))
+    return found.select(F.struct("doc", "start").alias("place"), F.col("passage").cast("binary"))
 
 
 def _per_document(chunks: DataFrame) -> DataFrame:

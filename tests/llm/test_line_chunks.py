@@ -54,6 +54,26 @@ def test_only_later_copies_of_the_same_bytes_go(spark, texts, fingerprint):
     assert result[0].text == texts[0] and result[6].text == ""
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\n\r\n"])
+def test_a_copy_with_blank_lines_goes_entirely(spark, gap):
+    rng = random.Random(6)
+    originals = [edge + gap.join(lines(rng, count)) + edge for count in range(2, 12) for edge in ("", gap)]
+    result = in_order(remove_repeated_chunks(documents(spark, originals * 2)))
+    expected = [(text, 0) for text in originals] + [("", text.count("\n") + 1) for text in originals]
+    assert [(row.text, row.n_removed_lines) for row in result] == expected
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4)])
+def test_blank_lines_move_no_cut_and_go_with_the_line_before(spark, texts, chunking):
+    plain, spaced = chunked(spark, [texts[0], texts[0].replace("\n", "\n\n") + "\n"], chunking)
+    assert spaced == [chunk.replace("\n", "\n\n") + "\n" for chunk in plain]
+
+
+def test_blank_lines_around_a_chunk_do_not_hide_it(spark):
+    result = in_order(remove_repeated_chunks(documents(spark, ["a\n\nb", "a\n\nb\n\n", "\na\n\nb"])))
+    assert [row.text for row in result] == ["a\n\nb", "", ""]
+
+
 def test_no_python_runs_in_the_plan(spark):
     plan = physical_plan(remove_repeated_chunks(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")))
     assert "Python" not in plan and "Arrow" not in plan

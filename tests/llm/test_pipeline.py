@@ -38,6 +38,12 @@ def test_every_stages_decisions_take_effect(spark, folder):
     assert all(row.n_chars == len(row.text) and row.lang == "xx" and row.round_trips for row in result)
 
 
+def test_line_dedup_leaves_nothing_of_a_copy_in_paragraphs(spark, folder):
+    text = "\n\n".join(lines(random.Random(30), 20))
+    result = corpus_pipeline.line_dedup(spark, documents_table(spark, [(0, text), (1, text)]), folder)
+    assert [(row.doc_id, row.text) for row in in_order(result)] == [(0, text)]
+
+
 @pytest.mark.parametrize(("position", "n_kept"), list(enumerate([3, 11, 9, 12, 12])))
 def test_each_stage_takes_odd_rows_extra_columns_and_empty_tables(spark, folder, position, n_kept):
     _, apply_stage = corpus_pipeline.STAGES[position]
