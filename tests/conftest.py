@@ -18,7 +18,9 @@ from tests.builders import bars_table, market
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    # task_totals looks up each stage of its jobs, and by default Spark starts to forget stages after a thousand.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.retainedStages": "100000"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
