@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from downdraft.models.base import ModelOptions
-from downdraft.models.forest import fit_forest_classifier
+from downdraft.models.forest import fit_forest_classifier, fit_forest_regressor
+from downdraft.models.trees import pack_cells, unpack_cells
 from downdraft.operators.datasets import Dataset
 from downdraft.operators.scaling import Scaler, Spread
 from downdraft.operators.splits import Split
@@ -30,3 +32,21 @@ def test_classifier_trees_differ_from_each_other_but_not_with_the_layout_of_the_
     assert max(tree.depth.max() for tree in model.trees) <= 4
     scored = to_pandas(model.transform(dataset.test, "share"))
     assert ((scored.share > 0.5) == scored.target).all()
+
+
+def test_regression_trees_find_the_exact_steps_even_one_node_at_a_time(spark):
+    dataset = grid_dataset(spark, "IF(x > 6, 8, 0) + IF(y > 2, 1, -1)")
+    model = fit_forest_regressor(dataset, ModelOptions(trees=3, max_depth=2, max_bins=20_000, split_memory_mb=1))
+    for tree in model.trees:
+        assert (tree.feature[:3].tolist(), tree.cut[:3].tolist()) == ([0, 1, 1], [6.5, 2.5, 2.5])
+        assert tree.mean[3:].tolist() == [-1, 1, 7, 9]
+    scored = to_pandas(model.transform(dataset.test, "estimate"))
+    np.testing.assert_array_equal(scored.estimate, scored.target)
+
+
+def test_empty_cells_take_one_bit_and_filled_ones_keep_every_digit():
+    cells = np.zeros(80_001, complex)
+    cells[[3, 80_000]] = 1 + 0.1j, 70_000 - 1e9j
+    packed = pack_cells(cells)
+    assert len(packed) < 11_000
+    assert [part.tolist() for part in unpack_cells(packed)] == [[3, 80_000], [1, 70_000], [0.1, -1e9]]
