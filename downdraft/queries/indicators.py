@@ -152,9 +152,9 @@ def feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``feature_set`` exported as CSV files and read back, which changes no value."""
+    """``feature_set`` exported as gzipped CSV files and read back, which changes no value."""
     path = scratch_folder(spark)
-    write_feature_files(feature_rows(spark, data_dir), path)
+    write_feature_files(feature_rows(spark, data_dir), path, compress=True)
     return read_feature_files(spark, path)
 
 
