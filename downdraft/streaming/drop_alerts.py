@@ -10,7 +10,7 @@ from downdraft.conventions import BAR_KEY
 from downdraft.models.registry import SavedModel, score_bars
 from downdraft.operators.cleaning import drop_incomplete
 from downdraft.operators.indicators import CONTEXT_ROWS, add_indicators
-from downdraft.operators.revisions import revised_features
+from downdraft.operators.revisions import revised_features, series_starts
 from downdraft.plans.series import BY_SYMBOL
 from downdraft.sources.series_history import history_for, series_table
 from downdraft.sources.stored_table import StoredTable
@@ -35,12 +35,14 @@ class DropAlerts(BatchwiseJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.features.exists():
-            history = history_for(self.features, batch, BY_SYMBOL, CONTEXT_ROWS)
-            revised = self.features.merge(revised_features(history, batch, BY_SYMBOL))
+            starts = series_starts(batch, BY_SYMBOL)
+            history = history_for(self.features, batch, BY_SYMBOL, CONTEXT_ROWS, starts)
+            revised = self.features.merge(revised_features(history, batch, BY_SYMBOL, starts=starts))
+            withdrawn = starts.table.select(BY_SYMBOL.group, "_start.*")
         else:
-            revised = self.features.replace(add_indicators(batch, keep_state=True))
+            revised = withdrawn = self.features.replace(add_indicators(batch, keep_state=True))
         flagged = score_bars(revised, self.classifiers).where("prediction = 1")
-        self.alerts.merge(flagged.select("model_id", "horizon", *BAR_KEY, "probability"), withdrawn=revised)
+        self.alerts.merge(flagged.select("model_id", "horizon", *BAR_KEY, "probability"), withdrawn=withdrawn)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
