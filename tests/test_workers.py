@@ -8,6 +8,8 @@ import weakref
 import numpy as np
 from pyspark.sql import functions as F
 
+from downdraft.models import regressors
+from downdraft.models.base import ModelOptions
 from downdraft.plans import workers
 from downdraft.plans.blocks import RowBlocks
 
@@ -28,3 +30,12 @@ def test_collections_after_a_pass_skip_the_libraries_but_not_new_garbage(bars):
         visits_numpy, keeps_garbage = blocks.sum(inspect)
     assert not visits_numpy
     assert not keeps_garbage
+
+
+def test_a_worker_starts_with_a_product_wider_than_any_layer(fall_dataset, monkeypatch):
+    [run] = regressors.train_size_networks(fall_dataset, options=ModelOptions(epochs=1))
+    sides = []
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    monkeypatch.setattr(np, "matmul", lambda left, right: sides.extend(left.shape + right.shape))
+    workers.prepare_worker()
+    assert min(sides, default=0) > max(run.model.network.widths)
