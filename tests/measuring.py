@@ -1,4 +1,4 @@
-"""Count the rows that Spark's tasks read and shuffle."""
+"""Count the rows that Spark's tasks read and shuffle, and see how they compress what they write."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +26,9 @@ def task_totals(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         totals.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
+def codecs_of(column: str, folder: Path) -> set[str]:
+    """How the column is compressed in the Parquet files anywhere under the folder."""
+    groups = (group for path in folder.rglob("*.parquet") for group in pq.read_metadata(path).to_dict()["row_groups"])
+    return {chunk["compression"] for group in groups for chunk in group["columns"] if chunk["path_in_schema"] == column}
