@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from downdraft.jobs import maintenance
+from downdraft.operators.datasets import classification_datasets
+from downdraft.plans import staging
 from downdraft.sources.stored_table import StoredTable
 from tests.builders import bars_table, numbered, random_walk
 from tests.measuring import codecs_of
@@ -20,3 +22,9 @@ def test_another_codec_that_the_session_asks_for_is_kept(bars, configure, tmp_pa
     configure("spark.sql.parquet.compression.codec", "gzip")
     StoredTable(bars.sparkSession, str(tmp_path)).replace(bars)
     assert codecs_of("close", tmp_path) == {"GZIP"}
+
+
+def test_the_table_that_datasets_share_is_compact(features, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "shared_folder", lambda _: str(tmp_path))
+    classification_datasets(features, [1])
+    assert codecs_of("rsi_14", tmp_path) == {"ZSTD"}
